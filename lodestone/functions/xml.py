@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 import xml.etree.ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,9 @@ _DECLARATION = re.compile(r"^\s*<\?xml\b[^>]*\?>")
 _DTD = re.compile(r"<!DOCTYPE|<!ENTITY", re.IGNORECASE)
 _WRAPPER = "lodestone-fragment"
 
+# Ship this module's code with the UDF, so executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESULT_TYPE = T.StructType([
     T.StructField("json", T.StringType()),
     T.StructField("reason", T.StringType()),
