@@ -74,3 +74,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the project's Parquet tables under ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """Names of the entries directly under ``path`` and whether each holds ``_SUCCESS``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        child = status.getPath()
+        done = status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS"))
+        out.append((child.getName(), bool(done)))
+    return out

@@ -18,7 +18,11 @@ from lodestone.context import bounded_broadcast
 from lodestone.operators.ordered import global_positions, rank_in_groups
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "seq", "value"]
-NEWEST_FIRST = [F.col("ts").desc(), F.col("seq").desc()]
+
+
+def newest_first() -> list[Column]:
+    """Version order within a cell: newest timestamp first, then highest sequence."""
+    return [F.col("ts").desc(), F.col("seq").desc()]
 
 
 def accepted(puts: DataFrame, families: DataFrame, dedupe: bool = False) -> DataFrame:
@@ -104,7 +108,7 @@ def count_rows(cells: DataFrame, interval: int) -> DataFrame:
 def versions(cells: DataFrame, family: str) -> DataFrame:
     """Every put of a family with ``version`` = 1 for the newest within (row, qualifier)."""
     fam = cells.where(F.col("family") == family)
-    ranked = rank_in_groups(fam, ["row_key", "qualifier"], NEWEST_FIRST, name="version")
+    ranked = rank_in_groups(fam, ["row_key", "qualifier"], newest_first(), name="version")
     return ranked.select("row_key", "qualifier", "ts", "seq", "value", "version")
 
 
@@ -114,7 +118,7 @@ def retain_versions(cells: DataFrame, families: DataFrame) -> DataFrame:
     with_limit = cells.join(limits, "family")
     keep_all = with_limit.where(F.col("max_versions").isNull()).select(*CELL_COLUMNS)
     bounded = with_limit.where(F.col("max_versions").isNotNull())
-    ranked = rank_in_groups(bounded, ["row_key", "family", "qualifier"], NEWEST_FIRST, name="_version")
+    ranked = rank_in_groups(bounded, ["row_key", "family", "qualifier"], newest_first(), name="_version")
     kept = ranked.where(F.col("_version") <= F.col("max_versions")).select(*CELL_COLUMNS)
     return keep_all.unionByName(kept)
 
