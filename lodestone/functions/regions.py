@@ -70,3 +70,8 @@ def register_region_function(spark: SparkSession, name: str = "us_region", tempo
         f"RETURN try_element_at({region_map_sql()}, lower(s))"
     )
     return name
+
+
+def region_values_sql() -> str:
+    """The lookup as a SQL ``VALUES`` list of (lower-case name, region)."""
+    return ", ".join(f"('{k}', '{v}')" for k, v in _pairs())

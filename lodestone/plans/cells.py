@@ -131,3 +131,86 @@ def cells_alter_family(spark: SparkSession, data_dir: str) -> DataFrame:
     if spark.table(table).where(F.col("family") == "m").limit(1).count():
         raise RuntimeError("cells of the deleted family are still visible")
     return spark.table(fam_table)
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests as independent checks.
+_ACCEPTED_CELLS_SQL = """accepted AS (
+  SELECT * FROM cell_puts
+  WHERE octet_length(row_key) > 0 AND value IS NOT NULL
+    AND family IN (SELECT family FROM cell_families)),
+accepted_once AS (SELECT DISTINCT * FROM accepted),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY row_key, family, qualifier ORDER BY ts DESC, seq DESC) AS rn FROM accepted)
+  WHERE rn = 1)"""
+
+LATEST_CELLS_SQL = f"""WITH {_ACCEPTED_CELLS_SQL}
+SELECT row_key, family, qualifier, ts, value FROM latest"""
+
+GET_COUNTERS_SQL = f"""WITH {_ACCEPTED_CELLS_SQL},
+keys AS (
+  SELECT DISTINCT row_key FROM cell_puts WHERE hex(row_key) LIKE '726F7731%'
+  UNION SELECT 'counter#global'::BLOB UNION SELECT 'nope'::BLOB)
+SELECT k.row_key, l.value FROM keys k
+LEFT JOIN (SELECT row_key, value FROM latest WHERE family = 'm' AND qualifier = 'count') l
+  ON k.row_key = l.row_key"""
+
+SCAN_COLUMN_SQL = f"""WITH {_ACCEPTED_CELLS_SQL}
+SELECT row_key, ts, value FROM latest WHERE family = 'cf' AND qualifier = 'q'"""
+
+SCAN_WIDE_HIST_SQL = f"""WITH {_ACCEPTED_CELLS_SQL}
+SELECT row_key,
+  max(CASE WHEN qualifier = 'price' THEN value END) AS price,
+  max(CASE WHEN qualifier = 'volume' THEN value END) AS volume
+FROM latest WHERE family = 'hist' GROUP BY row_key"""
+
+FIRST_ROWS_SQL = f"""WITH {_ACCEPTED_CELLS_SQL},
+first_keys AS (SELECT DISTINCT row_key FROM accepted ORDER BY row_key LIMIT 5)
+SELECT l.row_key, l.family, l.qualifier, l.ts, l.value FROM latest l JOIN first_keys USING (row_key)"""
+
+COUNT_ROWS_SQL = f"""WITH {_ACCEPTED_CELLS_SQL},
+numbered AS (SELECT row_key, row_number() OVER (ORDER BY row_key) AS n
+             FROM (SELECT DISTINCT row_key FROM accepted))
+SELECT n AS count, row_key FROM numbered WHERE n % 100 = 0
+UNION ALL SELECT count(*) AS count, NULL::BLOB AS row_key FROM numbered"""
+
+HIST_VERSIONS_SQL = f"""WITH {_ACCEPTED_CELLS_SQL}
+SELECT row_key, qualifier, ts, seq, value,
+  CAST(row_number() OVER (PARTITION BY row_key, qualifier ORDER BY ts DESC, seq DESC) AS INTEGER) AS version
+FROM accepted_once WHERE family = 'hist'"""
+
+MAJOR_COMPACTION_SQL = f"""WITH {_ACCEPTED_CELLS_SQL},
+ranked AS (
+  SELECT a.*, f.max_versions, row_number() OVER (
+    PARTITION BY a.row_key, a.family, a.qualifier ORDER BY a.ts DESC, a.seq DESC) AS rn
+  FROM accepted_once a JOIN cell_families f USING (family))
+SELECT row_key, family, qualifier, ts, seq, value FROM ranked
+WHERE max_versions IS NULL OR rn <= max_versions"""
+
+ALTERED_FAMILIES_SQL = """SELECT family, max_versions,
+  CASE WHEN family = 'hist' THEN 'GZ' ELSE compression END AS compression
+FROM cell_families WHERE family <> 'm'
+UNION ALL SELECT 'x', 1, 'NONE'"""
+
+HOT_KEYS_SQL = f"""WITH {_ACCEPTED_CELLS_SQL},
+per_key AS (SELECT row_key, count(*) AS puts FROM accepted_once GROUP BY row_key)
+SELECT row_key, puts, puts / (SELECT count(*) FROM accepted_once) AS share
+FROM per_key ORDER BY puts DESC, row_key LIMIT 10"""
+
+REGION_LOAD_SQL = f"""WITH {_ACCEPTED_CELLS_SQL},
+located AS (
+  SELECT row_key,
+    CAST((row_key >= 'aaaaaaaa'::BLOB) AS INTEGER) + CAST((row_key >= 'bbbbbbbb'::BLOB) AS INTEGER)
+    + CAST((row_key >= 'cccccccc'::BLOB) AS INTEGER) + CAST((row_key >= 'dddddddd'::BLOB) AS INTEGER)
+    + CAST((row_key >= 'eeeeeeee'::BLOB) AS INTEGER) + CAST((row_key >= 'ffffffff'::BLOB) AS INTEGER) AS region
+  FROM accepted_once)
+SELECT CAST(r.region AS INTEGER) AS region, count(l.row_key) AS cells, count(DISTINCT l.row_key) AS row_keys
+FROM range(7) r(region) LEFT JOIN located l ON l.region = r.region GROUP BY r.region"""
+
+BATCH_PUT_REJECTS_SQL = """SELECT row_key, family, qualifier, seq,
+  CASE WHEN octet_length(row_key) = 0 THEN 'empty_row_key'
+       WHEN family NOT IN (SELECT family FROM cell_families) OR family IS NULL THEN 'undeclared_family'
+       ELSE 'null_value' END AS reason
+FROM cell_puts
+WHERE octet_length(row_key) = 0 OR value IS NULL
+   OR family IS NULL OR family NOT IN (SELECT family FROM cell_families)"""

@@ -106,13 +106,17 @@ def json_dump_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def pretty_records(lines: DataFrame) -> DataFrame:
     """Back-to-back pretty-printed objects as (path, ordinal, text).
 
-    A record runs from a line ``{`` to the next line ``}``. Records are found
-    with a running count of ``{`` lines over the (path, line_no) order, computed
-    by range-partitioned positions, so a huge file is still split across tasks.
+    A record runs from a line ``{`` to the next line ``}``; its ordinal is the
+    number of ``{`` lines of its file up to and including its own. Records are
+    found with a running count of ``{`` lines over the (path, line_no) order,
+    computed by range-partitioned positions, so a huge file is still split
+    across tasks.
     """
-    numbered = global_positions(lines, ["path", "line_no"], flag=F.col("line") == "{")
+    opens = F.col("line") == "{"
+    numbered = global_positions(lines, ["path", "line_no"], flag=opens)
+    before_file = numbered.groupBy("path").agg(F.min(F.col("_cum") - opens.cast("long")).alias("_before"))
     grouped = numbered.groupBy("path", "_cum").agg(
-        F.min(F.when(F.col("line") == "{", F.col("line_no"))).alias("start"),
+        F.min(F.when(opens, F.col("line_no"))).alias("start"),
         F.collect_list(F.struct("line_no", "line")).alias("lines"),
     ).where(F.col("start").isNotNull())
     with_end = grouped.withColumn(
@@ -122,9 +126,8 @@ def pretty_records(lines: DataFrame) -> DataFrame:
         F.array_join(F.transform(
             F.array_sort(F.filter("lines", lambda x: x["line_no"] <= F.col("end"))), lambda x: x["line"]), "\n").alias("text"),
     )
-    firsts = records.groupBy("path").agg(F.min("_cum").alias("_first"))
-    return records.join(firsts, "path").select(
-        "path", (F.col("_cum") - F.col("_first") + 1).cast("int").alias("ordinal"), "text")
+    return records.join(before_file, "path").select(
+        "path", (F.col("_cum") - F.col("_before")).cast("int").alias("ordinal"), "text")
 
 
 def pretty_posts_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,3 +191,40 @@ def per_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     if files.where(F.col("n") != 1).limit(1).count():
         raise RuntimeError("a per-record file holds more than one line")
     return back.select("line")
+
+
+# Reference SQL (DuckDB) used by the tests as independent checks.
+WORD_COUNT_SQL = """SELECT word, count(*) AS count FROM (
+  SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+  FROM file_lines WHERE starts_with(path, 'library/'))
+GROUP BY word"""
+
+WORD_COUNT_TOP_20_SQL = f"SELECT * FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 20"
+
+_PEOPLE_SQL = """people AS (
+  SELECT CAST(json_extract(line, '$.age') AS BIGINT) AS age, json_extract_string(line, '$.name') AS name
+  FROM file_lines WHERE starts_with(path, 'people/'))"""
+
+PEOPLE_AGE_PLUS_ONE_SQL = f"WITH {_PEOPLE_SQL} SELECT name, age + 1 FROM people"
+PEOPLE_OVER_21_SQL = f"WITH {_PEOPLE_SQL} SELECT name, age FROM people WHERE age > 21"
+PEOPLE_AGE_COUNTS_SQL = f"WITH {_PEOPLE_SQL} SELECT age, count(*) FROM people GROUP BY age"
+PEOPLE_LINES_SQL = "SELECT line FROM file_lines WHERE starts_with(path, 'people/')"
+
+PRETTY_POSTS_SQL = """WITH l AS (
+  SELECT path, line_no, line,
+    sum(CASE WHEN line = '{' THEN 1 ELSE 0 END) OVER (PARTITION BY path ORDER BY line_no) AS rec
+  FROM file_lines WHERE starts_with(path, 'feeds/')),
+b AS (
+  SELECT path, rec, min(line_no) FILTER (WHERE line = '{') AS st, min(line_no) FILTER (WHERE line = '}') AS en
+  FROM l WHERE rec > 0 GROUP BY path, rec),
+t AS (
+  SELECT b.path, b.rec, string_agg(l.line, chr(10) ORDER BY l.line_no) AS txt
+  FROM b JOIN l ON l.path = b.path AND l.rec = b.rec AND l.line_no BETWEEN b.st AND b.en
+  WHERE b.st IS NOT NULL AND b.en IS NOT NULL GROUP BY b.path, b.rec)
+SELECT path, CAST(rec AS INTEGER) AS ordinal,
+  json_extract_string(txt, '$.createddate'), json_extract_string(txt, '$.tweetmessage'),
+  CASE WHEN json_type(txt, '$.user.id') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(txt, '$.user.id') AS INTEGER) END,
+  json_extract_string(txt, '$.user.userlocation')
+FROM t"""

@@ -29,3 +29,11 @@ def mail_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_top_senders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return _ranks(spark, data_dir).orderBy(F.col("RANK").desc(), F.col("ID").asc()).limit(k)
+
+
+# Reference SQL (DuckDB) used by the tests as independent checks.
+DEGREES_SQL = """WITH ids AS (SELECT MAIL_FROM AS id FROM mail_edges UNION SELECT MAIL_TO FROM mail_edges)
+SELECT id, 1.0 AS value,
+  (SELECT count(*) FROM mail_edges WHERE MAIL_FROM = id) AS out_degree,
+  (SELECT count(*) FROM mail_edges WHERE MAIL_TO = id) AS in_degree
+FROM ids"""

@@ -168,3 +168,46 @@ def json_tuple_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id", "tweetmessage", "createddate",
         F.json_tuple("user", "id", "name").alias("user_id", "user_name"),
     )
+
+
+# Reference SQL (DuckDB) used by the tests as independent checks.
+_POSTS_SQL = """posts AS (
+  SELECT line_id, body, landed_at,
+    json_extract_string(body, '$.createddate') AS createddate,
+    json_extract_string(body, '$.tweetmessage') AS tweetmessage,
+    CASE WHEN json_type(body, '$.user.id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract(body, '$.user.id') AS INTEGER) END AS user_id,
+    json_extract_string(body, '$.user.name') AS user_name,
+    json_extract_string(body, '$.user.userlocation') AS userlocation
+  FROM post_json
+  WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'),
+regions(name, region) AS (VALUES {regions}),
+located AS (
+  SELECT p.*, r.region FROM posts p
+  LEFT JOIN regions r ON r.name = lower(split_part(p.userlocation, ',', 1)))"""
+
+
+def _posts_sql() -> str:
+    from lodestone.functions.regions import region_values_sql
+
+    return _POSTS_SQL.format(regions=region_values_sql())
+
+
+POST_REGIONS_SQL = f"WITH {_posts_sql()} SELECT DISTINCT region FROM located"
+
+JSON_PATH_FIELDS_SQL = """SELECT line_id,
+  CASE WHEN json_valid(body) THEN json_extract_string(body, '$.createddate') END,
+  CASE WHEN json_valid(body) THEN json_extract_string(body, '$.user.screenname') END,
+  CASE WHEN json_valid(body) THEN json_extract_string(body, '$.user.userlocation') END
+FROM post_json"""
+
+JSON_TUPLE_FIELDS_SQL = """SELECT line_id,
+  CASE WHEN json_valid(body) THEN json_extract_string(body, '$.tweetmessage') END,
+  CASE WHEN json_valid(body) THEN json_extract_string(body, '$.createddate') END,
+  CASE WHEN json_valid(body) THEN json_extract_string(body, '$.user.id') END,
+  CASE WHEN json_valid(body) THEN json_extract_string(body, '$.user.name') END
+FROM post_json"""
+
+STATE_TEXT_REGIONS_SQL = f"""WITH {_posts_sql()}
+SELECT DISTINCT split_part(userlocation, ',', 1) AS state_text, region
+FROM located WHERE userlocation IS NOT NULL"""

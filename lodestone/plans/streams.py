@@ -19,3 +19,15 @@ def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         state_root = apply_change_stream(table_stream(spark, data_dir, "change_records"), ws)
     return current_table(current_rows(spark, data_dir), read_state(spark, state_root))
+
+
+# Reference SQL (DuckDB) used by the tests as independent checks.
+CDC_CURRENT_SQL = """WITH init AS (SELECT DISTINCT ID, COL1, COL2 FROM keyed_rows WHERE load_no = 0),
+ch AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn
+    FROM change_records WHERE op IN ('I', 'U', 'D')) WHERE rn = 1)
+SELECT coalesce(ch.key, init.ID) AS ID,
+  CASE WHEN ch.key IS NOT NULL THEN ch.col1 ELSE init.COL1 END AS COL1,
+  CASE WHEN ch.key IS NOT NULL THEN ch.col2 ELSE init.COL2 END AS COL2
+FROM init FULL OUTER JOIN ch ON init.ID = ch.key
+WHERE ch.op IS NULL OR ch.op <> 'D'"""

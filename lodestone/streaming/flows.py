@@ -91,3 +91,24 @@ def ssn_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
     _twice(start)
     return spark.read.parquet(out).select("path", "line_no", "route")
+
+
+# Reference SQL (DuckDB) used by the tests as independent checks.
+_VALID_SQL = """coalesce(host IS NOT NULL AND host <> '' AND key IS NOT NULL AND clock IS NOT NULL
+  AND regexp_full_match(value, '[1-9][0-9]{0,3}') AND TRY_CAST(value AS INTEGER) <= 1000, false)"""
+
+ROUTED_READINGS_SQL = f"""SELECT host, key, value, clock,
+  CASE WHEN {_VALID_SQL} THEN 'success' ELSE 'failure' END AS route,
+  CASE WHEN {_VALID_SQL} THEN value END AS result
+FROM metric_readings"""
+
+ROUTE_COUNTS_SQL = f"SELECT host, route, count(*) AS readings FROM ({ROUTED_READINGS_SQL}) GROUP BY host, route"
+
+OUTBOX_SQL = f"""SELECT json_object('host', host, 'key', key, 'value', value, 'clock', clock)::VARCHAR AS payload
+FROM metric_readings WHERE {_VALID_SQL}"""
+
+SSN_ROUTES_SQL = """SELECT path, line_no,
+  CASE WHEN regexp_matches(line, '(^|[^\\p{L}\\p{Nd}_])[0-9]{3}-[0-9]{2}-[0-9]{4}([^\\p{L}\\p{Nd}_]|$)')
+       THEN 'ssn' ELSE 'nossn' END AS route
+FROM landing_lines
+WHERE starts_with(path, 'landing/patients/') AND NOT starts_with(line, 'id,first_name,')"""
