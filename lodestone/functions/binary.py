@@ -46,7 +46,7 @@ def ordered_long_key(value: Column) -> Column:
 def ordered_key_to_long(data: Column) -> Column:
     """Inverse of :func:`ordered_long_key`."""
     unsigned = F.conv(F.hex(data), 16, 10).cast("decimal(20,0)")
-    return (unsigned - F.lit(2 ** 63).cast("decimal(20,0)")).cast("long")
+    return (unsigned - F.lit(str(2 ** 63)).cast("decimal(20,0)")).cast("long")
 
 
 def bytes_to_long(data: Column) -> Column:
