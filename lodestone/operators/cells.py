@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestone.context import bounded_broadcast
-from lodestone.operators.ordered import global_positions, rank_in_groups
+from lodestone.operators.ordered import global_positions, rank_in_groups, top_k_per_group
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "seq", "value"]
 
@@ -113,14 +113,23 @@ def versions(cells: DataFrame, family: str) -> DataFrame:
 
 
 def retain_versions(cells: DataFrame, families: DataFrame) -> DataFrame:
-    """Keep the newest ``max_versions`` versions of each cell (all when null)."""
+    """Keep the newest ``max_versions`` versions of each cell (all when null),
+    retried puts (same ``seq``) counted once.
+
+    Families are split first, so each branch reads only its rows. One version is
+    a partial ``max_by`` aggregate, where a retried copy cannot change the result;
+    more versions use a salted two-phase top-k, so a hot cell never lands in one
+    task; keeping all versions only removes copies.
+    """
     limits = bounded_broadcast(families.select("family", "max_versions"), 10_000)
     with_limit = cells.join(limits, "family")
-    keep_all = with_limit.where(F.col("max_versions").isNull()).select(*CELL_COLUMNS)
-    bounded = with_limit.where(F.col("max_versions").isNotNull())
-    ranked = rank_in_groups(bounded, ["row_key", "family", "qualifier"], newest_first(), name="_version")
-    kept = ranked.where(F.col("_version") <= F.col("max_versions")).select(*CELL_COLUMNS)
-    return keep_all.unionByName(kept)
+    mv = F.col("max_versions")
+    keep_all = with_limit.where(mv.isNull()).select(*CELL_COLUMNS).dropDuplicates(["seq"])
+    newest = latest(with_limit.where(mv == 1)).select(*CELL_COLUMNS)
+    several = with_limit.where(mv > 1).dropDuplicates(["seq"])
+    kept = top_k_per_group(several, ["row_key", "family", "qualifier"], newest_first(), mv,
+                           name="_version").select(*CELL_COLUMNS)
+    return keep_all.unionByName(newest).unionByName(kept)
 
 
 def hot_keys(cells: DataFrame, k: int) -> DataFrame:

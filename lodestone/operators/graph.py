@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lodestone.context import shared_root
@@ -64,7 +64,9 @@ def pagerank(
     )
     ids = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct()
     v = ids.select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"), F.lit(True).alias("active"))
-    v = v.checkpoint(eager=True)
+    # hash-partitioned by id; checkpoints keep the partitioning, so each round's
+    # join with the per-receiver message sums does not reshuffle the vertices
+    v = v.repartition("id").checkpoint(eager=True)
 
     def sending(frame: DataFrame) -> DataFrame:
         return frame.where(F.col("active") & (F.col("delta") > tol))
@@ -82,10 +84,15 @@ def pagerank(
         )
 
     rounds = 0
-    while (max_iter is None or rounds < max_iter) and not sending(v).isEmpty():
-        v = one_round(v).checkpoint(eager=True)
+    pending = not sending(v).isEmpty()
+    while pending and (max_iter is None or rounds < max_iter):
+        # the next round's sender count is observed while this round is checkpointed
+        obs = Observation(f"pagerank_round_{rounds}")
+        nxt = one_round(v)
+        v = nxt.observe(obs, F.sum(F.when(F.col("active") & (F.col("delta") > tol), 1).otherwise(0)).alias("n")
+                        ).checkpoint(eager=True)
+        pending = bool(obs.get["n"])
         rounds += 1
-    log.info("pagerank converged after %d rounds", rounds)
     weighted.unpersist()
     n = v.select(F.count(F.lit(1)).cast("double")).scalar()
     total = v.select(F.sum("rank")).scalar()

@@ -86,3 +86,31 @@ def rank_in_groups(
     return joined.withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("int")).drop(
         "_pos", "_first", "_part", *[f"_g_{g}" for g in group]
     )
+
+
+def top_k_per_group(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    k: int | Column,
+    name: str = "rank",
+    salts: int | None = None,
+) -> DataFrame:
+    """The first ``k`` rows of each group by ``order``, with their 1-based ``name`` rank.
+
+    Two phases keep a hot group spread out: rows are first ranked within
+    (group, salt), where the salt hashes the whole row into ``salts`` buckets
+    (default: the shuffle partition count), and only each bucket's first ``k``
+    rows go on to the final per-group ranking. ``k`` may be a column, as when
+    each group has its own limit.
+    """
+    spark = df.sparkSession
+    n = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = F.lit(k) if isinstance(k, int) else k
+    order_cols = _cols(order)
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n)))
+    first = salted.withColumn(
+        "_r1", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order_cols))
+    ).where(F.col("_r1") <= limit)
+    final = first.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order_cols)))
+    return final.where(F.col(name) <= limit).drop("_salt", "_r1")

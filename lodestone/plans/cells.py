@@ -104,7 +104,7 @@ def cells_major_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "cells_major_compaction")
     table = create_cell_table(ws)
     puts.select("row_key", "qualifier", "ts", "seq", "value", "family").write.insertInto(table)
-    compacted = C.retain_versions(C.accepted(spark.table(table), families, dedupe=True), families)
+    compacted = C.retain_versions(C.accepted(spark.table(table), families), families)
     staged_replace(spark, table, compacted.select("row_key", "qualifier", "ts", "seq", "value", "family"),
                    "parquet", ws.path("cells/v1"), partitioned_by=["family"])
     return spark.table(table).select(*C.CELL_COLUMNS)
