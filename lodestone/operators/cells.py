@@ -162,3 +162,8 @@ def from_rows(rows: DataFrame, key: str, family: str, columns: list[str] | None
     long = rows.unpivot([key], cols, "qualifier", "value")
     return long.where(F.col("value").isNotNull()).select(
         F.col(key).alias("row_key"), F.lit(family).alias("family"), "qualifier", "value")
+
+
+def put(spark, table: str, cells: DataFrame) -> None:
+    """Append puts to a family-partitioned cell table; readers take the newest (ts, seq)."""
+    cells.select("row_key", "qualifier", "ts", "seq", "value", "family").write.insertInto(table)

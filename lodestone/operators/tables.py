@@ -204,3 +204,14 @@ def convert_format(
     """Switch ``table`` to another file format by rewriting its rows (never relabelling files)."""
     before = spark.table(table).count()
     return staged_replace(spark, table, spark.table(table), fmt, location, options=options, expected_rows=before)
+
+
+def spread_and_cache(df: DataFrame, partitions: int) -> DataFrame:
+    """Spread rows evenly over ``partitions`` and keep them for reuse; call
+    ``unpersist()`` when done."""
+    return df.repartition(partitions).persist()
+
+
+def list_tables(spark: SparkSession, database: str) -> list[str]:
+    """Names of the tables in a catalog database."""
+    return [t.name for t in spark.catalog.listTables(database)]
