@@ -213,5 +213,5 @@ def spread_and_cache(df: DataFrame, partitions: int) -> DataFrame:
 
 
 def list_tables(spark: SparkSession, database: str) -> list[str]:
-    """Names of the tables in a catalog database."""
-    return [t.name for t in spark.catalog.listTables(database)]
+    """Names of the tables in a catalog database (session views excluded)."""
+    return [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]

@@ -176,6 +176,8 @@ def people_dataframe(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.sql(f"SELECT name FROM {view} WHERE age > 21")
     people.createOrReplaceGlobalTempView(view)
     spark.newSession().sql(f"SELECT * FROM global_temp.{view}")
+    spark.catalog.dropTempView(view)
+    spark.catalog.dropGlobalTempView(view)
     (people.repartition(42, "name").write.bucketBy(42, "name").sortBy("age")
      .option("path", ws.path("people_bucketed")).saveAsTable(ws.table("people_bucketed")))
     return spark.table(ws.table("people_bucketed")).groupBy("age").agg(F.count(F.lit(1)).alias("count"))

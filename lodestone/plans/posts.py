@@ -144,6 +144,7 @@ def us_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         raise RuntimeError("region function missing from the catalog")
     result = spark.sql(f"SELECT state_text, {catalog_fn}(state_text) AS region FROM {view}")
     spark.sql(f"DROP FUNCTION {catalog_fn}")
+    spark.catalog.dropTempView(view)
     register_region_function(spark, "us_region", temporary=True)
     return result
 
