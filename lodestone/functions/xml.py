@@ -95,8 +95,8 @@ def xml_fragment_to_json(fragment: str | None) -> tuple[str | None, str | None]:
     body = _DECLARATION.sub("", fragment, count=1)
     try:
         root = ET.fromstring(f"<{_WRAPPER}>{body}</{_WRAPPER}>")
-    except ET.ParseError as err:
-        return None, f"malformed: {err}"
+    except ET.ParseError:
+        return None, "malformed"
     out: dict = {}
     for child in root:
         _accumulate(out, child.tag, _element(child))

@@ -43,6 +43,13 @@ def word_count_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
     return counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
 
 
+def xml_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configuration-file lines that cannot be converted, with the reason (dtd, malformed)."""
+    lines = _lines(spark, data_dir, "conf/")
+    converted = lines.select("path", "line_no", convert_xml(F.col("line")).alias("_r"))
+    return converted.where(F.col("_r.json").isNull()).select("path", "line_no", F.col("_r.reason").alias("reason"))
+
+
 def xml_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each configuration-file line to JSON; malformed and DTD lines are rejected."""
     ws = Workspace(spark, "xml_to_json")

@@ -126,6 +126,13 @@ def ingest_posts(landed: DataFrame, ws: Workspace) -> DataFrame:
     return spark.table(table)
 
 
+def post_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed posts that cannot be ingested, with the reason: null_body,
+    empty_body, invalid_json or not_an_object."""
+    checked = quarantine_reason(read_table(spark, data_dir, "post_json"))
+    return checked.where(F.col("reason").isNotNull()).select("line_id", "reason")
+
+
 def us_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region of each distinct location state text, through a catalog SQL function."""
     ws = Workspace(spark, "us_region_lookup")
@@ -212,3 +219,11 @@ FROM post_json"""
 STATE_TEXT_REGIONS_SQL = f"""WITH {_posts_sql()}
 SELECT DISTINCT split_part(userlocation, ',', 1) AS state_text, region
 FROM located WHERE userlocation IS NOT NULL"""
+
+POST_QUARANTINE_SQL = """SELECT line_id,
+  CASE WHEN body IS NULL THEN 'null_body'
+       WHEN trim(body) = '' THEN 'empty_body'
+       WHEN NOT json_valid(body) THEN 'invalid_json'
+       ELSE 'not_an_object' END AS reason
+FROM post_json
+WHERE body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' OR trim(body) = ''"""

@@ -10,7 +10,7 @@ from lodestone.sources.streams import table_stream
 from lodestone.streaming.cdc import apply_change_stream, current_table, read_state
 from lodestone.streaming.flows import metric_outbox, metric_route, metric_route_counts, ssn_route
 
-__all__ = ["cdc_apply", "metric_outbox", "metric_route", "metric_route_counts", "ssn_route"]
+__all__ = ["cdc_apply", "cdc_quarantine", "metric_outbox", "metric_route", "metric_route_counts", "ssn_route"]
 
 
 def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,13 @@ def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_table(current_rows(spark, data_dir), read_state(spark, state_root))
 
 
+def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change records the CDC stream quarantines (ops other than I, U and D), as landed."""
+    ws = Workspace(spark, "cdc_quarantine")
+    apply_change_stream(table_stream(spark, data_dir, "change_records"), ws)
+    return spark.read.parquet(ws.path("quarantine")).select("key", "seq", "op", "reason")
+
+
 # Reference SQL (DuckDB) used by the tests as independent checks.
 CDC_CURRENT_SQL = """WITH init AS (SELECT DISTINCT ID, COL1, COL2 FROM keyed_rows WHERE load_no = 0),
 ch AS (SELECT * FROM (
@@ -31,3 +38,6 @@ SELECT coalesce(ch.key, init.ID) AS ID,
   CASE WHEN ch.key IS NOT NULL THEN ch.col2 ELSE init.COL2 END AS COL2
 FROM init FULL OUTER JOIN ch ON init.ID = ch.key
 WHERE ch.op IS NULL OR ch.op <> 'D'"""
+
+CDC_QUARANTINE_SQL = """SELECT key, seq, op, 'invalid_op' AS reason FROM change_records
+WHERE op IS NULL OR op NOT IN ('I', 'U', 'D')"""

@@ -181,6 +181,13 @@ def test_xml_job_accounts_for_every_line(spark, sf001):
     assert all(isinstance(json.loads(r.json), dict) for r in accepted.collect())
 
 
+def test_xml_rejects_complement_accepted(spark, sf001):
+    rejects = files.xml_rejects(spark, sf001)
+    lines = spark.read.parquet(f"{sf001}/file_lines.parquet").where(F.col("path").startswith("conf/"))
+    assert rejects.count() + files.xml_to_json(spark, sf001).count() == lines.count()
+    assert {r.reason for r in rejects.collect()} <= {"dtd", "malformed"}
+
+
 def test_workspace_tables_live_under_checkpoint_dir(spark):
     ws = Workspace(spark, "layout check")
     assert ws.root.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir().rsplit("/", 1)[0])
