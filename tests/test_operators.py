@@ -6,7 +6,6 @@ import json
 import random
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from lodestone.context import Workspace

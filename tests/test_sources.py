@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
 
 from lodestone.context import Workspace
 from lodestone.operators.tables import list_tables
