@@ -122,17 +122,16 @@ def pretty_records(lines: DataFrame) -> DataFrame:
     opens = F.col("line") == "{"
     numbered = global_positions(lines, ["path", "line_no"], flag=opens)
     before_file = numbered.groupBy("path").agg(F.min(F.col("_cum") - opens.cast("long")).alias("_before"))
-    grouped = numbered.groupBy("path", "_cum").agg(
+    # start and end of each record first (partial aggregates), so only the
+    # lines of complete records are ever gathered
+    bounds = numbered.groupBy("path", "_cum").agg(
         F.min(F.when(opens, F.col("line_no"))).alias("start"),
-        F.collect_list(F.struct("line_no", "line")).alias("lines"),
-    ).where(F.col("start").isNotNull())
-    with_end = grouped.withColumn(
-        "end", F.array_min(F.transform(F.filter("lines", lambda x: x["line"] == "}"), lambda x: x["line_no"])))
-    records = with_end.where(F.col("end").isNotNull()).select(
-        "path", "_cum",
-        F.array_join(F.transform(
-            F.array_sort(F.filter("lines", lambda x: x["line_no"] <= F.col("end"))), lambda x: x["line"]), "\n").alias("text"),
-    )
+        F.min(F.when(F.col("line") == "}", F.col("line_no"))).alias("end"),
+    ).where(F.col("start").isNotNull() & F.col("end").isNotNull())
+    inside = numbered.join(bounds, ["path", "_cum"]).where(F.col("line_no") <= F.col("end"))
+    records = inside.groupBy("path", "_cum").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
+                     "\n").alias("text"))
     return records.join(before_file, "path").select(
         "path", (F.col("_cum") - F.col("_before")).cast("int").alias("ordinal"), "text")
 
