@@ -5,8 +5,8 @@ is the caller's sequence that breaks timestamp ties, so results never depend on
 arrival or partition order. Row keys compare as unsigned bytes, as Spark orders
 ``BINARY``. Every operation is a set-at-a-time DataFrame job: the latest version
 is a partial ``max_by`` aggregate (a hot cell combines map-side), ranks use
-range-partitioned positions, and the few declared families are broadcast only
-after their size is checked.
+range-partitioned positions, and the declared-family table is joined as is:
+Spark broadcasts it from its measured size (a handful of rows).
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.context import bounded_broadcast
 from lodestone.operators.ordered import global_positions, rank_in_groups, top_k_per_group
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "seq", "value"]
@@ -30,7 +29,7 @@ def accepted(puts: DataFrame, families: DataFrame, dedupe: bool = False) -> Data
 
     ``dedupe`` collapses retried writes, which repeat their ``seq``.
     """
-    declared = bounded_broadcast(families.select("family").distinct(), 10_000)
+    declared = families.select("family").distinct()
     good = puts.where((F.length("row_key") > 0) & F.col("value").isNotNull()).join(declared, "family", "left_semi")
     good = good.select(*CELL_COLUMNS)
     return good.dropDuplicates(["seq"]) if dedupe else good
@@ -38,7 +37,7 @@ def accepted(puts: DataFrame, families: DataFrame, dedupe: bool = False) -> Data
 
 def rejected(puts: DataFrame, families: DataFrame) -> DataFrame:
     """Every put that cannot be applied, with the first reason that applies."""
-    declared = bounded_broadcast(families.select(F.col("family").alias("_declared")).distinct(), 10_000)
+    declared = families.select(F.col("family").alias("_declared")).distinct()
     checked = puts.join(declared, puts["family"] == declared["_declared"], "left")
     reason = (
         F.when(F.length("row_key") == 0, "empty_row_key")
@@ -121,7 +120,7 @@ def retain_versions(cells: DataFrame, families: DataFrame) -> DataFrame:
     more versions use a salted two-phase top-k, so a hot cell never lands in one
     task; keeping all versions only removes copies.
     """
-    limits = bounded_broadcast(families.select("family", "max_versions"), 10_000)
+    limits = families.select("family", "max_versions")
     with_limit = cells.join(limits, "family")
     mv = F.col("max_versions")
     keep_all = with_limit.where(mv.isNull()).select(*CELL_COLUMNS).dropDuplicates(["seq"])
