@@ -199,3 +199,21 @@ def test_within_handles_holes(spark):
                                 "pt struct<x:double,y:double>, rings array<array<struct<x:double,y:double>>>")
     out = pts.select(within(F.col("pt"), F.col("rings"))).collect()
     assert [r[0] for r in out] == [False, True]
+
+
+def test_neighborhood_trips_match_plain_python(spark, sf001):
+    from lodestone.functions.geo import CALIFORNIA_ZONE_3
+
+    polys = spark.read.parquet(f"{sf001}/neighborhoods.parquet").collect()
+    shapes = [([[(p.x, p.y) for p in ring] for ring in r.rings], (r.metadata or {}).get("neighborhood")) for r in polys]
+    trips = defaultdict(set)
+    for t in spark.read.parquet(f"{sf001}/gps_traces.parquet").collect():
+        if t.lat is None or t.lon is None:
+            continue
+        x, y = CALIFORNIA_ZONE_3.project_py(t.lat, t.lon)
+        x, y = x * 3.28084, y * 3.28084
+        for rings, name in shapes:
+            if name is not None and _inside_py(x, y, rings):
+                trips[name].add(t.tripId)
+    got = {r.neighborhood: r.trips for r in geo.neighborhood_trip_counts(spark, sf001).collect()}
+    assert got == {k: len(v) for k, v in trips.items()}
