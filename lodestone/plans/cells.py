@@ -214,3 +214,7 @@ BATCH_PUT_REJECTS_SQL = """SELECT row_key, family, qualifier, seq,
 FROM cell_puts
 WHERE octet_length(row_key) = 0 OR value IS NULL
    OR family IS NULL OR family NOT IN (SELECT family FROM cell_families)"""
+
+SCAN_FAMILY_SQL = f"""WITH {_ACCEPTED_CELLS_SQL}
+SELECT row_key, map_from_entries(list(struct_pack(k := qualifier, v := value))) AS cells
+FROM latest WHERE family = 'cf' GROUP BY row_key"""

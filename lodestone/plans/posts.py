@@ -227,3 +227,28 @@ POST_QUARANTINE_SQL = """SELECT line_id,
        ELSE 'not_an_object' END AS reason
 FROM post_json
 WHERE body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' OR trim(body) = ''"""
+
+# Distinct posts, identified by their typed field values (equal JSON values give equal fields).
+_DISTINCT_POSTS_SQL = """distinct_posts AS (
+  SELECT DISTINCT createddate, json_extract_string(body, '$.geolocation') AS geolocation, tweetmessage,
+    json_extract_string(body, '$.user.geoenabled') AS geoenabled, user_id, user_name,
+    json_extract_string(body, '$.user.screenname') AS screenname, userlocation, region
+  FROM located)"""
+
+POST_REGION_COUNTS_SQL = f"""WITH {_posts_sql()}, {_DISTINCT_POSTS_SQL}
+SELECT region, count(*) AS posts FROM distinct_posts GROUP BY region"""
+
+TOP_AUTHORS_SQL = f"""WITH {_posts_sql()}, {_DISTINCT_POSTS_SQL},
+per_name AS (SELECT user_id, user_name, count(*) AS n FROM distinct_posts WHERE user_id IS NOT NULL
+             GROUP BY user_id, user_name),
+authors AS (
+  SELECT user_id, sum(n) AS posts,
+    arg_min(user_name, (user_name IS NULL, -n, user_name)) AS name
+  FROM per_name GROUP BY user_id)
+SELECT user_id, name, posts FROM authors ORDER BY posts DESC, user_id LIMIT 5"""
+
+AUTHOR_TIMELINE_SQL = f"""WITH {_posts_sql()}, {_DISTINCT_POSTS_SQL},
+per_name AS (SELECT user_name, count(*) AS n FROM distinct_posts WHERE user_id = 1001 GROUP BY user_name),
+author AS (SELECT user_name FROM per_name ORDER BY user_name IS NULL, n DESC, user_name LIMIT 1)
+SELECT DISTINCT p.tweetmessage, p.user_name AS name, p.createddate
+FROM posts p JOIN author a ON p.user_name = a.user_name"""

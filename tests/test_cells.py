@@ -12,6 +12,7 @@ CASES = [
     (cells.cells_get, cells.GET_COUNTERS_SQL),
     (cells.cells_scan_column, cells.SCAN_COLUMN_SQL),
     (cells.cells_scan_table, cells.SCAN_WIDE_HIST_SQL),
+    (cells.cells_scan_family, cells.SCAN_FAMILY_SQL),
     (cells.cells_scan_limit, cells.FIRST_ROWS_SQL),
     (cells.cells_count_rows, cells.COUNT_ROWS_SQL),
     (cells.cells_all_versions, cells.HIST_VERSIONS_SQL),

@@ -217,3 +217,50 @@ def test_neighborhood_trips_match_plain_python(spark, sf001):
                 trips[name].add(t.tripId)
     got = {r.neighborhood: r.trips for r in geo.neighborhood_trip_counts(spark, sf001).collect()}
     assert got == {k: len(v) for k, v in trips.items()}
+    approx = {r.neighborhood: r.approx_trips for r in geo.approx_neighborhood_trips(spark, sf001).collect()}
+    assert approx.keys() == got.keys() and all(abs(approx[k] - got[k]) <= 0.05 * got[k] for k in got)
+
+
+def test_district_counts_match_plain_python(spark, sf001):
+    from lodestone.functions.geo import CALIFORNIA_ZONE_3
+
+    polys = spark.read.parquet(f"{sf001}/neighborhoods.parquet").collect()
+    shapes = [([[(p.x, p.y) for p in ring] for ring in r.rings], (r.metadata or {}).get("district")) for r in polys]
+    trips, points = defaultdict(set), defaultdict(set)
+    for i, t in enumerate(spark.read.parquet(f"{sf001}/gps_traces.parquet").collect()):
+        if t.lat is None or t.lon is None:
+            continue
+        x, y = CALIFORNIA_ZONE_3.project_py(t.lat, t.lon)
+        x, y = x * 3.28084, y * 3.28084
+        for rings, name in shapes:
+            if name is not None and _inside_py(x, y, rings):
+                trips[name].add(t.tripId)
+                points[name].add(i)
+    got = {r.district: (r.trips, r.points) for r in geo.trip_counts_by_district(spark, sf001).collect()}
+    assert got == {k: (len(trips[k]), len(points[k])) for k in trips}
+
+
+def test_xml_job_equals_converter(spark, sf001):
+    from lodestone.functions.xml import xml_fragment_to_json
+
+    lines = spark.read.parquet(f"{sf001}/file_lines.parquet").where(F.col("path").startswith("conf/")).collect()
+    want = sorted((r.path, r.line_no, json.loads(doc)) for r in lines
+                  for doc, _ in [xml_fragment_to_json(r.line)] if doc is not None)
+    got = sorted((r.path, r.line_no, json.loads(r.json)) for r in files.xml_to_json(spark, sf001).collect())
+    assert [(p, n) for p, n, _ in got] == [(p, n) for p, n, _ in want] and got == want
+
+
+def test_json_dump_cells_match_python(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/file_lines.parquet").where(F.col("path").startswith("dumps/")).collect()
+    best = {}
+    for r in lines:
+        for i, piece, ok in _repair_py(r.line):
+            if not ok:
+                continue
+            doc = json.loads(piece)
+            if isinstance(doc.get("id"), str) and doc["id"]:
+                key = (r.path, r.line_no, i)
+                if doc["id"] not in best or key > best[doc["id"]][0]:
+                    best[doc["id"]] = (key, doc)
+    got = {bytes(c.row_key).decode(): json.loads(bytes(c.value).decode()) for c in files.json_dump_to_cells(spark, sf001).collect()}
+    assert got == {k: v[1] for k, v in best.items()}

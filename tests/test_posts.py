@@ -13,6 +13,9 @@ CASES = [
     (posts.json_path_fields, posts.JSON_PATH_FIELDS_SQL),
     (posts.json_tuple_fields, posts.JSON_TUPLE_FIELDS_SQL),
     (posts.us_region_lookup, posts.STATE_TEXT_REGIONS_SQL),
+    (posts.post_region_counts, posts.POST_REGION_COUNTS_SQL),
+    (posts.top_authors, posts.TOP_AUTHORS_SQL),
+    (posts.author_timeline, posts.AUTHOR_TIMELINE_SQL),
 ]
 
 
