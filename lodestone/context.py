@@ -1,4 +1,4 @@
-"""Shared run context: durable work folders, catalog workspaces, size-checked broadcast.
+"""Shared run context: durable work folders, catalog workspaces and table paths.
 
 Every job that writes files or cuts lineage does so under the shared folder the
 cluster names in ``spark.checkpoint.dir``. The setting is read from the session;
@@ -14,10 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows above which a "small" side is not broadcast but joined by shuffle.
-BROADCAST_ROW_LIMIT = 200_000
-
-
 def shared_root(spark: SparkSession) -> str:
     """The durable folder for checkpoints and job output, from the session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -65,12 +61,6 @@ class Workspace:
         return f"{self.root}/{name}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it; larger inputs stay shuffle-joined."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the project's Parquet tables under ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
