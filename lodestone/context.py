@@ -12,7 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 def shared_root(spark: SparkSession) -> str:
     """The durable folder for checkpoints and job output, from the session."""
