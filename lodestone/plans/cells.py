@@ -133,7 +133,7 @@ def cells_alter_family(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(fam_table)
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests as independent checks.
+# Expected results as DuckDB SQL over the raw tables; the tests compare each job with it.
 _ACCEPTED_CELLS_SQL = """accepted AS (
   SELECT * FROM cell_puts
   WHERE octet_length(row_key) > 0 AND value IS NOT NULL

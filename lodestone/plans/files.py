@@ -201,7 +201,7 @@ def per_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("line")
 
 
-# Reference SQL (DuckDB) used by the tests as independent checks.
+# Expected results as DuckDB SQL over the same tables; the tests compare each job with it.
 WORD_COUNT_SQL = """SELECT word, count(*) AS count FROM (
   SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
                      ELSE string_split(rtrim(line, ' '), ' ') END) AS word

@@ -31,7 +31,7 @@ def pagerank_top_senders(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return _ranks(spark, data_dir).orderBy(F.col("RANK").desc(), F.col("ID").asc()).limit(k)
 
 
-# Reference SQL (DuckDB) used by the tests as independent checks.
+# Expected results as DuckDB SQL over the same tables; the tests compare each job with it.
 DEGREES_SQL = """WITH ids AS (SELECT MAIL_FROM AS id FROM mail_edges UNION SELECT MAIL_TO FROM mail_edges)
 SELECT id, 1.0 AS value,
   (SELECT count(*) FROM mail_edges WHERE MAIL_FROM = id) AS out_degree,

@@ -178,7 +178,7 @@ def json_tuple_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) used by the tests as independent checks.
+# Expected results as DuckDB SQL over the same tables; the tests compare each job with it.
 _POSTS_SQL = """posts AS (
   SELECT line_id, body, landed_at,
     json_extract_string(body, '$.createddate') AS createddate,

@@ -28,7 +28,7 @@ def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(ws.path("quarantine")).select("key", "seq", "op", "reason")
 
 
-# Reference SQL (DuckDB) used by the tests as independent checks.
+# Expected results as DuckDB SQL over the same tables; the tests compare each job with it.
 CDC_CURRENT_SQL = """WITH init AS (SELECT DISTINCT ID, COL1, COL2 FROM keyed_rows WHERE load_no = 0),
 ch AS (SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn

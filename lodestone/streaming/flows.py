@@ -93,7 +93,7 @@ def ssn_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("path", "line_no", "route")
 
 
-# Reference SQL (DuckDB) used by the tests as independent checks.
+# Expected results as DuckDB SQL over the same tables; the tests compare each job with it.
 _VALID_SQL = """coalesce(host IS NOT NULL AND host <> '' AND key IS NOT NULL AND clock IS NOT NULL
   AND regexp_full_match(value, '[1-9][0-9]{0,3}') AND TRY_CAST(value AS INTEGER) <= 1000, false)"""
 

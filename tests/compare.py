@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with DuckDB reference SQL."""
+"""Order-insensitive comparison of Spark results with expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 

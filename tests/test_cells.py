@@ -1,4 +1,4 @@
-"""Cell-table jobs against reference SQL, on the sample tables and the odd tables."""
+"""Cell-table jobs against expected-result SQL, on the sample tables and the odd tables."""
 
 from __future__ import annotations
 
@@ -26,6 +26,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, job, sql, which):
+def test_matches_expected_sql(spark, request, job, sql, which):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), sql, data_dir)

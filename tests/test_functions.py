@@ -92,7 +92,7 @@ def test_cell_bytes_round_trip_and_order(spark):
     assert bytes(neg) == b"\xff\xff\xff\xfe"
 
 
-def test_projection_reference_points(spark):
+def test_projection_known_points(spark):
     x, y = CALIFORNIA_ZONE_3.project_py(37.7749, -122.4194)
     assert abs(x * 3.28084 - 6006969.3) < 0.5 and abs(y * 3.28084 - 2110313.5) < 0.5
     # Snyder's worked example shape: Clarke 1866, parallels 33 and 45, origin 23N 96W

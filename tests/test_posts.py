@@ -1,4 +1,4 @@
-"""Post jobs: reference SQL, deduplication laws and the timeline order."""
+"""Post jobs: expected-result SQL, deduplication laws and the timeline order."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, job, sql, which):
+def test_matches_expected_sql(spark, request, job, sql, which):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), sql, data_dir)
 
