@@ -3,8 +3,8 @@
 A window without PARTITION BY sends every row to one task, and a window per
 group sends a hot group to one task. Instead the rows are range-partitioned on
 the ordering (a hot group is split across many range partitions), numbered
-inside each partition, and offset by the sizes of the earlier partitions. Only
-one row per partition travels to the driver-side plan as a broadcast table.
+inside each partition, and offset by the sizes of the earlier partitions. The
+only broadcast is the offset table: one row per range partition.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def global_positions(
     if flag is not None:
         local = Window.partitionBy("_part").orderBy("_slot").rowsBetween(Window.unboundedPreceding, 0)
         out = out.withColumn("_cum", F.col("_flag_before") + F.sum("_flag").over(local))
-    return out.drop("_mid", "_slot", "_before", "_flag", "_flag_before")
+    return out.drop("_mid", "_slot", "_before", "_flag", "_flag_before", "_part")
 
 
 def rank_in_groups(
@@ -84,7 +84,7 @@ def rank_in_groups(
     firsts = firsts.withColumnsRenamed({g: f"_g_{g}" for g in group})
     joined = pos.join(firsts, [pos[g].eqNullSafe(firsts[f"_g_{g}"]) for g in group])
     return joined.withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("int")).drop(
-        "_pos", "_first", "_part", *[f"_g_{g}" for g in group]
+        "_pos", "_first", *[f"_g_{g}" for g in group]
     )
 
 
