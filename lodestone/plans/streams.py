@@ -17,14 +17,14 @@ def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table kept current from the change stream (run, then restarted)."""
     ws = Workspace(spark, "cdc_apply")
     for _ in range(2):
-        state_root = apply_change_stream(table_stream(spark, data_dir, "change_records"), ws)
+        state_root = apply_change_stream(lambda: table_stream(spark, data_dir, "change_records"), ws)
     return current_table(current_rows(spark, data_dir), read_state(spark, state_root))
 
 
 def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change records the CDC stream quarantines (ops other than I, U and D), as landed."""
     ws = Workspace(spark, "cdc_quarantine")
-    apply_change_stream(table_stream(spark, data_dir, "change_records"), ws)
+    apply_change_stream(lambda: table_stream(spark, data_dir, "change_records"), ws)
     return spark.read.parquet(ws.path("quarantine")).select("key", "seq", "op", "reason")
 
 

@@ -1,16 +1,20 @@
 """Change data capture into a keyed table, safe against replays, late arrivals
 and restarts.
 
-Each micro-batch keeps the valid change with the greatest ``seq`` per key and
-merges it into a per-key state (last applied seq, op, values), keeping delete
-markers, so an older change arriving late or a replayed change never wins. The
-state is versioned by batch id: a retried batch rewrites its own version from
-the previous committed one, so ``foreachBatch``'s at-least-once delivery is
-harmless. The current table is the initial rows overlaid with the state.
+The newest valid change per key (greatest ``seq``: op, values and the seq
+itself, so deletes stay as markers) is kept by a streaming aggregation in
+Spark's checkpointed state store. Each micro-batch touches only the keys that
+changed, and the updated keys are written to an update log under the batch id.
+A retried batch rewrites its own folder, so delivery is effectively once. A late
+change with an older seq, or a replayed change, never replaces a newer one.
+Changes with an op other than I, U or D go to a quarantine file sink. The
+current table is the initial rows overlaid with the newest change per key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,26 +27,19 @@ STATE_COLUMNS = ["seq", "op", "col1", "col2"]
 STATE_SCHEMA = "key bigint, seq bigint, op string, col1 string, col2 int"
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(name[2:]) for name, done in list_children(spark, root) if done and name.startswith("v="))
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """Per key, the valid change with the greatest seq (a streaming aggregation)."""
+    valid = changes.where(F.col("op").isin(VALID_OPS))
+    newest = valid.groupBy("key").agg(F.max_by(F.struct(*STATE_COLUMNS), "seq").alias("_s"))
+    return newest.select("key", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS])
 
 
-def read_state(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The newest committed state version (older than batch ``before``), or empty."""
-    versions = [v for v in _committed_versions(spark, root) if before is None or v < before]
-    if not versions:
+def read_state(spark: SparkSession, root: str) -> DataFrame:
+    """The newest change per key over every committed update batch, or empty."""
+    if not any(done for _, done in list_children(spark, root)):
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.parquet(f"{root}/v={versions[-1]:012d}")
-
-
-def merge_state(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per key, whichever of the stored and the incoming change has the greater seq."""
-    s = state.select("key", *[F.col(c).alias(f"_s_{c}") for c in STATE_COLUMNS])
-    c = changes.select("key", *[F.col(c).alias(f"_c_{c}") for c in STATE_COLUMNS])
-    both = s.join(c, "key", "full_outer")
-    take_new = F.col("_s_seq").isNull() | (F.col("_c_seq").isNotNull() & (F.col("_c_seq") > F.col("_s_seq")))
-    return both.select("key", *[F.when(take_new, F.col(f"_c_{x}")).otherwise(F.col(f"_s_{x}")).alias(x)
-                                for x in STATE_COLUMNS])
+    log = spark.read.parquet(root)
+    return latest_per_key(log, "key", ["seq"], STATE_COLUMNS)
 
 
 def current_table(initial: DataFrame, state: DataFrame) -> DataFrame:
@@ -57,18 +54,21 @@ def current_table(initial: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
-def apply_change_stream(changes: DataFrame, ws: Workspace) -> str:
-    """Run the change stream to the end of its input; returns the state folder."""
-    spark = ws.spark
-    state_root, quarantine = ws.path("state"), ws.path("quarantine")
+def apply_change_stream(changes: Callable[[], DataFrame], ws: Workspace) -> str:
+    """Run the change stream to the end of its input; returns the update-log folder.
+
+    ``changes`` returns a fresh streaming DataFrame of change records; the state
+    and quarantine queries each need their own source.
+    """
+    state_root = ws.path("state")
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        op_ok = F.col("op").isin(VALID_OPS)
-        batch.where(~op_ok | F.col("op").isNull()).withColumn("reason", F.lit("invalid_op")).write.mode(
-            "overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        newest = latest_per_key(batch.where(op_ok), "key", ["seq"], STATE_COLUMNS)
-        merged = merge_state(read_state(spark, state_root, before=batch_id), newest)
-        merged.write.mode("overwrite").parquet(f"{state_root}/v={batch_id:012d}")
+    def write_updates(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
 
-    run_to_end(changes.writeStream.foreachBatch(merge_batch).option("checkpointLocation", ws.path("checkpoint")))
+    run_to_end(newest_changes(changes()).writeStream.outputMode("update").foreachBatch(write_updates)
+               .option("checkpointLocation", ws.path("checkpoint/state")))
+    bad = changes().where(F.col("op").isNull() | ~F.col("op").isin(VALID_OPS))
+    run_to_end(bad.withColumn("reason", F.lit("invalid_op")).writeStream.format("parquet")
+               .option("checkpointLocation", ws.path("checkpoint/quarantine"))
+               .option("path", ws.path("quarantine")))
     return state_root

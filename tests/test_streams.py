@@ -23,11 +23,11 @@ def test_cdc_over_batches_with_late_and_replayed_changes(spark):
     ]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, CHANGE_SCHEMA).coalesce(1).write.mode("append").parquet(land)
-        apply_change_stream(table_stream(spark, ws.path("in"), "change_records"), ws)
+        apply_change_stream(lambda: table_stream(spark, ws.path("in"), "change_records"), ws)
     result = sorted(tuple(r) for r in current_table(initial, read_state(spark, ws.path("state"))).collect())
     assert result == [(1, "a1", 10), (2, "b2", 20), (4, None, 40)]
     # a restart with no new input changes nothing
-    apply_change_stream(table_stream(spark, ws.path("in"), "change_records"), ws)
+    apply_change_stream(lambda: table_stream(spark, ws.path("in"), "change_records"), ws)
     again = sorted(tuple(r) for r in current_table(initial, read_state(spark, ws.path("state"))).collect())
     assert again == result
     rejected = spark.read.parquet(ws.path("quarantine")).select("key", "op").collect()
