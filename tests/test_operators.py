@@ -264,3 +264,14 @@ def test_json_dump_cells_match_python(spark, sf001):
                     best[doc["id"]] = (key, doc)
     got = {bytes(c.row_key).decode(): json.loads(bytes(c.value).decode()) for c in files.json_dump_to_cells(spark, sf001).collect()}
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_first_keys_fast_path_and_hot_smallest_key(spark):
+    from lodestone.operators.cells import first_keys
+
+    rows = [(b"a", i) for i in range(2000)] + [(bytes([k]), 0) for k in (0x62, 0x63, 0x80, 0xff, 0x10)]
+    df = spark.createDataFrame(rows, "row_key binary, seq long").repartition(4)
+    got = [bytes(r.row_key) for r in first_keys(df, 3).collect()]
+    assert got == [b"\x10", b"a", b"b"]  # hot key 'a' forces the exact fallback
+    few = spark.createDataFrame([(bytes([k]), 0) for k in range(50)], "row_key binary, seq long")
+    assert [bytes(r.row_key) for r in first_keys(few, 5).collect()] == [bytes([k]) for k in range(5)]
