@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 
 from lodestone.context import Workspace
 from lodestone.operators.tables import compact, convert_format, declare_external, file_stats, set_codec, write_checked
-from lodestone.plans import landing
+from lodestone.plans import landing, tables
 from lodestone.sources.landing import DATASETS
 from lodestone.sources.shapefile import decode_dbf, decode_shp
 
 
 def test_table_stats(spark, sf001):
-    row = landing.table_stats_job(spark, sf001).first()
+    row = tables.table_stats(spark, sf001).first()
     n = spark.read.parquet(f"{sf001}/landing_lines.parquet").count()
     assert (row.num_rows, row.format, row.codec, row.num_columns) == (n, "parquet", "snappy", 3)
     assert row.num_files >= 1 and row.total_bytes > 0
 
 
 def test_truncate_keeps_schema(spark, sf001):
-    df = landing.table_truncate(spark, sf001)
+    df = tables.table_truncate(spark, sf001)
     assert df.count() == 0 and df.columns == ["path", "line_no", "line"]
 
 
