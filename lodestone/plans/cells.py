@@ -50,34 +50,42 @@ def cells_get(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_scan_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One qualifier (cf:q) across all rows: each row's latest value and timestamp."""
     return C.scan_column(_accepted(spark, data_dir), "cf", "q")
 
 
 def cells_scan_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every latest cell of family cf, one row per key with a qualifier-to-value map."""
     return C.scan_family(_accepted(spark, data_dir), "cf")
 
 
 def cells_scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hist family as one wide row per key, with price and volume columns."""
     return C.scan_wide(_accepted(spark, data_dir), "hist", ["price", "volume"])
 
 
 def cells_scan_limit(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """All latest cells of the first ``n`` row keys in unsigned byte order."""
     return C.first_rows(_accepted(spark, data_dir), n)
 
 
 def cells_count_rows(spark: SparkSession, data_dir: str, interval: int = 100) -> DataFrame:
+    """Row (distinct key) count, with the key at every ``interval``-th row and a total row."""
     return C.count_rows(_accepted(spark, data_dir), interval)
 
 
 def cells_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted put of the hist family, ranked newest first within its cell."""
     return C.versions(_accepted(spark, data_dir, dedupe=True), "hist")
 
 
 def hot_row_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` row keys with the most accepted puts and their share of all puts."""
     return C.hot_keys(_accepted(spark, data_dir, dedupe=True), k)
 
 
 def region_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted puts and distinct keys per pre-split key range, empty ranges included."""
     return C.region_load(_accepted(spark, data_dir, dedupe=True), REGION_SPLITS)
 
 

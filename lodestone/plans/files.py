@@ -39,6 +39,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent tokens of the library texts, ties by token."""
     counts = word_counts(_lines(spark, data_dir, "library/"))
     return counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
 
@@ -82,6 +83,7 @@ def repaired_pieces(lines: DataFrame) -> DataFrame:
 
 
 def json_repair_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standalone JSON objects from array-dump lines; bad pieces go to rejects."""
     ws = Workspace(spark, "json_repair_lines")
     pieces = repaired_pieces(_lines(spark, data_dir, "dumps/"))
     bad = pieces.where(~F.col("ok")).select("path", "line_no", "piece", "doc", F.lit("not_a_json_object").alias("reason"))
@@ -137,6 +139,7 @@ def pretty_records(lines: DataFrame) -> DataFrame:
 
 
 def pretty_posts_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pretty-printed post records of the feed files, read with the post schema."""
     recs = pretty_records(_lines(spark, data_dir, "feeds/"))
     post = typed(F.col("text"), POST_SCHEMA)
     return recs.select(
@@ -158,11 +161,13 @@ def _person_columns(df: DataFrame) -> DataFrame:
 
 
 def people_age_plus_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's name with age plus one (null stays null)."""
     people = _person_columns(_people(spark, data_dir, Workspace(spark, "people")))
     return people.select("name", (F.col("age") + 1).alias("age_plus_one"))
 
 
 def people_over_21(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People older than 21; null ages drop out."""
     people = _person_columns(_people(spark, data_dir, Workspace(spark, "people")))
     return people.where(F.col("age") > 21).select("name", "age")
 

@@ -11,6 +11,7 @@ from lodestone.operators.tables import declare_external, write_checked
 
 
 def mail_graph_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertices of the mail graph with value 1.0 and out- and in-degrees (edge rows)."""
     return vertices_with_degrees(read_table(spark, data_dir, "mail_edges"), "MAIL_FROM", "MAIL_TO")
 
 
@@ -28,6 +29,7 @@ def mail_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pagerank_top_senders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` highest-ranked addresses, ties by id."""
     return _ranks(spark, data_dir).orderBy(F.col("RANK").desc(), F.col("ID").asc()).limit(k)
 
 
