@@ -119,6 +119,7 @@ def test_xml_rules(fragment, expected):
     assert reason is None and json.loads(doc) == expected
 
 
+# made-up malformed and hostile fragments (an external-entity DTD among them) for the test
 @pytest.mark.parametrize("fragment", [
     "<configuration>", "<a><b></a>", "<p><v>x</valeu></p>", '<!DOCTYPE c [<!ENTITY big "x">]>',
     '<!DOCTYPE c SYSTEM "file:///etc/passwd"><c>&ext;</c>', "<v>&undefined;</v>",
