@@ -275,3 +275,15 @@ def test_first_keys_fast_path_and_hot_smallest_key(spark):
     assert got == [b"\x10", b"a", b"b"]  # hot key 'a' forces the exact fallback
     few = spark.createDataFrame([(bytes([k]), 0) for k in range(50)], "row_key binary, seq long")
     assert [bytes(r.row_key) for r in first_keys(few, 5).collect()] == [bytes([k]) for k in range(5)]
+
+
+def test_rows_to_cells_and_back(spark):
+    from lodestone.operators.cells import from_rows, scan_wide
+
+    rows = spark.createDataFrame(
+        [(b"k1", b"1", b"x"), (b"k2", None, b"y"), (b"k3", b"3", None)], "row_key binary, price binary, volume binary")
+    cells_df = from_rows(rows, "row_key", "hist").select(
+        "row_key", "family", "qualifier", F.lit(1).cast("long").alias("ts"), F.lit(1).cast("long").alias("seq"), "value")
+    assert cells_df.count() == 4  # nulls give no cell
+    back = scan_wide(cells_df, "hist", ["price", "volume"])
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())
