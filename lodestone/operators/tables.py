@@ -95,11 +95,21 @@ def staged_replace(
     rows = write_checked(df, location, fmt, partitioned_by, options, files, sort_within)
     if expected_rows is not None and rows != expected_rows:
         raise RuntimeError(f"{table}: staged {rows} rows, expected {expected_rows}; table left unchanged")
-    declare_external(spark, table, fmt, location, schema_ddl(df, partitioned_by), partitioned_by, options)
+    if not partitioned_by and _provider(spark, table) == fmt.lower():
+        # same format: one catalog update points the table at the new files
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    else:
+        declare_external(spark, table, fmt, location, schema_ddl(df, partitioned_by), partitioned_by, options)
     spark.sql(f"REFRESH TABLE {table}")
     return rows
 
 
+def _provider(spark: SparkSession, table: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    return describe(spark, table).get("Provider", "").lower() or None
+
+
 def schema_ddl(df: DataFrame, partitioned_by: list[str] | None = None) -> str:
     """Column DDL of ``df`` with partition columns last, as table DDL requires."""
     parts = partitioned_by or []
