@@ -10,11 +10,12 @@ from lodestone.functions.jsonfn import POST_SCHEMA, canonical_json, is_json_obje
 
 def posts(landed: DataFrame) -> DataFrame:
     """Rows whose ``body`` parses as one JSON object, with ``post`` (typed) and
-    ``doc_key`` (canonical JSON text: equal for bodies with the same JSON value)."""
+    ``doc_key``: the SHA-256 of the canonical JSON text, equal for bodies with
+    the same JSON value, and a short key to shuffle instead of the whole text."""
     return (
         landed.where(is_json_object(F.col("body")))
         .withColumn("post", typed(F.col("body"), POST_SCHEMA))
-        .withColumn("doc_key", canonical_json(F.col("body")))
+        .withColumn("doc_key", F.sha2(canonical_json(F.col("body")), 256))
     )
 
 
