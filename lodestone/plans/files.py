@@ -33,9 +33,11 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts saved as ``(word,count)`` text lines and as JSON lines; read back from JSON."""
     ws = Workspace(spark, "word_count")
     counts = word_counts(_lines(spark, data_dir, "library/"))
-    write_pairs(counts, ws.path("pairs"), "word", "count")
+    # one aggregation: the text pairs are derived from the (small) written result
     write_json(counts, ws.path("json"), mode="overwrite")
-    return spark.read.schema(WORD_COUNT_SCHEMA).json(ws.path("json"))
+    saved = spark.read.schema(WORD_COUNT_SCHEMA).json(ws.path("json"))
+    write_pairs(saved, ws.path("pairs"), "word", "count")
+    return saved
 
 
 def word_count_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
