@@ -7,7 +7,8 @@ task, so a single file must fit in an executor's memory.
 
 Output: ``source`` (file stem), ``record`` (1-based), ``rings`` (outer ring then
 holes, as stored) and ``metadata`` (attribute name to trimmed text; empty
-attributes are left out).
+attributes are left out). Attribute text is decoded with the code page of a
+``.cpg`` file when there is one, else as UTF-8.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 POLYGON_ROWS = ("source string, record int, "
                 "rings array<array<struct<x:double,y:double>>>, metadata map<string,string>")
 
-_POLYGON, _NULL = 5, 0
+# Shape types: null, polygon, and polygon with Z or M values (their x/y part is read).
+_NULL, _POLYGONS = 0, (5, 15, 25)
 
 
 def decode_shp(data: bytes) -> list[list[list[tuple[float, float]]] | None]:
@@ -41,7 +43,7 @@ def decode_shp(data: bytes) -> list[list[list[tuple[float, float]]] | None]:
         if kind == _NULL:
             out.append(None)
             continue
-        if kind != _POLYGON:
+        if kind not in _POLYGONS:
             raise ValueError(f"shape type {kind} is not a polygon")
         nparts, npoints = struct.unpack("<ii", body[36:44])
         parts = list(struct.unpack(f"<{nparts}i", body[44:44 + 4 * nparts]))
@@ -77,12 +79,23 @@ def decode_dbf(data: bytes, encoding: str = "utf-8") -> list[dict[str, str]]:
     return rows
 
 
+def _encoding(cpg) -> str:
+    """The code page named by a ``.cpg`` file, if Python knows it; else UTF-8."""
+    import codecs
+
+    name = bytes(cpg).decode("ascii", errors="ignore").strip() if cpg is not None else ""
+    try:
+        return codecs.lookup(name).name if name else "utf-8"
+    except LookupError:
+        return "utf-8"
+
+
 def _decode_pairs(batches):
     for pdf in batches:
         out = []
-        for stem, shp, dbf in zip(pdf["stem"], pdf["shp"], pdf["dbf"]):
+        for stem, shp, dbf, cpg in zip(pdf["stem"], pdf["shp"], pdf["dbf"], pdf["cpg"]):
             shapes = decode_shp(bytes(shp))
-            attrs = decode_dbf(bytes(dbf)) if dbf is not None else [{} for _ in shapes]
+            attrs = decode_dbf(bytes(dbf), _encoding(cpg)) if dbf is not None else [{} for _ in shapes]
             for i, rings in enumerate(shapes):
                 if rings is None:
                     continue
@@ -98,11 +111,12 @@ def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
     """Polygon rows with attribute maps from every ``.shp``/``.dbf`` pair under ``folder``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     named = files.select(
-        F.regexp_extract("path", r"([^/]+)\.(shp|dbf)$", 1).alias("stem"),
-        F.lower(F.regexp_extract("path", r"\.(shp|dbf)$", 1)).alias("ext"),
+        F.regexp_extract("path", r"([^/]+)\.(?i:shp|dbf|cpg)$", 1).alias("stem"),
+        F.lower(F.regexp_extract("path", r"\.((?i:shp|dbf|cpg))$", 1)).alias("ext"),
         "content",
     )
     shp = named.where(F.col("ext") == "shp").select("stem", F.col("content").alias("shp"))
     dbf = named.where(F.col("ext") == "dbf").select("stem", F.col("content").alias("dbf"))
-    pairs = shp.join(dbf, "stem", "left")
+    cpg = named.where(F.col("ext") == "cpg").select("stem", F.col("content").alias("cpg"))
+    pairs = shp.join(dbf, "stem", "left").join(cpg, "stem", "left")
     return pairs.mapInPandas(_decode_pairs, POLYGON_ROWS)

@@ -96,3 +96,16 @@ def test_shapefile_decoders():
     fields = b"name".ljust(11, b"\x00") + b"C" + b"\x00" * 4 + bytes([8, 0]) + b"\x00" * 14
     dbf = struct.pack("<4BIHH20x", 3, 126, 1, 1, 2, 32 + 32 + 1, 9) + fields + b"\x0d" + b" Mission " + b"*deleted" + b"\x1a"
     assert decode_dbf(dbf) == [{"name": "Mission"}, {}]
+
+
+def test_shapefile_polygon_z_and_code_page():
+    from lodestone.sources.shapefile import _encoding
+
+    ring = [(0.0, 0.0), (2.0, 0.0), (0.0, 2.0), (0.0, 0.0)]
+    body = (struct.pack("<i4d2i", 15, 0, 0, 2, 2, 1, 4) + struct.pack("<i", 0)
+            + b"".join(struct.pack("<2d", *p) for p in ring) + struct.pack("<2d", 0, 0) + struct.pack("<4d", 0, 0, 0, 0))
+    record = struct.pack(">2i", 1, len(body) // 2) + body
+    header = struct.pack(">7i", 9994, 0, 0, 0, 0, 0, 50 + len(record) // 2) + struct.pack("<2i", 1000, 15) + b"\x00" * 64
+    assert decode_shp(header + record) == [[ring]]
+    assert _encoding(b"UTF-8") == "utf-8" and _encoding(b"1252") == "cp1252" and _encoding(None) == "utf-8"
+    assert _encoding(b"no-such-page") == "utf-8"
