@@ -168,14 +168,19 @@ def json_path_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_tuple_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Several keys per parse, chained into the nested user object."""
-    landed = read_table(spark, data_dir, "post_json")
-    valid = F.when(F.try_parse_json("body").isNotNull(), F.col("body"))
-    top = landed.select("line_id", F.json_tuple(valid, "tweetmessage", "createddate", "user").alias("tweetmessage", "createddate", "user"))
-    return top.select(
-        "line_id", "tweetmessage", "createddate",
-        F.json_tuple("user", "id", "name").alias("user_id", "user_name"),
-    )
+    """Several keys per parse with chained ``LATERAL VIEW json_tuple``: the top
+    level first, then the nested user object. Invalid bodies give nulls."""
+    ws = Workspace(spark, "json_tuple_fields")
+    view = f"posts_{ws.database}"
+    read_table(spark, data_dir, "post_json").createOrReplaceTempView(view)
+    result = spark.sql(f"""
+        SELECT p.line_id, t.tweetmessage, t.createddate, u.user_id, u.user_name
+        FROM {view} p
+        LATERAL VIEW json_tuple(IF(try_parse_json(p.body) IS NULL, NULL, p.body),
+                                'tweetmessage', 'createddate', 'user') t AS tweetmessage, createddate, user
+        LATERAL VIEW json_tuple(t.user, 'id', 'name') u AS user_id, user_name""")
+    spark.catalog.dropTempView(view)
+    return result
 
 
 # Expected results as DuckDB SQL over the same tables; the tests compare each job with it.
