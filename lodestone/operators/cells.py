@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestone.operators.ordered import global_positions, rank_in_groups, top_k_per_group
+from lodestone.sources.landing import plain_fields
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "seq", "value"]
 
@@ -180,3 +181,32 @@ def from_rows(rows: DataFrame, key: str, family: str, columns: list[str] | None
 def put(spark, table: str, cells: DataFrame) -> None:
     """Append puts to a family-partitioned cell table; readers take the newest (ts, seq)."""
     cells.select("row_key", "qualifier", "ts", "seq", "value", "family").write.insertInto(table)
+
+
+ROW_KEY_FIELD = "HBASE_ROW_KEY"
+
+
+def import_delimited(lines: DataFrame, columns: list[str], sep: str = ",", ts: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Delimited lines to cells by a column mapping, without quote handling.
+
+    ``columns`` names each field: ``HBASE_ROW_KEY`` for the row key, otherwise
+    ``family:qualifier``. A line is bad when its field count differs from the
+    mapping or its key is empty. Returns ``(cells, bad)``: one cell per mapped,
+    non-null field of each good line (``seq`` is the line's ``line_no``), and
+    the bad lines with a reason.
+    """
+    key_at = columns.index(ROW_KEY_FIELD)
+    fields = plain_fields(F.col("line"), sep)
+    reason = (F.when(F.size(fields) != len(columns), "bad_count")
+              .when(F.get(fields, key_at) == "", "empty_key"))
+    checked = lines.withColumn("_f", fields).withColumn("reason", reason)
+    good = checked.where(F.col("reason").isNull())
+    mapped = [(i, c.split(":", 1)) for i, c in enumerate(columns) if c != ROW_KEY_FIELD]
+    cells = good.select(
+        F.encode(F.get(F.col("_f"), key_at), "UTF-8").alias("row_key"), F.col("line_no").alias("seq"),
+        F.explode(F.array(*[F.struct(F.lit(fam).alias("family"), F.lit(qual).alias("qualifier"),
+                                     F.encode(F.get(F.col("_f"), i), "UTF-8").alias("value"))
+                            for i, (fam, qual) in mapped])).alias("_c"),
+    ).select("row_key", "_c.family", "_c.qualifier", F.lit(ts).cast("long").alias("ts"), "seq", "_c.value")
+    bad = checked.where(F.col("reason").isNotNull()).drop("_f")
+    return cells.where(F.col("value").isNotNull()), bad

@@ -287,3 +287,15 @@ def test_rows_to_cells_and_back(spark):
     assert cells_df.count() == 4  # nulls give no cell
     back = scan_wide(cells_df, "hist", ["price", "volume"])
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in rows.collect())
+
+
+def test_import_delimited_maps_fields_and_counts_bad_lines(spark):
+    from lodestone.operators.cells import import_delimited
+
+    # made-up stock lines for the test: good, an embedded comma, no separator, an empty key
+    lines = spark.createDataFrame(
+        [(1, "k1,Acme"), (2, "k2,Acme, Inc."), (3, "nocomma"), (4, ",Empty"), (5, "k5,")], "line_no long, line string")
+    cells_df, bad = import_delimited(lines, ["HBASE_ROW_KEY", "cf:company"])
+    got = sorted((bytes(r.row_key), r.family, r.qualifier, bytes(r.value)) for r in cells_df.collect())
+    assert got == [(b"k1", "cf", "company", b"Acme"), (b"k5", "cf", "company", b"")]
+    assert sorted((r.line_no, r.reason) for r in bad.collect()) == [(2, "bad_count"), (3, "bad_count"), (4, "empty_key")]
