@@ -60,3 +60,15 @@ def integer_field(doc: Column, path: str) -> Column:
     kind = F.schema_of_variant(v)
     integral = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
     return F.when(integral, F.try_variant_get(v, "$", "int"))
+
+
+def repair_dump_literal(line: Column) -> Column:
+    """The plain four-step repair of an array-dump line: ``][`` to a comma and a
+    newline, every ``[`` and ``]`` removed, then ``}},`` to ``}}``.
+
+    It also removes brackets inside strings and arrays and leaves two objects in
+    one text at a ``][`` seam; the edge-aware repair used by the dump jobs does not.
+    """
+    step = F.replace(line, F.lit("]["), F.lit(",\n"))
+    step = F.replace(F.replace(step, F.lit("["), F.lit("")), F.lit("]"), F.lit(""))
+    return F.replace(step, F.lit("}},"), F.lit("}}"))

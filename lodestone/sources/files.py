@@ -59,3 +59,18 @@ def read_avro(spark: SparkSession, path: str, reader_schema: str | None = None)
     if reader_schema:
         reader = reader.option("avroSchema", reader_schema)
     return reader.load(path)
+
+
+def read_xml_files_as_json(spark: SparkSession, path: str) -> DataFrame:
+    """Whole XML files converted to JSON documents (``path``, ``json``, ``reason``).
+
+    Each file is read as one text value, so elements may span lines; one file
+    must fit in an executor's memory.
+    """
+    from lodestone.functions.xml import xml_to_json
+
+    files = spark.read.text(path, wholetext=True)
+    # input_file_name, not the _metadata column: selecting _metadata makes the
+    # text source split lines again
+    converted = files.select(F.input_file_name().alias("path"), xml_to_json(F.col("value")).alias("_r"))
+    return converted.select("path", "_r.json", "_r.reason")

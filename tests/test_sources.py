@@ -72,3 +72,24 @@ def test_catalog_listing(spark):
     assert list_tables(spark, ws.database) == ["t1"]
     spark.sql(f"DROP TABLE {ws.table('t1')}")
     assert list_tables(spark, ws.database) == []
+
+
+def test_whole_xml_files(spark):
+    ws = Workspace(spark, "whole xml")
+    # a made-up configuration file whose elements span lines
+    text = '<?xml version="1.0"?>\n<configuration>\n  <property>\n    <name>a.b</name>\n    <value>12</value>\n  </property>\n</configuration>\n'
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(ws.path("conf"))
+    rows = src.read_xml_files_as_json(spark, ws.path("conf")).collect()
+    assert len(rows) == 1 and rows[0].reason is None
+    assert json.loads(rows[0].json) == {"configuration": {"property": {"name": "a.b", "value": 12}}}
+
+
+def test_literal_dump_repair(spark):
+    from pyspark.sql import functions as F
+
+    from lodestone.functions.jsonfn import repair_dump_literal
+
+    # made-up dump lines for the test
+    df = spark.createDataFrame([('[{"a":{"b":1}},',), ('{"a":[1,2]}]',), ('{"x":1}][{"y":2}',)], "line string")
+    got = [r[0] for r in df.select(repair_dump_literal(F.col("line"))).collect()]
+    assert got == ['{"a":{"b":1}}', '{"a":1,2}', '{"x":1},\n{"y":2}']
