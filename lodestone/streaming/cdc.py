@@ -9,6 +9,11 @@ A retried batch rewrites its own folder, so delivery is effectively once. A late
 change with an older seq, or a replayed change, never replaces a newer one.
 Changes with an op other than I, U or D go to a quarantine file sink. The
 current table is the initial rows overlaid with the newest change per key.
+
+Layout under the state folder: ``log/batch_id=N`` holds each batch's updated
+keys, and ``snapshots/upto=N`` holds the log folded up to batch N (one row per
+key). Reads take the newest snapshot plus the later log batches, so taking a
+snapshot now and then keeps reads bounded however long the stream runs.
 """
 
 from __future__ import annotations
@@ -34,12 +39,39 @@ def newest_changes(changes: DataFrame) -> DataFrame:
     return newest.select("key", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS])
 
 
-def read_state(spark: SparkSession, root: str) -> DataFrame:
-    """The newest change per key over every committed update batch, or empty."""
-    if not any(done for _, done in list_children(spark, root)):
+def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    return sorted(int(name[len(prefix):]) for name, done in list_children(spark, folder)
+                  if done and name.startswith(prefix))
+
+
+def read_state(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """The newest change per key: the newest snapshot plus the later log batches
+    (only batches up to ``upto`` when given), or empty."""
+    parts = []
+    snapshots = [n for n in _committed(spark, f"{root}/snapshots", "upto=") if upto is None or n <= upto]
+    folded = snapshots[-1] if snapshots else -1
+    if snapshots:
+        parts.append(spark.read.parquet(f"{root}/snapshots/upto={folded}").select("key", *STATE_COLUMNS))
+    if _committed(spark, f"{root}/log", "batch_id="):
+        log = spark.read.parquet(f"{root}/log").where(F.col("batch_id") > folded)
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        parts.append(log.select("key", *STATE_COLUMNS))
+    if not parts:
         return spark.createDataFrame([], STATE_SCHEMA)
-    log = spark.read.parquet(root)
-    return latest_per_key(log, "key", ["seq"], STATE_COLUMNS)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest_per_key(rows, "key", ["seq"], STATE_COLUMNS)
+
+
+def snapshot_state(spark: SparkSession, root: str) -> int | None:
+    """Fold the log up to its newest committed batch into a snapshot; returns that
+    batch id (None when there is nothing to fold). Safe to repeat."""
+    batches = _committed(spark, f"{root}/log", "batch_id=")
+    if not batches:
+        return None
+    upto = batches[-1]
+    read_state(spark, root, upto).write.mode("overwrite").parquet(f"{root}/snapshots/upto={upto}")
+    return upto
 
 
 def current_table(initial: DataFrame, state: DataFrame) -> DataFrame:
@@ -63,7 +95,7 @@ def apply_change_stream(changes: Callable[[], DataFrame], ws: Workspace) -> str:
     state_root = ws.path("state")
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{state_root}/log/batch_id={batch_id}")
 
     run_to_end(newest_changes(changes()).writeStream.outputMode("update").foreachBatch(write_updates)
                .option("checkpointLocation", ws.path("checkpoint/state")))

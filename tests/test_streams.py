@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lodestone.context import Workspace
 from lodestone.sources.streams import table_stream
-from lodestone.streaming.cdc import apply_change_stream, current_table, read_state
+from lodestone.streaming.cdc import apply_change_stream, current_table, read_state, snapshot_state
 from lodestone.streaming.metrics import routed, run_to_end
 
 CHANGE_SCHEMA = "key long, seq long, op string, col1 string, col2 int"
@@ -24,12 +24,17 @@ def test_cdc_over_batches_with_late_and_replayed_changes(spark):
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, CHANGE_SCHEMA).coalesce(1).write.mode("append").parquet(land)
         apply_change_stream(lambda: table_stream(spark, ws.path("in"), "change_records"), ws)
+        if i == 1:  # fold the first batches; later reads combine the snapshot and the newer log
+            assert snapshot_state(spark, ws.path("state")) is not None
     result = sorted(tuple(r) for r in current_table(initial, read_state(spark, ws.path("state"))).collect())
     assert result == [(1, "a1", 10), (2, "b2", 20), (4, None, 40)]
     # a restart with no new input changes nothing
     apply_change_stream(lambda: table_stream(spark, ws.path("in"), "change_records"), ws)
     again = sorted(tuple(r) for r in current_table(initial, read_state(spark, ws.path("state"))).collect())
     assert again == result
+    snapshot_state(spark, ws.path("state"))
+    folded = sorted(tuple(r) for r in current_table(initial, read_state(spark, ws.path("state"))).collect())
+    assert folded == result
     rejected = spark.read.parquet(ws.path("quarantine")).select("key", "op").collect()
     assert sorted(tuple(r) for r in rejected) == [(5, "X"), (6, "u")]
 
