@@ -34,7 +34,7 @@ def test_avro_under_reader_schema_and_orc(spark):
     ws = Workspace(spark, "avro orc")
     df = spark.createDataFrame([(1, "x"), (None, None)], "id int, name string")
     schema = avro_schema(df.schema, "rec")
-    write_avro_merged(df, ws.path("avro"), 1, schema)
+    write_avro_merged(df, ws.path("avro"), schema, files=1)
     assert sorted(src.read_avro(spark, ws.path("avro"), schema).collect(), key=str) == sorted(df.collect(), key=str)
     df.write.orc(ws.path("orc"))
     assert src.read_orc(spark, ws.path("orc")).count() == 2
