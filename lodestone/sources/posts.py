@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.functions.jsonfn import POST_SCHEMA, canonical_json, is_json_object, typed
+from lodestone.functions.jsonfn import POST_SCHEMA, is_json_object, typed
 
 
 def posts(landed: DataFrame) -> DataFrame:
     """Rows whose ``body`` parses as one JSON object, with ``post`` (typed) and
     ``doc_key``: the SHA-256 of the canonical JSON text, equal for bodies with
     the same JSON value, and a short key to shuffle instead of the whole text."""
+    # one VARIANT parse serves both the object test and the canonical text
+    parsed = landed.withColumn("_v", F.try_parse_json("body"))
+    objects = parsed.where(F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
     return (
-        landed.where(is_json_object(F.col("body")))
-        .withColumn("post", typed(F.col("body"), POST_SCHEMA))
-        .withColumn("doc_key", F.sha2(canonical_json(F.col("body")), 256))
+        objects.withColumn("post", typed(F.col("body"), POST_SCHEMA))
+        .withColumn("doc_key", F.sha2(F.to_json("_v"), 256))
+        .drop("_v")
     )
 
 
