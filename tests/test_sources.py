@@ -93,3 +93,27 @@ def test_literal_dump_repair(spark):
     df = spark.createDataFrame([('[{"a":{"b":1}},',), ('{"a":[1,2]}]',), ('{"x":1}][{"y":2}',)], "line string")
     got = [r[0] for r in df.select(repair_dump_literal(F.col("line"))).collect()]
     assert got == ['{"a":{"b":1}}', '{"a":1,2}', '{"x":1},\n{"y":2}']
+
+
+def test_jdbc_range_reads_and_empty_query(spark):
+    from lodestone.plans.database import embedded_database_url
+    from lodestone.sinks.jdbc import write_table
+    from lodestone.sources.jdbc import read_column_as_text, read_query
+
+    url = embedded_database_url()
+    rows = spark.range(0, 100).selectExpr("id AS ID", "CAST(id * 2 AS INT) AS V")
+    write_table(rows, url, "NUMBERS", mode="overwrite")
+    parts = read_query(spark, url, "SELECT ID, V FROM NUMBERS", "ID", 4)
+    assert parts.rdd.getNumPartitions() == 4 and parts.count() == 100
+    assert sorted(r.value for r in read_column_as_text(spark, url, "SELECT ID, V FROM NUMBERS WHERE ID < 3", "V", "ID", 2).collect()) == ["0", "2", "4"]
+    assert read_query(spark, url, "SELECT ID, V FROM NUMBERS WHERE ID < 0", "ID", 4).count() == 0
+
+
+def test_spread_and_cache(spark):
+    from lodestone.operators.tables import spread_and_cache
+
+    df = spread_and_cache(spark.range(0, 1000), 7)
+    try:
+        assert df.rdd.getNumPartitions() == 7 and df.is_cached and df.count() == 1000
+    finally:
+        df.unpersist()
