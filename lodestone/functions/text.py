@@ -24,10 +24,13 @@ def space_tokens(line: Column) -> Column:
 
 def split_part(text: Column, sep: str, index: int) -> Column:
     """The zero-based ``index``-th piece of a split on the literal ``sep``; null if absent."""
-    return F.get(F.split(text, _regex_literal(sep), -1), index)
+    return F.get(F.split(text, regex_literal(sep), -1), index)
 
 
-def _regex_literal(sep: str) -> str:
+def regex_literal(sep: str) -> str:
+    """A regular expression matching ``sep`` literally (tab written as ``\\t``)."""
+    if sep == "\t":
+        return "\\t"
     return "".join("\\" + c if c in r"\^$.|?*+()[]{}" else c for c in sep)
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.functions.text import strict_int
+from lodestone.functions.text import regex_literal, strict_int
 
 PATIENT_COLUMNS = ["id", "first_name", "last_name", "gender", "dob", "language",
                    "icd9_short_desc", "icd9_proc_desc", "icd9_long_desc", "ssn"]
@@ -64,8 +64,7 @@ def under(lines: DataFrame, folder: str) -> DataFrame:
 
 def plain_fields(line: Column, sep: str) -> Column:
     """All fields of a line split on every ``sep``, no quote handling, trailing empties kept."""
-    pattern = "\\t" if sep == "\t" else "".join("\\" + c if c in r"\^$.|?*+()[]{}" else c for c in sep)
-    return F.split(line, pattern, -1)
+    return F.split(line, regex_literal(sep), -1)
 
 
 def csv_field_count(line: Column) -> Column:
