@@ -1,0 +1 @@
+"""Column expressions: regions, text, JSON, cell bytes, geometry and XML."""

@@ -1,0 +1 @@
+"""Writers: text, pairs, JSON, CSV, per-record files, merged Avro and JDBC."""

@@ -1,0 +1 @@
+"""Structured Streaming flows: metric routing, outbox, running counts, SSN routing and CDC."""
