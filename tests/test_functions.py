@@ -127,3 +127,14 @@ def test_xml_rules(fragment, expected):
 def test_xml_rejects(fragment):
     doc, reason = xml_fragment_to_json(fragment)
     assert doc is None and reason
+
+
+@pytest.mark.parametrize("line,sep,fields", [
+    ("a|b||c", "|", ["a", "b", "", "c"]), ("a.b", ".", ["a", "b"]), ("a\tb\t", "\t", ["a", "b", ""]),
+    ("x,,", ",", ["x", "", ""]), ("no separator", ",", ["no separator"]),
+])
+def test_plain_fields_split_literally(spark, line, sep, fields):
+    from lodestone.sources.landing import plain_fields
+
+    df = spark.createDataFrame([(line,)], "line string")
+    assert df.select(plain_fields(F.col("line"), sep)).first()[0] == fields
