@@ -91,6 +91,29 @@ def mix_sources(
     )
 
 
+def take_mixture(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mixed corpus: the rows of ``docs`` as often as :func:`mix_sources` takes them.
+
+    A long document of which only some sections are taken (again) is repeated with the
+    text of those sections. Documents that are not taken are left out.
+    """
+    keys = {"_id": F.col(id_col), "_source": F.col(source_col), "_digest": F.xxhash64(text_col)}
+    mixed = mix_sources(docs, seed, id_col, text_col, source_col).where("taken > 0").select(
+        F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.col("digest").alias("_digest"), F.col("copies").alias("_copies")
+    ).dropDuplicates(["_id", "_source", "_digest"])
+    taken = docs.join(mixed, [value.eqNullSafe(mixed[name]) for name, value in keys.items()])
+    taken = taken.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.array_max("_copies"))))
+    trimmed = F.regexp_replace(text_col, r"^[\x20\x09-\x0D]+", "")
+    words = F.split(trimmed, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    sections = F.transform(
+        "_copies", lambda c, i: F.when(c >= F.col("_pass"), F.array_join(F.slice("_words", i * SECTION_WORDS + 1, SECTION_WORDS), ""))
+    )
+    whole = F.array_min("_copies") >= F.col("_pass")
+    return taken.withColumn("_words", F.when(~whole, words)).withColumn(
+        text_col, F.when(whole, F.col(text_col)).otherwise(F.array_join(sections, ""))
+    ).select(docs.columns)
+
+
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the weighted mix takes from every document, beside its source's target."""
     mixed = mix_sources(read_table(spark, data_dir, "documents"))

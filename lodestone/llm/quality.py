@@ -9,6 +9,8 @@ the verdict uses the posterior mean. Host verdicts are joined back to documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,56 +22,54 @@ SYMBOLS = "#*$%&|<>"
 HOST_FAILURE_RATE = 0.5
 
 
-def _repeated_word_positions(starts: Column) -> Column:
-    """How many words lie in the three-word windows that begin at ``starts``."""
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda p: F.array(p, p + 1, p + 2)))))
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
-def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with the text's word statistics in a struct column ``stats``.
+def _repeated_words(windows: Column) -> Column:
+    """Words in three-word windows that occur at least twice, from the windows' hashes in order."""
 
-    ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_dup_lines``
-    (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in
-    three-word windows that occur at least twice). A null text has none of them.
-    """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    n = F.size("_words")
-    lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))
-    windows = F.when(n < 3, F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.sequence(F.lit(0), F.greatest(n - 3, F.lit(0))), lambda i: F.xxhash64(*(F.get("_words", i + k) for k in range(3))))
-    )
-    placed = F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    repeated = F.filter(
-        "_placed", lambda x, i: (F.get("_placed", i - 1)["h"] == x["h"]) | (F.get("_placed", i + 1)["h"] == x["h"])
-    )
-    some = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    stats = F.struct(
-        n.cast("long").alias("n_words"),
-        F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.when(F.size("_placed") == 0, F.lit(0))
-        .otherwise(_repeated_word_positions(F.transform(repeated, lambda x: x["i"]))).cast("long").alias("n_repeat_words"),
-    )
-    return (
-        docs.withColumns({"_words": F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), "_lines": lines})
-        .withColumn("_windows", windows)
-        .withColumn("_placed", F.when(some, placed).otherwise(F.array().cast("array<struct<h:bigint,i:int>>")))
-        .withColumn("stats", stats)
-        .drop("_words", "_lines", "_windows", "_placed")
-    )
+    def count(placed: Column) -> Column:
+        repeated = F.filter(placed, lambda x, i: (F.get(placed, i - 1)["h"] == x["h"]) | (F.get(placed, i + 1)["h"] == x["h"]))
+        return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))))
+
+    placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), _with(placed, count)).otherwise(0)
 
 
-def failed_base(stats: str = "stats") -> Column:
-    """Whether a text is too short (under 50 words) or mostly repeats itself."""
-    s = F.col(stats)
-    return (s["n_words"] < 50) | (100 * s["n_repeat_words"] > 50 * s["n_words"])
+def text_statistics(text: Column) -> Column:
+    """Word statistics of a whole text and the rules it fails, as a struct.
 
+    ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_dup_lines``
+    (lines with a word that equal an earlier line), ``n_repeat_words`` (words in
+    three-word windows that occur at least twice); ``base_failed``: under 50 words, or
+    over half of them repeated; ``failed``: that, or full of symbols or repeated lines.
+    A null text has no words.
+    """
 
-def failed_any(stats: str = "stats") -> Column:
-    """Whether a text fails the base rules, is full of symbols, or is mostly repeated lines."""
-    s = F.col(stats)
-    return failed_base(stats) | (s["n_symbols"] * 4 > s["word_chars"]) | (s["n_dup_lines"] * 10 > s["n_words"])
+    def judged(s: Column) -> Column:
+        base = (s["n_words"] < 50) | (100 * s["n_repeat_words"] > 50 * s["n_words"])
+        failed = base | (s["n_symbols"] * 4 > s["word_chars"]) | (s["n_dup_lines"] * 10 > s["n_words"])
+        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+        return F.struct(*(s[n].alias(n) for n in names), base.alias("base_failed"), failed.alias("failed"))
+
+    def counted(t: Column, words: Column) -> Column:
+        last = F.size(words) - 3
+        windows = F.when(last < 0, F.array().cast("array<bigint>")).otherwise(
+            F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(3))))
+        )
+        lines = F.filter(F.split(t, "\n", -1), lambda x: x.rlike(WORD))
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.regexp_replace(t, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
+            (F.length(t) - F.length(F.translate(t, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            _with(windows, _repeated_words).cast("long").alias("n_repeat_words"),
+        )
+
+    whole = F.coalesce(text, F.lit(""))
+    return _with(whole, lambda t: _with(F.regexp_extract_all(t, F.lit(WORD), F.lit(0)), lambda w: _with(counted(t, w), judged)))
 
 
 def host_verdicts(judged: DataFrame, host_col: str, failed_col: str) -> DataFrame:
@@ -99,7 +99,7 @@ def host_verdicts(judged: DataFrame, host_col: str, failed_col: str) -> DataFram
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """``id_col``, ``stats``, ``base_failed``, ``failure_rate`` of the host, and ``kept`` for every row.
+    """``id_col``, ``stats``, ``failure_rate`` of the host, and ``kept`` for every row.
 
     A document is kept if it passes the base rules and its host is not rejected. A
     null host is no host: such documents are judged by the base rules alone. Null and
@@ -108,19 +108,31 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     shared_root(docs.sparkSession)  # makes sure a checkpoint folder is set
     picked = docs.select(F.col(id_col), F.col(host_col).alias("_host"), F.col(text_col).alias("_text"))
-    judged = (
-        text_statistics(picked, "_text").drop("_text")
-        .withColumns({"base_failed": failed_base(), "_failed": failed_any()})
-        .checkpoint()
-    )
-    verdicts = host_verdicts(judged, "_host", "_failed").select(F.col("host").alias("_host"), "failure_rate", "host_ok")
+    judged = picked.select(id_col, "_host", text_statistics(F.col("_text")).alias("stats")).checkpoint()
+    verdicts = host_verdicts(judged, "_host", "stats.failed").select(F.col("host").alias("_host"), "failure_rate", "host_ok")
     return judged.join(verdicts, "_host", "left").select(
-        id_col, "stats", "base_failed", "failure_rate",
-        (~F.col("base_failed") & F.coalesce("host_ok", F.lit(True))).alias("kept"),
+        id_col, "stats", "failure_rate",
+        (~F.col("stats.base_failed") & F.coalesce("host_ok", F.lit(True))).alias("kept"),
     )
 
 
+def keep_good_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, that :func:`judge_documents` would keep.
+
+    Statistics are computed again instead of being joined back by id, so texts are not
+    shuffled by id and rows with null or repeated ids are judged each by its own text.
+    """
+    judged = docs.select(F.col(host_col).alias("_host"), text_statistics(F.col(text_col))["failed"].alias("_failed"))
+    verdicts = host_verdicts(judged, "_host", "_failed")
+    rejected = verdicts.where(~F.col("host_ok")).select(F.col("host").alias("_host"))
+    passed = docs.where(~text_statistics(F.col(text_col))["base_failed"])
+    return passed.join(rejected, passed[host_col] == rejected["_host"], "left_anti")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics and the keep-or-reject verdict of every document."""
     judged = judge_documents(read_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", "stats.*", "base_failed", "kept", "failure_rate")
+    return judged.select(
+        "doc_id", "stats.n_words", "stats.word_chars", "stats.n_symbols", "stats.n_dup_lines", "stats.n_repeat_words",
+        "stats.base_failed", "kept", "failure_rate",
+    )
