@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.context import read_table, work_dir
-from lodestone.llm.chunks import pack, read_chunk, save_chunks, split_by_range, unpack
+from lodestone.llm.chunks import gather_answers, pack, read_chunk, save_chunks, split_by_range, tasks_for, unpack
 from lodestone.llm.words import mix, word_hashes
 
 #: Keys that stand for the end of a text and for its start, which only begins pairs.
@@ -142,9 +142,10 @@ def score_texts(docs: DataFrame, trains: str = "true", id_col: str = "doc_id", t
     folder = work_dir(spark, "language model")
     picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.expr(trains), F.lit(False)).alias("trains"))
     kind = picked.schema[0].dataType.simpleString()
-    chunks = save_chunks(picked, folder).repartition("chunk")
+    chunks = save_chunks(picked, folder)
+    tasks = tasks_for(chunks)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions")) * 2
-    _questions(chunks, ranges).groupBy("part").applyInArrow(_answer, _ANSWER).write.parquet(f"{folder}/answers")
+    _questions(chunks.repartition(tasks), ranges).groupBy("part").applyInArrow(_answer, _ANSWER).write.parquet(f"{folder}/answers")
     answers = spark.read.parquet(f"{folder}/answers")
     sums = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "types", "pair_tokens", "single_pairs"))).first()
     texts = picked.where("trains").count()
@@ -171,8 +172,7 @@ def score_texts(docs: DataFrame, trains: str = "true", id_col: str = "doc_id", t
                     names=["id", "trains", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
 
-    gathered = answers.groupBy("chunk").agg(F.collect_list(F.struct("part", "word_totals", "pair_totals")).alias("parts"))
-    scored = gathered.mapInArrow(
+    scored = gather_answers(answers, tasks, "word_totals", "pair_totals").mapInArrow(
         run, f"id {kind}, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
     return scored.withColumnRenamed("id", id_col)

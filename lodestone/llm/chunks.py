@@ -17,10 +17,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lodestone.llm.batches import slices
 
 CHUNK_BYTES = 8 << 20
+CHUNKS_PER_TASK = 4
 
 
 def save_chunks(df: DataFrame, folder: str) -> DataFrame:
@@ -53,6 +55,16 @@ def save_chunks(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{folder}/list")
 
 
+def tasks_for(chunks: DataFrame) -> int:
+    """How many tasks should share the chunks; their list is too short for Spark to tell from its size."""
+    return max(1, -(-chunks.count() // CHUNKS_PER_TASK))
+
+
+def gather_answers(answers: DataFrame, tasks: int, *columns: str) -> DataFrame:
+    """One row per chunk with the answers of all key ranges in ``answers``, spread over ``tasks``."""
+    return answers.repartition(tasks, "chunk").groupBy("chunk").agg(F.collect_list(F.struct("part", *columns)).alias("answers"))
+
+
 def read_chunk(path: str) -> pa.Table:
     """The rows of one chunk, in the order they were saved."""
     files, name = FileSystem.from_uri(path)
