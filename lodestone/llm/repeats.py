@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestone.context import read_table, work_dir
-from lodestone.llm.chunks import pack, read_chunk, save_chunks, split_by_range, unpack
+from lodestone.llm.chunks import gather_answers, pack, read_chunk, save_chunks, split_by_range, tasks_for, unpack
 from lodestone.llm.run_index import RunIndex
 from lodestone.llm.words import mix
 
@@ -93,22 +93,19 @@ class ChunkText:
         stops = np.append(starts[1:], len(keys)) - 1
         return keys[starts], 1 + (owner[starts] != owner[stops[: len(starts)]]).astype(np.uint8)
 
-    def passages(self, shared: np.ndarray) -> dict[int, dict[bytes, tuple[int, list[int]]]]:
-        """The chunk's distinct texts around the ``shared`` anchors, by anchor.
+    def passages(self, shared: np.ndarray) -> list[tuple[int, bytes, int, list[int]]]:
+        """The chunk's distinct texts around the ``shared`` anchors, in order of anchor.
 
-        Each has the least id of its documents and the runs where it occurs.
+        Each comes with its anchor, the least id of its documents and the runs where it occurs.
         """
-        out: dict[int, dict[bytes, tuple[int, list[int]]]] = {}
-        place = np.minimum(np.searchsorted(shared, self.keys), max(0, len(shared) - 1))
-        runs = np.flatnonzero(shared[place] == self.keys) if len(shared) else np.empty(0, dtype=np.int64)
-        docs = self.docs[self.owner[runs]].tolist()
-        for run, key, first, last, doc in zip(runs.tolist(), self.keys[runs].tolist(), self.firsts[runs].tolist(), self.lasts[runs].tolist(), docs, strict=True):
-            text = self.data[first : last + self.length]
-            held = out.setdefault(key, {})
-            least, places = held.get(text, (doc, []))
-            places.append(run)
-            held[text] = (min(least, doc), places)
-        return out
+        if not len(shared):
+            return []
+        runs = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, self.keys), len(shared) - 1)] == self.keys)
+        runs = runs[np.argsort(self.keys[runs], kind="stable")]
+        held: dict[bytes, list[int]] = {}
+        for run, first, last in zip(runs.tolist(), self.firsts[runs].tolist(), self.lasts[runs].tolist(), strict=True):
+            held.setdefault(self.data[first : last + self.length], []).append(run)
+        return [(int(self.keys[r[0]]), text, int(self.docs[self.owner[r]].min()), r) for text, r in held.items()]
 
 
 def _anchor_questions(chunks: DataFrame, ranges: int, length: int) -> DataFrame:
@@ -142,22 +139,17 @@ def _shared_anchors(text: ChunkText, parts: list[dict]) -> np.ndarray:
     return text.anchors()[0][several > 0]
 
 
-def _by_range(passages: dict, ranges: int) -> list[list[tuple[bytes, int, list[int]]]]:
-    """Passages by the key range of their anchors, in one order however often it is asked for."""
-    keys = np.array(sorted(passages), dtype=np.uint64)
-    cuts = split_by_range(keys, ranges).tolist()
-    return [[(t, *v) for k in keys[a:b].tolist() for t, v in passages[k].items()] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-
-
 def _passage_questions(answered: DataFrame, ranges: int, length: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, parts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 text = ChunkText(read_chunk(path), length)
+                passages = text.passages(_shared_anchors(text, parts))
+                cuts = split_by_range(np.array([p[0] for p in passages], dtype=np.uint64), ranges).tolist()
                 rows = [
-                    (path, part, pack(np.frombuffer(b"".join(p[0] for p in held), dtype=np.uint8)),
-                     pack(np.array([len(p[0]) for p in held], dtype=np.uint8)), pack(np.array([p[1] for p in held], dtype=np.int64)))
-                    for part, held in enumerate(_by_range(text.passages(_shared_anchors(text, parts)), ranges)) if held
+                    (path, part, pack(np.frombuffer(b"".join(p[1] for p in passages[a:b]), dtype=np.uint8)),
+                     pack(np.array([len(p[1]) for p in passages[a:b]], dtype=np.uint8)), pack(np.array([p[2] for p in passages[a:b]], dtype=np.int64)))
+                    for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b
                 ]
                 if rows:
                     kinds = [pa.string(), pa.int32(), *[pa.binary()] * 3]
@@ -193,7 +185,7 @@ def _removed_spans(text: ChunkText, passages: list, first: np.ndarray) -> np.nda
     """Start and end, in the chunk's bytes, of every maximal run to remove."""
     change, at = np.zeros(len(text.data) + 1, dtype=np.int32), 0
     starts = []
-    for passage, _, runs in passages:
+    for _, passage, _, runs in passages:
         count = len(passage) - text.length + 1
         holders = first[at : at + count]
         at += count
@@ -230,24 +222,25 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     folder = work_dir(spark, "repeated passages")
     columns = [f for f in docs.schema.fields if f.name not in ("removed", "kept")]
     saved = docs.select(*(F.col(f"`{f.name}`") for f in columns), F.col(id_col).cast("long").alias("_doc"), F.col(text_col).alias("_text"))
-    chunks = save_chunks(saved, folder).repartition("chunk")
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions")) * 4
+    chunks = save_chunks(saved, folder)
+    tasks, ranges = tasks_for(chunks), int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    _anchor_questions(chunks, ranges, length).groupBy("part").applyInArrow(
+    _anchor_questions(chunks.repartition(tasks), 2 * ranges, length).groupBy("part").applyInArrow(
         _anchor_answers, "chunk string, part int, several binary"
     ).write.parquet(f"{folder}/anchors")
-    anchors = spark.read.parquet(f"{folder}/anchors").groupBy("chunk").agg(F.collect_list(F.struct("part", "several")).alias("parts"))
-    _passage_questions(anchors, ranges, length).groupBy("part").applyInArrow(
+    anchors = gather_answers(spark.read.parquet(f"{folder}/anchors"), tasks, "several")
+    # an index takes far more memory than its text, so ranges are small
+    _passage_questions(anchors, 16 * ranges, length).groupBy("part").applyInArrow(
         _passage_answers(length), "chunk string, part int, first binary"
     ).write.parquet(f"{folder}/first")
-    first = spark.read.parquet(f"{folder}/first").groupBy("chunk").agg(F.collect_list(F.struct("part", "first")).alias("first"))
+    first = gather_answers(spark.read.parquet(f"{folder}/first"), tasks, "first").withColumnRenamed("answers", "first")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, parts, answers in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 table = read_chunk(path)
                 text = ChunkText(table, length)
-                passages = [p for held in _by_range(text.passages(_shared_anchors(text, parts)), ranges) for p in held]
+                passages = text.passages(_shared_anchors(text, parts))
                 found = [unpack(a["first"], np.int64) for a in sorted(answers or [], key=lambda a: a["part"])]
                 spans = _removed_spans(text, passages, np.concatenate(found) if found else np.empty(0, dtype=np.int64))
                 cuts = np.searchsorted(spans[:, 0], np.concatenate([[0], text.ends])) if len(spans) else np.zeros(len(text.ends) + 1, dtype=int)
@@ -263,7 +256,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     schema = T.StructType([*columns, T.StructField("removed", span), T.StructField("kept", T.BinaryType())])
-    return anchors.join(first, "chunk", "left").select("chunk", "parts", "first").mapInArrow(cut, schema)
+    return anchors.join(first, "chunk", "left").select("chunk", "answers", "first").mapInArrow(cut, schema)
 
 
 @F.pandas_udf(T.StringType())
