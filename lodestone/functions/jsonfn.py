@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,13 +22,26 @@ POST_SCHEMA = T.StructType([
 
 
 def parsed(doc: Column) -> Column:
-    """The document as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(doc)
+    """The document as a VARIANT, or null when the whole text is not one JSON value.
+
+    The parser stops after the first value, so the text is also parsed as an array's only
+    element and as an object's only member: text after the value fails one of the two.
+    A repeated key is legal JSON; its last value counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    alone = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]"))).isNotNull()
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), doc, F.lit("}"))).isNotNull()
+    return F.when(alone & member, F.try_parse_json(doc))
+
+
+def is_object(value: Column) -> Column:
+    """Whether a VARIANT (null included) holds an object."""
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 
 
 def is_json_object(doc: Column) -> Column:
-    """True when the whole text parses as one JSON object."""
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(doc)).startswith("OBJECT"), F.lit(False))
+    """True when the whole text is one JSON object and nothing else."""
+    return is_object(parsed(doc))
 
 
 def canonical_json(doc: Column) -> Column:
@@ -37,12 +50,26 @@ def canonical_json(doc: Column) -> Column:
     Two documents that parse to the same JSON value get the same text, whatever
     their key order, spacing or ``\\uXXXX`` escapes. Null for invalid JSON.
     """
-    return F.to_json(F.try_parse_json(doc))
+    return F.to_json(parsed(doc))
 
 
 def typed(doc: Column, schema: T.StructType = POST_SCHEMA) -> Column:
-    """The document read by a declared schema; a field of the wrong type is null."""
-    return F.from_json(doc, schema, {"mode": "PERMISSIVE"})
+    """The document read by a declared schema; a field of the wrong type is null.
+
+    The reader would turn numbers and objects into text, so text fields are taken only
+    where the document holds a string.
+    """
+    value = F.try_parse_json(doc)
+
+    def field(kind: T.DataType, read: Column, path: str) -> Column:
+        if isinstance(kind, T.StructType):
+            inner = [field(f.dataType, read[f.name], f"{path}.{f.name}").alias(f.name) for f in kind.fields]
+            return F.when(read.isNotNull(), F.struct(*inner))
+        if isinstance(kind, T.StringType):
+            return F.when(F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING", read)
+        return read
+
+    return field(schema, F.from_json(doc, schema, {"mode": "PERMISSIVE"}), "$")
 
 
 def path_text(doc: Column, path: str) -> Column:
@@ -51,24 +78,12 @@ def path_text(doc: Column, path: str) -> Column:
     Missing paths, JSON null and invalid documents give null (a truncated document
     never yields the fields before the cut).
     """
-    return F.when(F.try_parse_json(doc).isNotNull(), F.get_json_object(doc, path))
+    return F.when(parsed(doc).isNotNull(), F.get_json_object(doc, path))
 
 
 def integer_field(doc: Column, path: str) -> Column:
     """An integral JSON number at ``path`` as an int; text, fractions and bad JSON give null."""
-    v = F.try_variant_get(F.try_parse_json(doc), path, "variant")
+    v = F.try_variant_get(parsed(doc), path, "variant")
     kind = F.schema_of_variant(v)
     integral = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
     return F.when(integral, F.try_variant_get(v, "$", "int"))
-
-
-def repair_dump_literal(line: Column) -> Column:
-    """The plain four-step repair of an array-dump line: ``][`` to a comma and a
-    newline, every ``[`` and ``]`` removed, then ``}},`` to ``}}``.
-
-    It also removes brackets inside strings and arrays and leaves two objects in
-    one text at a ``][`` seam; the edge-aware repair used by the dump jobs does not.
-    """
-    step = F.replace(line, F.lit("]["), F.lit(",\n"))
-    step = F.replace(F.replace(step, F.lit("["), F.lit("")), F.lit("]"), F.lit(""))
-    return F.replace(step, F.lit("}},"), F.lit("}}"))

@@ -85,18 +85,8 @@ def scan_wide(cells: DataFrame, family: str, qualifiers: list[str]) -> DataFrame
     )
 
 
-def first_keys(cells: DataFrame, n: int, oversample: int = 64) -> DataFrame:
-    """The ``n`` smallest distinct row keys (unsigned byte order), exactly.
-
-    Fast path: the ``oversample * n`` smallest rows are found with a per-partition
-    top-k and a bounded merge; if they hold ``n`` distinct keys, those keys are
-    exactly the answer (every key below the largest candidate is among them).
-    Otherwise, say when the smallest key holds most rows, the distinct keys of
-    the whole table are ranked instead.
-    """
-    candidates = cells.select("row_key").orderBy("row_key").limit(oversample * n).distinct()
-    if candidates.count() >= n:
-        return candidates.orderBy("row_key").limit(n)
+def first_keys(cells: DataFrame, n: int) -> DataFrame:
+    """The ``n`` smallest distinct row keys (unsigned byte order)."""
     return cells.select("row_key").distinct().orderBy("row_key").limit(n)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 def _options_sql(options: dict[str, str] | None) -> str:
     if not options:
         return ""
-    body = ", ".join(f"'{k}' '{v}'" for k, v in options.items())
+    body = ", ".join("'{}' '{}'".format(k, v.replace("\\", "\\\\")) for k, v in options.items())
     return f" OPTIONS ({body})"
 
 
@@ -156,8 +156,8 @@ def table_stats(spark: SparkSession, table: str, default_codec: str = "snappy")
     ncols = len(spark.table(table).columns)
     rows = spark.table(table).agg(F.count(F.lit(1)).alias("num_rows"))
     stats = file_stats(spark, table)
-    return rows.join(stats, how="inner").select(
-        "num_rows", "num_files", "total_bytes",
+    return rows.select(
+        "num_rows", stats.select("num_files").scalar().alias("num_files"), stats.select("total_bytes").scalar().alias("total_bytes"),
         F.lit(fmt).alias("format"), F.lit(codec).alias("codec"), F.lit(ncols).alias("num_columns"),
     )
 

@@ -76,7 +76,9 @@ def cells_count_rows(spark: SparkSession, data_dir: str, interval: int = 100) ->
 
 def cells_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted put of the hist family, ranked newest first within its cell."""
-    return C.versions(_accepted(spark, data_dir, dedupe=True), "hist")
+    puts, families = _inputs(spark, data_dir)
+    # one family is picked before copies are removed, so only its puts are read and shuffled
+    return C.versions(C.accepted(puts.where(F.col("family") == "hist"), families, dedupe=True), "hist")
 
 
 def hot_row_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -135,6 +137,9 @@ def cells_alter_family(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(added)
     )
     staged_replace(spark, fam_table, changed, "parquet", ws.path("families/v1"))
+    # the table is external: dropping a partition keeps its files, overwriting it with no rows does not
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (family='m') "
+              "SELECT CAST(null AS BINARY), '', 0L, 0L, CAST(null AS BINARY) WHERE false")
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (family='m')")
     if spark.table(table).where(F.col("family") == "m").limit(1).count():
         raise RuntimeError("cells of the deleted family are still visible")

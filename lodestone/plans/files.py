@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.context import Workspace, read_table
@@ -72,15 +72,33 @@ def xml_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted
 
 
-# A '][' seam between two objects of an array dump: '}' then ']' '[' then '{'.
-_SEAM = r"(?<=\})\s*\]\s*\[\s*(?=\{)"
+# Where two objects of an array dump meet: '}' and then ']', '[' and '{'.
+_SEAM = r"\s*\]\s*\[\s*(?=\{)"
+
+
+def _open_string(text: Column) -> Column:
+    """Whether ``text`` ends inside a JSON string: it has an odd number of unescaped quotes."""
+    return F.length(F.regexp_replace(F.regexp_replace(text, r"\\.", ""), '[^"]+', "")) % 2 == 1
+
+
+def split_dump(text: Column) -> Column:
+    """An array dump's text cut where two objects meet, but never inside a string."""
+    def join(done: Column, part: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.array_append(F.slice(done, 1, F.size(done) - 1), F.concat(last, part))
+        return F.when((F.size(done) > 0) & _open_string(last), longer).otherwise(
+            F.array_append(done, F.regexp_replace(part, "^" + _SEAM, "")))
+
+    return F.aggregate(F.split(text, r"(?<=\})(?=" + _SEAM + ")", -1), F.array().cast("array<string>"), join)
 
 
 def repaired_pieces(lines: DataFrame) -> DataFrame:
     """Array-dump lines as standalone pieces: the edge '[' and trailing ',' or ']'
-    are stripped and seams split a line in two. Adds ``piece`` and ``ok``."""
+    are stripped and seams split a line in two. A line that is an object already
+    stays whole. Adds ``piece`` and ``ok``."""
     stripped = F.regexp_replace(F.regexp_replace(F.col("line"), r"^\s*\[", ""), r"[,\]]\s*$", "")
-    pieces = lines.select("path", "line_no", F.posexplode(F.split(stripped, _SEAM)).alias("piece", "doc"))
+    parts = F.when(is_json_object(stripped), F.array(stripped)).otherwise(split_dump(stripped))
+    pieces = lines.select("path", "line_no", F.posexplode(parts).alias("piece", "doc"))
     return pieces.withColumn("piece", F.col("piece").cast("int")).withColumn("ok", is_json_object(F.col("doc")))
 
 

@@ -62,7 +62,7 @@ def table_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Text-table options that keep empty text apart from null and keep edge spaces.
 TEXT_TABLE_OPTIONS = {
-    "nullValue": "\\\\N", "quote": '"', "escape": '"',
+    "nullValue": "\\N", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 

@@ -22,7 +22,7 @@ MAILING_COLUMNS = ["id", "first_name", "last_name", "email", "gender"]
 STOCK_COLUMNS = ["uuid", "company"]
 OCCUPATION_COLUMNS = ["code", "description", "total_emp", "salary", "attrs"]
 
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+_QUOTED_FIELD = r'"[^"]*"'
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.functions.jsonfn import POST_SCHEMA, is_json_object, typed
+from lodestone.functions.jsonfn import POST_SCHEMA, is_json_object, is_object, parsed, typed
 
 
 def posts(landed: DataFrame) -> DataFrame:
@@ -13,8 +13,7 @@ def posts(landed: DataFrame) -> DataFrame:
     ``doc_key``: the SHA-256 of the canonical JSON text, equal for bodies with
     the same JSON value, and a short key to shuffle instead of the whole text."""
     # one VARIANT parse serves both the object test and the canonical text
-    parsed = landed.withColumn("_v", F.try_parse_json("body"))
-    objects = parsed.where(F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
+    objects = landed.withColumn("_v", parsed(F.col("body"))).where(is_object(F.col("_v")))
     return (
         objects.withColumn("post", typed(F.col("body"), POST_SCHEMA))
         .withColumn("doc_key", F.sha2(F.to_json("_v"), 256))
@@ -28,7 +27,7 @@ def quarantine_reason(landed: DataFrame) -> DataFrame:
     reason = (
         F.when(body.isNull(), "null_body")
         .when(F.trim(body) == "", "empty_body")
-        .when(F.try_parse_json(body).isNull(), "invalid_json")
+        .when(parsed(body).isNull(), "invalid_json")
         .when(~is_json_object(body), "not_an_object")
     )
     return landed.withColumn("reason", reason)

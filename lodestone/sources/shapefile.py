@@ -111,7 +111,7 @@ def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
     """Polygon rows with attribute maps from every ``.shp``/``.dbf`` pair under ``folder``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     named = files.select(
-        F.regexp_extract("path", r"([^/]+)\.(?i:shp|dbf|cpg)$", 1).alias("stem"),
+        F.regexp_extract("path", r"^(.*)\.(?i:shp|dbf|cpg)$", 1).alias("stem"),
         F.lower(F.regexp_extract("path", r"\.((?i:shp|dbf|cpg))$", 1)).alias("ext"),
         "content",
     )

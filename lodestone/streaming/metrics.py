@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One to four ASCII digits, no sign, space or leading zero.
-_VALUE = r"^[1-9][0-9]{0,3}$"
+_VALUE = r"^[1-9][0-9]{0,3}\z"
 
 
 def valid_reading() -> Column:

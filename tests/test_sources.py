@@ -84,17 +84,6 @@ def test_whole_xml_files(spark):
     assert json.loads(rows[0].json) == {"configuration": {"property": {"name": "a.b", "value": 12}}}
 
 
-def test_literal_dump_repair(spark):
-    from pyspark.sql import functions as F
-
-    from lodestone.functions.jsonfn import repair_dump_literal
-
-    # made-up dump lines for the test
-    df = spark.createDataFrame([('[{"a":{"b":1}},',), ('{"a":[1,2]}]',), ('{"x":1}][{"y":2}',)], "line string")
-    got = [r[0] for r in df.select(repair_dump_literal(F.col("line"))).collect()]
-    assert got == ['{"a":{"b":1}}', '{"a":1,2}', '{"x":1},\n{"y":2}']
-
-
 def test_jdbc_range_reads_and_empty_query(spark):
     from lodestone.plans.database import embedded_database_url
     from lodestone.sinks.jdbc import write_table
