@@ -15,8 +15,8 @@ _SEPARATOR = 0xFF  # no byte of UTF-8
 
 
 def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of ``keys`` (ties by place) and the dense rank of each."""
-    order = np.argsort(keys, kind="stable")
+    """Order of ``keys`` and the dense rank of each."""
+    order = np.argsort(keys)
     ordered = keys[order]
     rank = np.empty(len(keys), dtype=np.int64)
     rank[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
@@ -24,7 +24,7 @@ def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RunIndex:
-    """Index of ``texts``, each with a number; tells the least number among texts that hold a string.
+    """Index of distinct ``texts``, each with a number; tells the least number among texts that hold a string.
 
     ``length`` (16 or more) is that of the strings asked about; texts are shorter than 128 bytes.
     """
@@ -39,7 +39,8 @@ class RunIndex:
             keys = (keys << np.uint64(8)) | data[k : k + n]
         depth, (order, rank) = 8, _ranked(keys)
         del keys
-        while depth < 128:
+        # texts are distinct, so suffixes differ before they have passed a whole one
+        while depth < length or rank.max() + 1 < n:
             if depth < length <= 2 * depth:
                 half, half_rank = depth, rank
             ahead = np.zeros(n, dtype=np.int64)
@@ -123,6 +124,9 @@ class RunIndex:
 
         Strings that no indexed text holds get the largest 64-bit number.
         """
+        # texts with like ends visit like places, which makes the searches among runs faster
+        turn = sorted(range(len(texts)), key=lambda i: texts[i][::-1])
+        texts = [texts[i] for i in turn]
         sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
         width = int(sizes.max(initial=0))
         queries = np.frombuffer(b"".join(t.rjust(width, b"\0") for t in texts), dtype=np.uint8).reshape(len(texts), width)
@@ -131,4 +135,7 @@ class RunIndex:
             long = match >= self.length
             group = np.searchsorted(self._group_starts, row[long], "right") - 1
             found[live[long], width - 1 - step] = self._least[group]
-        return [f[width - s : width - self.length + 1] for f, s in zip(found, sizes.tolist(), strict=True)]
+        out: list[np.ndarray] = [found[:0]] * len(texts)
+        for i, f, s in zip(turn, found, sizes.tolist(), strict=True):
+            out[i] = f[width - s : width - self.length + 1]
+        return out
