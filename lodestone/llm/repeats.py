@@ -25,15 +25,16 @@ from lodestone.llm.run_index import RunIndex
 from lodestone.llm.words import mix
 
 ANCHOR_BYTES = 24
-SLAB_BYTES = 1 << 20
+#: Bytes hashed at a time, few enough that the arrays of one step stay in a processor's cache.
+SLAB_BYTES = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _LAST = np.iinfo(np.int64).max
+_LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width``-byte window, built from windows of powers of two."""
-    values = mix(data.astype(np.uint64) + np.uint64(1))
-    total, done, size, block = None, 0, 1, values
+    total, done, size, block = None, 0, 1, _LETTERS[data]
     while size <= width:
         if width & size:
             part = block[done : done + len(data) - width + 1]
@@ -54,65 +55,77 @@ def _sliding_smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class ChunkText:
-    """The UTF-8 bytes of a chunk's texts and the runs of strings that share an anchor."""
+    """The UTF-8 bytes of a chunk's texts, joined, with where each ends and the id of its row."""
 
-    def __init__(self, table: pa.Table, length: int):
+    def __init__(self, table: pa.Table):
         texts = [(t or "").encode("utf-8", "replace") for t in table["_text"].to_pylist()]
-        self.length, self.data = length, b"".join(texts)
+        self.data = b"".join(texts)
         self.sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
         self.ends = np.cumsum(self.sizes)
         #: rows without an id come after all others
         self.docs = table["_doc"].combine_chunks().fill_null(_LAST).to_numpy()
-        self.keys, self.firsts, self.lasts = self._runs()
-        self.owner = np.searchsorted(self.ends, self.firsts, "right")
 
-    def _runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        data, length = np.frombuffer(self.data, dtype=np.uint8), self.length
-        found = []
+    def owners(self, places: np.ndarray) -> np.ndarray:
+        """The rows whose texts hold the bytes at ``places``."""
+        return np.searchsorted(self.ends, places, "right")
+
+
+class AnchoredRuns:
+    """Runs of neighbouring strings of a chunk that share an anchor, in order of anchor."""
+
+    def __init__(self, text: ChunkText, length: int):
+        self.text, self.length = text, length
+        data = np.frombuffer(text.data, dtype=np.uint8)
+        found = [(np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))]
+        mask = np.uint64((1 << 21) - 1)
         for low in range(0, max(0, len(data) - length + 1), SLAB_BYTES):
-            block = data[low : low + SLAB_BYTES + length - 1]
-            hashes = _window_hashes(block, ANCHOR_BYTES)
-            places = np.arange(len(hashes), dtype=np.uint64)
-            mask = np.uint64((1 << 21) - 1)
-            smallest = _sliding_smallest((hashes & ~mask) | places, length - ANCHOR_BYTES + 1) & mask
-            starts = np.arange(len(smallest)) + low
-            inside = np.flatnonzero(starts + length <= self.ends[np.searchsorted(self.ends, starts, "right")])
-            anchors = smallest[inside].astype(np.int64)
-            fresh = np.flatnonzero(np.append(True, (np.diff(anchors) != 0) | (np.diff(inside) != 1)))[: len(anchors)]
-            stop = np.append(fresh[1:], len(anchors)) - 1
-            found.append((hashes[anchors[fresh]], starts[inside[fresh]], starts[inside[stop[: len(fresh)]]]))
-        if not found:
-            return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-        return tuple(np.concatenate(c) for c in zip(*found, strict=True))
+            hashes = _window_hashes(data[low : low + SLAB_BYTES + length - 1], ANCHOR_BYTES)
+            marked = (hashes & ~mask) | np.arange(len(hashes), dtype=np.uint64)
+            anchors = (_sliding_smallest(marked, length - ANCHOR_BYTES + 1) & mask).astype(np.int64)
+            # a string that begins less than its length before the end of a text is none
+            ends = text.ends[np.searchsorted(text.ends, low, "right") : np.searchsorted(text.ends, low + len(anchors) + length)] - low
+            cut = np.unique((ends[:, None] - np.arange(1, length)).ravel())
+            anchors[cut[(cut >= 0) & (cut < len(anchors))]] = -1
+            first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+            last = np.append(first[1:], len(anchors)) - 1
+            whole = anchors[first] >= 0
+            found.append((hashes[anchors[first[whole]]], first[whole] + low, last[whole] + low))
+        keys, firsts, lasts = (np.concatenate(c) for c in zip(*found, strict=True))
+        order = np.argsort(keys)
+        self.keys, self.firsts, self.lasts = keys[order], firsts[order], lasts[order]
+        self.starts = np.flatnonzero(np.append(True, self.keys[1:] != self.keys[:-1]))[: len(keys)]
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct anchors in order, and whether one document (1) or more (2) hold each."""
-        order = np.lexsort((self.owner, self.keys))
-        keys, owner = self.keys[order], self.owner[order]
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))[: len(keys)]
-        stops = np.append(starts[1:], len(keys)) - 1
-        return keys[starts], 1 + (owner[starts] != owner[stops[: len(starts)]]).astype(np.uint8)
+        if not len(self.keys):
+            return self.keys, np.empty(0, dtype=np.uint8)
+        owner = self.text.owners(self.firsts)
+        several = np.minimum.reduceat(owner, self.starts) != np.maximum.reduceat(owner, self.starts)
+        return self.keys[self.starts], 1 + several.astype(np.uint8)
 
-    def passages(self, shared: np.ndarray) -> list[tuple[int, bytes, int, list[int]]]:
-        """The chunk's distinct texts around the ``shared`` anchors, in order of anchor.
+    def passages(self, shared: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The chunk's distinct texts around ``shared`` anchors (a flag for each), in order of anchor.
 
-        Each comes with its anchor, the least id of its documents and the runs where it occurs.
+        Returns the texts, the anchor of each and the least id of its documents; then, for
+        every run around such an anchor, where it starts and the number of its text.
         """
-        if not len(shared):
-            return []
-        runs = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, self.keys), len(shared) - 1)] == self.keys)
-        runs = runs[np.argsort(self.keys[runs], kind="stable")]
-        held: dict[bytes, list[int]] = {}
-        for run, first, last in zip(runs.tolist(), self.firsts[runs].tolist(), self.lasts[runs].tolist(), strict=True):
-            held.setdefault(self.data[first : last + self.length], []).append(run)
-        return [(int(self.keys[r[0]]), text, int(self.docs[self.owner[r]].min()), r) for text, r in held.items()]
+        runs = np.flatnonzero(np.repeat(shared, np.diff(np.append(self.starts, len(self.keys)))))
+        firsts, stops = self.firsts[runs], self.lasts[runs] + self.length
+        numbers: dict[bytes, int] = {}
+        number = np.array(
+            [numbers.setdefault(self.text.data[a:b], len(numbers)) for a, b in zip(firsts.tolist(), stops.tolist(), strict=True)], dtype=np.int64
+        )
+        keys, docs = np.zeros(len(numbers), dtype=np.uint64), np.full(len(numbers), _LAST)
+        keys[number] = self.keys[runs]
+        np.minimum.at(docs, number, self.text.docs[self.text.owners(firsts)])
+        return list(numbers), keys, docs, firsts, number
 
 
 def _anchor_questions(chunks: DataFrame, ranges: int, length: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                keys, holders = ChunkText(read_chunk(path), length).anchors()
+                keys, holders = AnchoredRuns(ChunkText(read_chunk(path)), length).anchors()
                 cuts = split_by_range(keys, ranges)
                 pieces = list(zip(cuts[:-1], cuts[1:], strict=True))
                 yield pa.RecordBatch.from_arrays(
@@ -134,30 +147,27 @@ def _anchor_answers(key: tuple, asked: pa.Table) -> pa.Table:
     return pa.table({"chunk": asked["chunk"], "part": asked["part"], "several": pa.array([pack(b.astype(np.uint8)) for b in bits])})
 
 
-def _shared_anchors(text: ChunkText, parts: list[dict]) -> np.ndarray:
-    several = np.concatenate([unpack(p["several"], np.uint8) for p in sorted(parts, key=lambda p: p["part"])])
-    return text.anchors()[0][several > 0]
-
-
 def _passage_questions(answered: DataFrame, ranges: int, length: int) -> DataFrame:
+    """The texts around shared anchors by range of anchors, and a row per chunk (part -1) with where they occur."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, parts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                text = ChunkText(read_chunk(path), length)
-                passages = text.passages(_shared_anchors(text, parts))
-                cuts = split_by_range(np.array([p[0] for p in passages], dtype=np.uint64), ranges).tolist()
-                rows = [
-                    (path, part, pack(np.frombuffer(b"".join(p[1] for p in passages[a:b]), dtype=np.uint8)),
-                     pack(np.array([len(p[1]) for p in passages[a:b]], dtype=np.uint8)), pack(np.array([p[2] for p in passages[a:b]], dtype=np.int64)))
+                several = [unpack(p["several"], np.uint8) for p in sorted(parts, key=lambda p: p["part"])]
+                texts, keys, docs, firsts, number = AnchoredRuns(ChunkText(read_chunk(path)), length).passages(np.concatenate(several) > 0)
+                sizes = np.fromiter(map(len, texts), dtype=np.uint8, count=len(texts))
+                cuts = split_by_range(keys, ranges).tolist()
+                rows = [(path, -1, None, pack(sizes), None, pack(firsts), pack(number))] + [
+                    (path, part, pack(np.frombuffer(b"".join(texts[a:b]), dtype=np.uint8)), pack(sizes[a:b]), pack(docs[a:b]), None, None)
                     for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b
                 ]
-                if rows:
-                    kinds = [pa.string(), pa.int32(), *[pa.binary()] * 3]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["chunk", "part", "texts", "sizes", "docs"]
-                    )
+                kinds = [pa.string(), pa.int32(), *[pa.binary()] * 5]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
+                    names=["chunk", "part", "texts", "sizes", "docs", "firsts", "numbers"],
+                )
 
-    return answered.mapInArrow(run, "chunk string, part int, texts binary, sizes binary, docs binary")
+    return answered.mapInArrow(run, "chunk string, part int, texts binary, sizes binary, docs binary, firsts binary, numbers binary")
 
 
 def _passage_answers(length: int):
@@ -181,22 +191,21 @@ def _passage_answers(length: int):
     return run
 
 
-def _removed_spans(text: ChunkText, passages: list, first: np.ndarray) -> np.ndarray:
-    """Start and end, in the chunk's bytes, of every maximal run to remove."""
-    change, at = np.zeros(len(text.data) + 1, dtype=np.int32), 0
-    starts = []
-    for _, passage, _, runs in passages:
-        count = len(passage) - text.length + 1
-        holders = first[at : at + count]
-        at += count
-        for run in runs:
-            later = np.flatnonzero(holders < text.docs[text.owner[run]])
-            if len(later):
-                starts.append(later + text.firsts[run])
-    if starts:
-        starts = np.concatenate(starts)
-        change += np.bincount(starts, minlength=len(change)).astype(np.int32)
-        change -= np.bincount(starts + text.length, minlength=len(change)).astype(np.int32)
+def _removed_spans(text: ChunkText, length: int, sizes: np.ndarray, firsts: np.ndarray, number: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """Start and end, in the chunk's bytes, of every maximal run to remove.
+
+    ``sizes`` are those of the chunk's passages, ``holders`` the first document to hold
+    each string of them, and passage ``number`` occurs at each of ``firsts``.
+    """
+    strings = sizes.astype(np.int64) - length + 1
+    change = np.zeros(len(text.data) + 1, dtype=np.int32)
+    begins, docs = (np.cumsum(strings) - strings)[number], text.docs[text.owners(firsts)]
+    for step in range(int(strings.max(initial=0))):
+        runs = np.flatnonzero(strings[number] > step)
+        later = firsts[runs[holders[begins[runs] + step] < docs[runs]]] + step
+        # a string starts at one place only, so no place occurs twice here
+        change[later] += 1
+        change[later + length] -= 1
     covered = np.cumsum(change)[:-1] > 0
     edges = covered.astype(np.int8)
     begins = edges.copy()
@@ -230,19 +239,21 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     ).write.parquet(f"{folder}/anchors")
     anchors = gather_answers(spark.read.parquet(f"{folder}/anchors"), tasks, "several")
     # an index takes far more memory than its text, so ranges are small
-    _passage_questions(anchors, 16 * ranges, length).groupBy("part").applyInArrow(
+    _passage_questions(anchors, 16 * ranges, length).write.parquet(f"{folder}/passages")
+    passages = spark.read.parquet(f"{folder}/passages")
+    passages.where("part >= 0").select("chunk", "part", "texts", "sizes", "docs").groupBy("part").applyInArrow(
         _passage_answers(length), "chunk string, part int, first binary"
     ).write.parquet(f"{folder}/first")
     first = gather_answers(spark.read.parquet(f"{folder}/first"), tasks, "first").withColumnRenamed("answers", "first")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, parts, answers in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for path, sizes, firsts, number, answers in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 table = read_chunk(path)
-                text = ChunkText(table, length)
-                passages = text.passages(_shared_anchors(text, parts))
+                text = ChunkText(table)
                 found = [unpack(a["first"], np.int64) for a in sorted(answers or [], key=lambda a: a["part"])]
-                spans = _removed_spans(text, passages, np.concatenate(found) if found else np.empty(0, dtype=np.int64))
+                holders = np.concatenate([np.empty(0, dtype=np.int64), *found])
+                spans = _removed_spans(text, length, unpack(sizes, np.uint8), unpack(firsts, np.int64), unpack(number, np.int64), holders)
                 cuts = np.searchsorted(spans[:, 0], np.concatenate([[0], text.ends])) if len(spans) else np.zeros(len(text.ends) + 1, dtype=int)
                 removed, kept = [], []
                 for start, end, a, b in zip((text.ends - text.sizes).tolist(), text.ends.tolist(), cuts[:-1], cuts[1:], strict=True):
@@ -256,7 +267,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     schema = T.StructType([*columns, T.StructField("removed", span), T.StructField("kept", T.BinaryType())])
-    return anchors.join(first, "chunk", "left").select("chunk", "answers", "first").mapInArrow(cut, schema)
+    places = passages.where("part < 0").select("chunk", "sizes", "firsts", "numbers").repartition(tasks, "chunk")
+    return places.join(first, "chunk", "left").select("chunk", "sizes", "firsts", "numbers", "first").mapInArrow(cut, schema)
 
 
 @F.pandas_udf(T.StringType())

@@ -14,19 +14,23 @@ import numpy as np
 _SEPARATOR = 0xFF  # no byte of UTF-8
 
 
-def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of ``keys`` and the dense rank of each."""
-    order = np.argsort(keys)
-    ordered = keys[order]
-    rank = np.empty(len(keys), dtype=np.int64)
-    rank[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
-    return order, rank
+def _settle(order: np.ndarray, rank: np.ndarray, places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Sort the suffixes at ``places`` of the order by ``keys``; returns the places still tied.
+
+    Suffixes that tie share a rank, the first of their places.
+    """
+    turn = np.argsort(keys)
+    suffixes, keys = order[places][turn], keys[turn]
+    order[places] = suffixes
+    fresh = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    rank[suffixes] = places[np.maximum.accumulate(np.where(fresh, np.arange(len(keys)), 0))]
+    return places[~(fresh & np.append(fresh[1:], True)[: len(keys)])]
 
 
 class RunIndex:
     """Index of distinct ``texts``, each with a number; tells the least number among texts that hold a string.
 
-    ``length`` (16 or more) is that of the strings asked about; texts are shorter than 128 bytes.
+    ``length`` (16 or more) is that of the strings asked about.
     """
 
     def __init__(self, texts: list[bytes], numbers: np.ndarray, length: int):
@@ -37,15 +41,15 @@ class RunIndex:
         keys = np.zeros(n, dtype=np.uint64)
         for k in range(8):
             keys = (keys << np.uint64(8)) | data[k : k + n]
-        depth, (order, rank) = 8, _ranked(keys)
+        order, rank, depth = np.arange(n), np.empty(n, dtype=np.int64), 8
+        tied = _settle(order, rank, order.copy(), keys)
         del keys
         # texts are distinct, so suffixes differ before they have passed a whole one
-        while depth < length or rank.max() + 1 < n:
+        while depth < length or len(tied):
             if depth < length <= 2 * depth:
-                half, half_rank = depth, rank
-            ahead = np.zeros(n, dtype=np.int64)
-            ahead[: max(0, n - depth)] = rank[depth:] + 1
-            order, rank = _ranked((rank << 32) | ahead)
+                half, half_rank = depth, rank.copy()
+            ahead = order[tied] + depth
+            tied = _settle(order, rank, tied, (rank[order[tied]] << 32) | np.where(ahead < n, rank[np.minimum(ahead, n - 1)] + 1, 0))
             depth *= 2
         # neighbours in the order that agree in their first ``length`` bytes form a group
         late = np.minimum(order + length - half, n - 1)
@@ -65,7 +69,9 @@ class RunIndex:
         self._keys = (self._letter[by_letter] << 32) | first[by_letter]
         # rows that begin with a letter follow those of smaller letters, in the order of the runs
         self._lands = np.cumsum(run_sizes) - run_sizes
-        self._sizes, self._first, self._data = run_sizes, first, data
+        self._sizes, self._first = run_sizes, first
+        #: the eight bytes from every place on, without copies
+        self._words = np.ndarray(len(data) - 7, dtype=np.uint64, buffer=data, strides=(1,))
         self._start = int(order[0])
         self._top, self._bottom = order[first[by_letter]], order[last[by_letter]]
 
@@ -75,13 +81,15 @@ class RunIndex:
 
     def _agreement(self, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
         """Common bytes of the text from places ``a`` and ``b`` on, ``most`` at most."""
-        out, going = np.zeros(len(a), dtype=np.int64), np.ones(len(a), dtype=bool)
-        for k in range(int(most.max(initial=0))):
-            going &= (k < most) & (self._data[np.minimum(a + k, len(self._data) - 1)] == self._data[np.minimum(b + k, len(self._data) - 1)])
-            if not going.any():
+        out, going, last = np.zeros(len(a), dtype=np.int64), np.flatnonzero(most > 0), len(self._words) - 1
+        for step in range(0, int(most.max(initial=0)), 8):
+            if not len(going):
                 break
-            out += going
-        return out
+            apart = self._words[np.minimum(a[going] + step, last)] ^ self._words[np.minimum(b[going] + step, last)]
+            same = np.where(apart == 0, 8, (apart.view(np.uint8).reshape(-1, 8) != 0).argmax(axis=1))
+            out[going] += same
+            going = going[(same == 8) & (step + 8 < most[going])]
+        return np.minimum(out, most)
 
     def stream(self, queries: np.ndarray, sizes: np.ndarray):
         """Matching statistics of right-aligned ``queries``, last letters first.
@@ -95,7 +103,11 @@ class RunIndex:
         for step in range(width):
             live = np.flatnonzero(sizes > step)
             wanted = queries[live, width - 1 - step].astype(np.int64)
-            at = np.searchsorted(self._keys, (wanted << 32) | row[live], "right") - 1
+            # in order of letter and row, searches visit the runs one after the other
+            sought = (wanted << 32) | row[live]
+            turn = np.argsort(sought)
+            live, wanted = live[turn], wanted[turn]
+            at = np.searchsorted(self._keys, sought[turn], "right") - 1
             low = np.maximum(at, 0)
             here = (at >= 0) & (self._keys[low] >> 32 == wanted)
             inside = row[live] - (self._keys[low] & 0xFFFFFFFF)
@@ -124,9 +136,6 @@ class RunIndex:
 
         Strings that no indexed text holds get the largest 64-bit number.
         """
-        # texts with like ends visit like places, which makes the searches among runs faster
-        turn = sorted(range(len(texts)), key=lambda i: texts[i][::-1])
-        texts = [texts[i] for i in turn]
         sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
         width = int(sizes.max(initial=0))
         queries = np.frombuffer(b"".join(t.rjust(width, b"\0") for t in texts), dtype=np.uint8).reshape(len(texts), width)
@@ -135,7 +144,4 @@ class RunIndex:
             long = match >= self.length
             group = np.searchsorted(self._group_starts, row[long], "right") - 1
             found[live[long], width - 1 - step] = self._least[group]
-        out: list[np.ndarray] = [found[:0]] * len(texts)
-        for i, f, s in zip(turn, found, sizes.tolist(), strict=True):
-            out[i] = f[width - s : width - self.length + 1]
-        return out
+        return [f[width - s : width - self.length + 1] for f, s in zip(found, sizes.tolist(), strict=True)]
