@@ -91,6 +91,7 @@ class AnchoredRuns:
             whole = anchors[first] >= 0
             found.append((hashes[anchors[first[whole]]], first[whole] + low, last[whole] + low))
         keys, firsts, lasts = (np.concatenate(c) for c in zip(*found, strict=True))
+        keys = mix(keys)  # anchors have small hashes, and key ranges must fill evenly
         order = np.argsort(keys)
         self.keys, self.firsts, self.lasts = keys[order], firsts[order], lasts[order]
         self.starts = np.flatnonzero(np.append(True, self.keys[1:] != self.keys[:-1]))[: len(keys)]
@@ -232,14 +233,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     columns = [f for f in docs.schema.fields if f.name not in ("removed", "kept")]
     saved = docs.select(*(F.col(f"`{f.name}`") for f in columns), F.col(id_col).cast("long").alias("_doc"), F.col(text_col).alias("_text"))
     chunks = save_chunks(saved, folder)
-    tasks, ranges = tasks_for(chunks), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks_for(chunks)
 
-    _anchor_questions(chunks.repartition(tasks), 2 * ranges, length).groupBy("part").applyInArrow(
+    _anchor_questions(chunks.repartition(tasks), 2 * tasks, length).groupBy("part").applyInArrow(
         _anchor_answers, "chunk string, part int, several binary"
     ).write.parquet(f"{folder}/anchors")
     anchors = gather_answers(spark.read.parquet(f"{folder}/anchors"), tasks, "several")
-    # an index takes far more memory than its text, so ranges are small
-    _passage_questions(anchors, 16 * ranges, length).write.parquet(f"{folder}/passages")
+    # an index takes far more memory than its text, so ranges are small, and their number follows the input
+    _passage_questions(anchors, 8 * tasks, length).write.parquet(f"{folder}/passages")
     passages = spark.read.parquet(f"{folder}/passages")
     passages.where("part >= 0").select("chunk", "part", "texts", "sizes", "docs").groupBy("part").applyInArrow(
         _passage_answers(length), "chunk string, part int, first binary"
