@@ -21,6 +21,9 @@ from lodestone.context import shared_root
 
 log = logging.getLogger(__name__)
 
+#: Parts into which the edges of every sender are dealt, so that a busy one is not a single task's work.
+SENDER_SLICES = 4
+
 
 def vertices_with_degrees(edges: DataFrame, src: str, dst: str, value: float = 1.0) -> DataFrame:
     """Every id in either column with ``value``, out-degree and in-degree (edge rows)."""
@@ -52,14 +55,25 @@ def pagerank(
     The vertex table is checkpointed after every round, and the stop test reads
     the checkpointed table, so each round is one job over materialised input.
     """
-    shared_root(edges.sparkSession)
+    spark = edges.sparkSession
+    shared_root(spark)
+    # adaptive execution would drop the partitioning that checkpoints keep between rounds
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _ranks(edges, src, dst, tol, reset, max_iter)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def _ranks(edges: DataFrame, src: str, dst: str, tol: float, reset: float, max_iter: int | None) -> DataFrame:
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = (
         e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
         .join(out_deg, "src")
-        .select("src", "dst", (F.col("mult") / F.col("deg")).alias("w"))
-        .repartition("src")
+        .select("src", "dst", (F.col("mult") / F.col("deg")).alias("w"), F.pmod(F.xxhash64("dst"), F.lit(SENDER_SLICES)).alias("slice"))
+        .repartition("src", "slice")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     ids = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct()
@@ -72,8 +86,9 @@ def pagerank(
         return frame.where(F.col("active") & (F.col("delta") > tol))
 
     def one_round(frame: DataFrame) -> DataFrame:
-        senders = sending(frame).select(F.col("id").alias("src"), "delta")
-        msgs = weighted.join(senders, "src").groupBy(F.col("dst").alias("id")).agg(
+        senders = sending(frame).select(
+            F.col("id").alias("src"), "delta", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SENDER_SLICES - 1).cast("long"))).alias("slice"))
+        msgs = weighted.join(senders, ["src", "slice"]).groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("delta") * F.col("w")).alias("msg"))
         got = F.col("msg").isNotNull()
         return frame.join(msgs, "id", "left").select(

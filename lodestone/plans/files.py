@@ -192,23 +192,44 @@ def people_over_21(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.where(F.col("age") > 21).select("name", "age")
 
 
+def _through_global_view(df: DataFrame, view: str) -> DataFrame:
+    """``df`` as another session of the application reads it from a global view."""
+    df.createOrReplaceGlobalTempView(view)
+    read = df.sparkSession.newSession().sql(f"SELECT * FROM global_temp.{view}")
+    df.sparkSession.catalog.dropGlobalTempView(view)  # the query is already resolved
+    return read
+
+
+def people_global_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People records as a second session reads them from a global view."""
+    ws = Workspace(spark, "people_global_view")
+    people = _person_columns(_people(spark, data_dir, ws))
+    _through_global_view(people, f"people_{ws.database}").write.parquet(ws.path("read"))
+    return spark.read.parquet(ws.path("read"))
+
+
 def people_dataframe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inferred-schema people through selects, a filter, session and global views
-    and a table bucketed by name; returns the age group counts."""
+    and a table bucketed by name; returns the age group counts.
+
+    The result of every step is saved as JSON lines in the run's folder.
+    """
     ws = Workspace(spark, "people_dataframe")
     raw = _people(spark, data_dir, ws)
     raw.printSchema()
     people = _person_columns(raw)
-    people.select("name")
-    people.select("name", (F.col("age") + 1).alias("age_plus_one"))
-    people.where(F.col("age") > 21)
     view = f"people_{ws.database}"
     people.createOrReplaceTempView(view)
-    spark.sql(f"SELECT name FROM {view} WHERE age > 21")
-    people.createOrReplaceGlobalTempView(view)
-    spark.newSession().sql(f"SELECT * FROM global_temp.{view}")
+    results = {
+        "names": people.select("name"),
+        "ages_plus_one": people.select("name", (F.col("age") + 1).alias("age_plus_one")),
+        "over_21": people.where(F.col("age") > 21),
+        "names_over_21": spark.sql(f"SELECT name FROM {view} WHERE age > 21"),
+        "other_session": _through_global_view(people, view),
+    }
+    for name, result in results.items():
+        write_json(result, ws.path(name))
     spark.catalog.dropTempView(view)
-    spark.catalog.dropGlobalTempView(view)
     (people.repartition(42, "name").write.bucketBy(42, "name").sortBy("age")
      .option("path", ws.path("people_bucketed")).saveAsTable(ws.table("people_bucketed")))
     return spark.table(ws.table("people_bucketed")).groupBy("age").agg(F.count(F.lit(1)).alias("count"))
@@ -242,6 +263,9 @@ _PEOPLE_SQL = """people AS (
 PEOPLE_AGE_PLUS_ONE_SQL = f"WITH {_PEOPLE_SQL} SELECT name, age + 1 FROM people"
 PEOPLE_OVER_21_SQL = f"WITH {_PEOPLE_SQL} SELECT name, age FROM people WHERE age > 21"
 PEOPLE_AGE_COUNTS_SQL = f"WITH {_PEOPLE_SQL} SELECT age, count(*) FROM people GROUP BY age"
+PEOPLE_RECORDS_SQL = """SELECT CAST(json_extract(line, '$.age') AS BIGINT) AS age,
+  json_extract_string(line, '$.city') AS city, json_extract_string(line, '$.name') AS name
+FROM file_lines WHERE starts_with(path, 'people/')"""
 PEOPLE_LINES_SQL = "SELECT line FROM file_lines WHERE starts_with(path, 'people/')"
 
 PRETTY_POSTS_SQL = """WITH l AS (

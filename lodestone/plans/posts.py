@@ -7,7 +7,7 @@ equal JSON values, not equal text, so key order and escapes do not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.context import Workspace, read_table
@@ -96,8 +96,9 @@ def ingest_posts(landed: DataFrame, ws: Workspace) -> DataFrame:
     bad = checked.where(F.col("reason").isNotNull()).select("line_id", "body", "landed_at", "reason")
     bad.write.mode("append").parquet(ws.path("quarantine"))
 
-    kept = first_copies(posts(landed)).select(
-        "line_id",
+    # the fields of the table are taken first, so no body is shuffled
+    good = posts(landed).select(
+        "doc_key", "line_id",
         F.col("post.createddate").alias("createddate"),
         F.col("post.tweetmessage").alias("tweetmessage"),
         F.col("post.user.id").alias("user_id"),
@@ -105,24 +106,25 @@ def ingest_posts(landed: DataFrame, ws: Workspace) -> DataFrame:
         F.col("post.user.screenname").alias("screenname"),
         F.col("post.user.userlocation").alias("userlocation"),
         F.col("post.user.geoenabled").alias("geoenabled"),
-        F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
+        "landed_at",
     )
+    copies = Observation("copies")
+    kept = first_copies(good).observe(copies, F.sum(F.col("copies") - 1).alias("dropped"))
     table = ws.table("posts")
     spark.sql(
         f"CREATE TABLE {table} (line_id BIGINT, createddate STRING, tweetmessage STRING, "
         "user_id INT, user_name STRING, screenname STRING, userlocation STRING, "
         "geoenabled BOOLEAN, landed_at TIMESTAMP_NTZ) USING parquet"
     )
-    kept.write.insertInto(table)
+    kept.drop("doc_key", "copies").withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz")).write.insertInto(table)
 
     total = landed.count()
     n_bad = spark.read.parquet(ws.path("quarantine")).count()
     n_kept = spark.table(table).count()
-    n_good = total - n_bad
-    if n_kept > n_good:
-        raise RuntimeError(f"post ingest kept {n_kept} rows from {n_good} good bodies")
-    ws.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('landed'='{total}', "
-                 f"'quarantined'='{n_bad}', 'dropped_copies'='{n_good - n_kept}')")
+    dropped = copies.get["dropped"] or 0
+    if n_bad + n_kept + dropped != total:
+        raise RuntimeError(f"post ingest: {n_bad} quarantined + {n_kept} kept + {dropped} copies != {total} landed posts")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('landed'='{total}', 'quarantined'='{n_bad}', 'dropped_copies'='{dropped}')")
     return spark.table(table)
 
 

@@ -82,7 +82,7 @@ def csv_fields(line: Column, n: int) -> Column:
 def records(lines: DataFrame, ds: Dataset, empty_as_null: bool = True, typed_id: bool = True) -> DataFrame:
     """Split a dataset's lines into its columns (missing fields null, extra ignored).
 
-    Keeps ``path`` and ``line_no``; ``id`` becomes an int (null if not an integer).
+    Keeps ``path`` and ``line_no`` where ``lines`` has them; ``id`` becomes an int (null if not an integer).
     """
     if ds.quoted:
         parsed = lines.withColumn("_f", csv_fields(F.col("line"), len(ds.columns)))
@@ -97,7 +97,7 @@ def records(lines: DataFrame, ds: Dataset, empty_as_null: bool = True, typed_id:
         if name == "id" and typed_id:
             v = strict_int(v)
         out.append(v.alias(name))
-    return parsed.select("path", "line_no", *out)
+    return parsed.select(*[c for c in ("path", "line_no") if c in lines.columns], *out)
 
 
 def status(ds: Dataset) -> Column:

@@ -34,12 +34,13 @@ def quarantine_reason(landed: DataFrame) -> DataFrame:
 
 
 def first_copies(good: DataFrame) -> DataFrame:
-    """One row per distinct JSON value: the copy with the smallest (landed_at, line_id).
+    """One row per distinct JSON value: the copy with the smallest (landed_at, line_id),
+    and the number of ``copies``.
 
     A partial ``min_by`` aggregate, so redelivery hot spots combine map-side.
     """
     cols = [c for c in good.columns if c != "doc_key"]
     kept = good.groupBy("doc_key").agg(
-        F.min_by(F.struct(*cols), F.struct("landed_at", "line_id")).alias("_row")
+        F.min_by(F.struct(*cols), F.struct("landed_at", "line_id")).alias("_row"), F.count(F.lit(1)).alias("copies")
     )
-    return kept.select("doc_key", "_row.*")
+    return kept.select("doc_key", "copies", "_row.*")

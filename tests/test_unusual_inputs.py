@@ -10,7 +10,7 @@ from lodestone.functions import geo, jsonfn
 from lodestone.functions.xml import xml_fragment_to_json
 from lodestone.operators import tables as T
 from lodestone.context import Workspace
-from lodestone.plans import cells, files
+from lodestone.plans import cells, changes, files, landing as landing_jobs, posts
 from lodestone.plans.tables import TEXT_TABLE_OPTIONS
 from lodestone.sources import landing
 from lodestone.streaming.metrics import valid_reading
@@ -101,3 +101,29 @@ def test_xml_names_depth_and_numbers():
     assert deep.count('{"a":') == 3000
     assert convert("<a>1<b/>2</a>") == (json.dumps({"a": {"b": "", "content": [1, 2]}}, separators=(",", ":")), None)
     assert convert("<a>") == (None, "malformed") and convert("") == ("{}", None)
+
+
+def test_blank_contact_lines_are_rows(spark, tmp_path):
+    lines = [("csv", "id,first_name,last_name,email,gender,ip_address"), ("csv", ""), ("csv", '7,"a, ""b""",c'), ("tsv", "\t\t\t\t\t"), ("tsv", '8\t"q"\t')]
+    rows = [(f"landing/contacts/a.{kind}", i, line) for i, (kind, line) in enumerate(lines)]
+    spark.createDataFrame(rows, "path string, line_no long, line string").write.parquet(f"{tmp_path}/landing_lines.parquet")
+    got = sorted(map(tuple, landing_jobs.contact_tables(spark, str(tmp_path)).collect()), key=repr)
+    assert got == sorted([
+        ("csv", None, None, None, None, None, None), ("csv", 7, 'a, "b"', "c", None, None, None),
+        ("tsv", None, None, None, None, None, None), ("tsv", 8, '"q"', None, None, None, None),
+    ], key=repr)
+
+
+def test_exported_text_comes_back_unchanged(spark, tmp_path):
+    texts = [None, "", " a ", "a,b", 'say "x"', "back\\slash", '\\"', "two\nlines", "cr\r\nlf", "cr\ronly", "\t", "#no comment", "é😀", '"', "null"]
+    made = spark.createDataFrame([(i, i, "I", t, None) for i, t in enumerate(texts)] * 2, "seq long, key long, op string, col1 string, col2 int")
+    got = changes.export_changes(made.withColumn("committed_at", F.lit("2026-02-03 04:05:06").cast("timestamp")), f"{tmp_path}/csv").orderBy("seq").collect()
+    assert [r.col1 for r in got] == texts
+    assert len({r.U_ID for r in got}) == len(texts) and {(r.TIME_IN_ISO, r.VAL) for r in got} == {("20260203", "val20260203")}
+
+
+def test_ingest_counts_dropped_copies(spark, tmp_path):
+    bodies = ['{"a":1,"b":2}', '{"b":2,"a":1}', '{"a":1}', "{", None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "line_id long, body string").withColumn("landed_at", F.current_timestamp())
+    rows.write.parquet(f"{tmp_path}/post_json.parquet")
+    assert sorted(r.line_id for r in posts.post_ingest(spark, str(tmp_path)).collect()) == [0, 2]
