@@ -152,6 +152,22 @@ def test_search_cut_into_blocks_finds_the_same(docs, monkeypatch):
     assert sorted(map(tuple, shingle_join.link_similar(docs).collect())) == want
 
 
+def test_groups_hold_together_across_searches(spark, monkeypatch):
+    rng = random.Random(8)
+    rows, want = [], {}
+    for group in range(16):
+        # the first two texts are similar to the third only, which has the largest id
+        words = ["".join(rng.choices("abcdefgh", k=8)) for _ in range(100)]
+        ids = sorted(rng.sample(range(1000 * group, 1000 * group + 1000), 3))
+        for doc, changed in zip(ids, ((10, 30), (50, 70), ()), strict=True):
+            rows.append((doc, " ".join("changed" if i in changed else w for i, w in enumerate(words))))
+            want[doc] = (ids[0], 1 if changed else 2)
+    for block in (100, 200, 1000):
+        monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", block)
+        got = shingle_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r.doc_id: (r.component_id, r.n_links) for r in got} == want, block
+
+
 def test_repeats_equal_brute_force(docs, texts):
     got = {r.doc_id: (len(r.removed), bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()}
     seen = set()
