@@ -4,7 +4,9 @@ Only built-in column functions run here. Every source gets a target number of
 words. Its documents, in order of size, each carry the same expected number of
 copies (target over size); these are summed along the order, one random offset per
 source is added, and a document is taken once for every whole number the running
-sum crosses. Long documents are sampled in sections, so none can swing a source.
+sum crosses, always whole. Documents so long that one more or less would miss the
+target are few. They are taken in random order up to their exact share of words,
+so that at most one document of a source is cut, and keeps its beginning.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ from lodestone.operators.ordered import rank_in_groups
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in code-point order, repeating; null comes last.
 SOURCE_WEIGHTS = (3, 1, 2)
+#: Documents of up to this many words, or up to ``LONG_SHARE`` of their source's target, are never cut.
 SECTION_WORDS = 512
+LONG_SHARE = 0.01
 
 
 def word_count(text: Column) -> Column:
@@ -56,8 +60,8 @@ def mix_sources(
     """What the mix takes of every document.
 
     Returns ``id_col``, ``digest`` (of the text), ``size`` in words, ``source_size``,
-    ``target`` of the source, ``copies`` (an array: how often each section of
-    ``SECTION_WORDS`` words is taken, 0 to 2) and ``taken`` (words, repeats counted).
+    ``target`` of the source, ``copies`` (how often it is taken whole, 0 to 2), ``part``
+    (words from its start that are taken once more) and ``taken`` (words, repeats counted).
     Texts without words have size 0 and are never taken. A null source is a source of
     its own. Rows equal in id, source and text are one document and share its row's
     values; the result still has a row for each. The same ``seed`` gives the same mix.
@@ -67,51 +71,50 @@ def mix_sources(
         F.col(id_col).alias("_id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("digest"), word_count(F.col(text_col)).alias("size")
     ).groupBy("_id", "source", "digest", "size").agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
     targets = source_targets(sized.withColumn("_all", F.col("size") * F.col("_rows")), "source", "_all")
-    last = F.greatest(F.ceil(F.col("size") / SECTION_WORDS).cast("int") - 1, F.lit(0))
-    sections = sized.where("size > 0").select(
-        "_id", "source", "digest", "size", F.explode(F.sequence(F.lit(0), last)).alias("section")
-    ).withColumn("words", F.least(F.lit(SECTION_WORDS), F.col("size") - F.col("section") * SECTION_WORDS))
-    ranked = rank_in_groups(sections, ["source"], ["words", "_id", "digest", "section"], "_rank")
     # a few sources: Spark broadcasts them by their measured size
-    rated = ranked.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    rated = sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     rate = F.col("target") / F.col("source_size")
+    long = F.col("size") > F.greatest(F.lit(SECTION_WORDS), F.col("target") * LONG_SHARE)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
     crossed = F.floor(F.col("_rank") * rate + offset) - F.floor((F.col("_rank") - 1) * rate + offset)
-    taken = rated.withColumn("_copies", F.least(crossed, F.lit(2)).cast("int")).groupBy("_id", "source", "digest").agg(
-        F.sum(F.col("_copies") * F.col("words")).alias("taken"),
-        F.array_sort(F.collect_list(F.struct("section", "_copies"))).alias("copies"),
+    short = rank_in_groups(rated.where((F.col("size") > 0) & ~long), ["source"], ["size", "_id", "digest"], "_rank").withColumns(
+        {"copies": F.least(crossed, F.lit(2)).cast("int"), "part": F.lit(0).cast("long")}
     )
-    keys = ["_id", "source", "digest"]
-    taken = taken.withColumnsRenamed({k: f"_t{k}" for k in keys})
-    found = sized.join(taken, [F.col(k).eqNullSafe(F.col(f"_t{k}")) for k in keys], "left")
-    found = found.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    # each is over a hundredth of its source's target, so a source has few of them
+    drawn = Window.partitionBy("source").orderBy(F.xxhash64("_id", "digest", F.lit(seed)), "_id", "digest")
+    words = F.col("size") * F.col("_rows")
+    before = F.sum(words).over(drawn.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - words
+    share = (rate - F.floor(rate)) * F.sum(words).over(Window.partitionBy("source"))
+    more = F.round(F.least(F.greatest(share - before, F.lit(0)), words) / F.col("_rows")).cast("long")
+    cut = rated.where(long).withColumn("_more", more).withColumns({
+        "copies": (F.floor(rate) + (F.col("_more") == F.col("size")).cast("int")).cast("int"),
+        "part": F.when(F.col("_more") < F.col("size"), F.col("_more")).otherwise(0),
+    })
+    none = rated.where("size = 0").withColumns({"copies": F.lit(0), "part": F.lit(0).cast("long")})
+    found = short.drop("_rank").unionByName(cut.drop("_more")).unionByName(none)
     return found.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("_rows").cast("int")))).select(
         F.col("_id").alias(id_col), F.col("source").alias(source_col), "digest", "size", "source_size", "target",
-        F.transform("copies", lambda x: x["_copies"]).alias("copies"), F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        "copies", "part", (F.col("copies") * F.col("size") + F.col("part")).alias("taken"),
     )
 
 
 def take_mixture(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus: the rows of ``docs`` as often as :func:`mix_sources` takes them.
 
-    A long document of which only some sections are taken (again) is repeated with the
-    text of those sections. Documents that are not taken are left out.
+    A document of which a part is taken is repeated with that part of its text.
+    Documents that are not taken are left out.
     """
     keys = {"_id": F.col(id_col), "_source": F.col(source_col), "_digest": F.xxhash64(text_col)}
     mixed = mix_sources(docs, seed, id_col, text_col, source_col).where("taken > 0").select(
-        F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.col("digest").alias("_digest"), F.col("copies").alias("_copies")
+        F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.col("digest").alias("_digest"),
+        F.col("copies").alias("_copies"), F.col("part").alias("_part"),
     ).dropDuplicates(["_id", "_source", "_digest"])
     taken = docs.join(mixed, [value.eqNullSafe(mixed[name]) for name, value in keys.items()])
-    taken = taken.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.array_max("_copies"))))
+    taken = taken.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_copies") + (F.col("_part") > 0).cast("int"))))
     trimmed = F.regexp_replace(text_col, r"^[\x20\x09-\x0D]+", "")
     words = F.split(trimmed, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    sections = F.transform(
-        "_copies", lambda c, i: F.when(c >= F.col("_pass"), F.array_join(F.slice("_words", i * SECTION_WORDS + 1, SECTION_WORDS), ""))
-    )
-    whole = F.array_min("_copies") >= F.col("_pass")
-    return taken.withColumn("_words", F.when(~whole, words)).withColumn(
-        text_col, F.when(whole, F.col(text_col)).otherwise(F.array_join(sections, ""))
-    ).select(docs.columns)
+    beginning = F.array_join(F.slice(words, F.lit(1), F.col("_part").cast("int")), "")
+    return taken.withColumn(text_col, F.when(F.col("_pass") <= F.col("_copies"), F.col(text_col)).otherwise(beginning)).select(docs.columns)
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,21 @@ def test_mix_comes_near_its_targets(docs, texts):
     assert taken.select(F.sum(mixture.word_count(F.col("text")))).first()[0] == sum(r.taken for r in rows)
 
 
+def test_mix_takes_whole_documents(spark):
+    rng = random.Random(4)
+    sizes = [rng.choice((40, 300, 700, 1500)) for _ in range(400)] + [9000, 9001, 9002]
+    rows = [(i, " ".join(f"{i}w{k}" for k in range(n)), "abc"[i % 3]) for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    whole, cut = {i: t for i, t, _ in rows}, Counter()
+    for r in mixture.take_mixture(docs).collect():
+        if r.text != whole[r.doc_id]:
+            assert whole[r.doc_id].startswith(r.text.rstrip()) and sizes[r.doc_id] >= 1500
+            cut[r.source] += 1
+    assert max(cut.values(), default=0) <= 1
+    for r in mixture.mix_sources(docs).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect():
+        assert abs(r.taken - r.target) <= max(mixture.SECTION_WORDS, 0.01 * r.target) + 1
+
+
 def test_links_equal_brute_force(docs, texts):
     low = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = {}
