@@ -6,6 +6,10 @@ several documents hold can repeat, and all holders of a string meet in the task
 owns its anchor. That task builds a run-compressed Burrows-Wheeler index of the texts
 around its anchors, streams matching statistics of them through it, and reports the
 first document that holds each string. Documents are saved in chunks and never travel.
+
+At the edges of a passage that very many documents share, an anchor has a different text
+in each of them. The strings around such an anchor are dealt one by one, by their own
+hash, so that many tasks share it; equal strings still meet.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from lodestone.llm.words import mix
 ANCHOR_BYTES = 24
 #: Bytes hashed at a time, few enough that the arrays of one step stay in a processor's cache.
 SLAB_BYTES = 1 << 16
+#: Different texts around an anchor, beyond one in each chunk, from which its strings are dealt one by one.
+CROWDED = 5_000
 _BASE = 0x9E3779B97F4A7C15
 _LAST = np.iinfo(np.int64).max
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
@@ -76,7 +82,7 @@ class AnchoredRuns:
     def __init__(self, text: ChunkText, length: int):
         self.text, self.length = text, length
         data = np.frombuffer(text.data, dtype=np.uint8)
-        found = [(np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))]
+        found = [(np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64))]
         mask = np.uint64((1 << 21) - 1)
         for low in range(0, max(0, len(data) - length + 1), SLAB_BYTES):
             hashes = _window_hashes(data[low : low + SLAB_BYTES + length - 1], ANCHOR_BYTES)
@@ -89,37 +95,58 @@ class AnchoredRuns:
             first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
             last = np.append(first[1:], len(anchors)) - 1
             whole = anchors[first] >= 0
-            found.append((hashes[anchors[first[whole]]], first[whole] + low, last[whole] + low))
-        keys, firsts, lasts = (np.concatenate(c) for c in zip(*found, strict=True))
+            first, last = first[whole], last[whole]
+            edges = hashes[first] * np.uint64(_BASE) + hashes[last + length - ANCHOR_BYTES]
+            found.append((hashes[anchors[first]], first + low, last + low, edges))
+        keys, firsts, lasts, edges = (np.concatenate(c) for c in zip(*found, strict=True))
         keys = mix(keys)  # anchors have small hashes, and key ranges must fill evenly
         order = np.argsort(keys)
         self.keys, self.firsts, self.lasts = keys[order], firsts[order], lasts[order]
+        #: a hash of both ends of each run's text, to estimate how many differ
+        self.edges = edges[order]
         self.starts = np.flatnonzero(np.append(True, self.keys[1:] != self.keys[:-1]))[: len(keys)]
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct anchors in order, and whether one document (1) or more (2) hold each."""
+        """Distinct anchors in order, and 1 for each that one document holds, else 1 more than its different texts."""
         if not len(self.keys):
-            return self.keys, np.empty(0, dtype=np.uint8)
+            return self.keys, np.empty(0, dtype=np.uint32)
         owner = self.text.owners(self.firsts)
         several = np.minimum.reduceat(owner, self.starts) != np.maximum.reduceat(owner, self.starts)
-        return self.keys[self.starts], 1 + several.astype(np.uint8)
-
-    def passages(self, shared: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The chunk's distinct texts around ``shared`` anchors (a flag for each), in order of anchor.
-
-        Returns the texts, the anchor of each and the least id of its documents; then, for
-        every run around such an anchor, where it starts and the number of its text.
+        anchor = np.repeat(np.arange(len(self.starts)), np.diff(np.append(self.starts, len(self.keys))))
+        runs = np.flatnonzero(several[anchor])
+        order = np.lexsort((self.edges[runs], anchor[runs]))
+        anchor, edges = anchor[runs][order], self.edges[runs][order]
+        fresh = np.append(True, (np.diff(anchor) != 0) | (edges[1:] != edges[:-1]))[: len(runs)]
+        return self.keys[self.starts], (1 + np.bincount(anchor[fresh], minlength=len(self.starts))).astype(np.uint32)
+
+    def passages(self, shared: np.ndarray) -> tuple[list[bytes], np.ndarray, int, np.ndarray, np.ndarray, np.ndarray]:
+        """The chunk's distinct texts around anchors that are ``shared`` (1) or crowded (2; 0 for others).
+
+        Those around shared anchors come first, in order of anchor, then the single strings
+        around crowded ones, in order of their hash. Returns the texts, the anchor or hash of
+        each, how many come first, and the least id of each one's documents; then, for every
+        place of such a text, where it starts and the number of its text.
         """
-        runs = np.flatnonzero(np.repeat(shared, np.diff(np.append(self.starts, len(self.keys)))))
-        firsts, stops = self.firsts[runs], self.lasts[runs] + self.length
+        kind = np.repeat(shared, np.diff(np.append(self.starts, len(self.keys))))
+        runs, crowded = np.flatnonzero(kind == 1), np.flatnonzero(kind == 2)
+        strings = self.lasts[crowded] - self.firsts[crowded] + 1
+        step = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+        single = np.repeat(self.firsts[crowded], strings) + step
+        firsts, stops = np.append(self.firsts[runs], single), np.append(self.lasts[runs], single) + self.length
         numbers: dict[bytes, int] = {}
         number = np.array(
             [numbers.setdefault(self.text.data[a:b], len(numbers)) for a, b in zip(firsts.tolist(), stops.tolist(), strict=True)], dtype=np.int64
         )
         keys, docs = np.zeros(len(numbers), dtype=np.uint64), np.full(len(numbers), _LAST)
-        keys[number] = self.keys[runs]
+        keys[number[: len(runs)]] = self.keys[runs]
         np.minimum.at(docs, number, self.text.docs[self.text.owners(firsts)])
-        return list(numbers), keys, docs, firsts, number
+        texts, whole = list(numbers), int(number[: len(runs)].max(initial=-1)) + 1
+        if whole < len(texts):
+            letters = np.frombuffer(b"".join(texts[whole:]), dtype=np.uint8)
+            keys[whole:] = _window_hashes(letters, self.length)[:: self.length]
+            order = np.append(np.arange(whole), whole + np.argsort(keys[whole:]))
+            texts, keys, docs, number = [texts[i] for i in order.tolist()], keys[order], docs[order], np.argsort(order)[number]
+        return texts, keys, whole, docs, firsts, number
 
 
 def _anchor_questions(chunks: DataFrame, ranges: int, length: int) -> DataFrame:
@@ -138,26 +165,33 @@ def _anchor_questions(chunks: DataFrame, ranges: int, length: int) -> DataFrame:
     return chunks.mapInArrow(run, "chunk string, part int, keys binary, holders binary")
 
 
-def _anchor_answers(key: tuple, asked: pa.Table) -> pa.Table:
-    """For each chunk, which of its anchors in one key range several documents hold."""
-    keys = [unpack(k, np.uint64, 6) for k in asked["keys"].to_pylist()]
-    holders = np.concatenate([unpack(h, np.uint8) for h in asked["holders"].to_pylist()])
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    several = np.bincount(place, holders, minlength=len(distinct)) > 1
-    bits = np.split(several[place], np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table({"chunk": asked["chunk"], "part": asked["part"], "several": pa.array([pack(b.astype(np.uint8)) for b in bits])})
+def _anchor_answers(crowded: int):
+    def run(key: tuple, asked: pa.Table) -> pa.Table:
+        """For each chunk, which of its anchors in one key range several documents hold (1), and which are crowded (2)."""
+        keys = [unpack(k, np.uint64, 6) for k in asked["keys"].to_pylist()]
+        holders = np.concatenate([unpack(h, np.uint32) for h in asked["holders"].to_pylist()])
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        several = (np.bincount(place, np.minimum(holders, 2), minlength=len(distinct)) > 1).astype(np.uint8)
+        several[np.bincount(place, np.maximum(holders, 2) - 2, minlength=len(distinct)) > crowded] = 2
+        bits = np.split(several[place], np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table({"chunk": asked["chunk"], "part": asked["part"], "several": pa.array([pack(b) for b in bits])})
+
+    return run
 
 
 def _passage_questions(answered: DataFrame, ranges: int, length: int) -> DataFrame:
-    """The texts around shared anchors by range of anchors, and a row per chunk (part -1) with where they occur."""
+    """The texts around shared anchors by range of anchors, and a row per chunk (part -1) with where they occur.
+
+    Parts from ``ranges`` on hold the single strings around crowded anchors, by range of their hash.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, parts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 several = [unpack(p["several"], np.uint8) for p in sorted(parts, key=lambda p: p["part"])]
-                texts, keys, docs, firsts, number = AnchoredRuns(ChunkText(read_chunk(path)), length).passages(np.concatenate(several) > 0)
+                texts, keys, whole, docs, firsts, number = AnchoredRuns(ChunkText(read_chunk(path)), length).passages(np.concatenate(several))
                 sizes = np.fromiter(map(len, texts), dtype=np.uint8, count=len(texts))
-                cuts = split_by_range(keys, ranges).tolist()
+                cuts = [*split_by_range(keys[:whole], ranges)[:-1].tolist(), *(whole + split_by_range(keys[whole:], ranges)).tolist()]
                 rows = [(path, -1, None, pack(sizes), None, pack(firsts), pack(number))] + [
                     (path, part, pack(np.frombuffer(b"".join(texts[a:b]), dtype=np.uint8)), pack(sizes[a:b]), pack(docs[a:b]), None, None)
                     for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b
@@ -171,7 +205,7 @@ def _passage_questions(answered: DataFrame, ranges: int, length: int) -> DataFra
     return answered.mapInArrow(run, "chunk string, part int, texts binary, sizes binary, docs binary, firsts binary, numbers binary")
 
 
-def _passage_answers(length: int):
+def _passage_answers(ranges: int, length: int):
     def run(key: tuple, asked: pa.Table) -> pa.Table:
         """The first document to hold each string of the passages around one range of anchors."""
         least: dict[bytes, int] = {}
@@ -181,6 +215,9 @@ def _passage_answers(length: int):
             held.append([data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)])
             for text, doc in zip(held[-1], unpack(docs, np.int64).tolist(), strict=True):
                 least[text] = min(doc, least.get(text, doc))
+        if key[0].as_py() >= ranges:  # single strings, which only equal ones can hold
+            found = [pack(np.array([least[t] for t in chunk], dtype=np.int64)) for chunk in held]
+            return pa.table({"chunk": asked["chunk"], "part": asked["part"], "first": pa.array(found)})
         texts = list(least)
         index = RunIndex(texts, np.array(list(least.values()), dtype=np.int64), length)
         first = {}
@@ -236,14 +273,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     tasks = tasks_for(chunks)
 
     _anchor_questions(chunks.repartition(tasks), 2 * tasks, length).groupBy("part").applyInArrow(
-        _anchor_answers, "chunk string, part int, several binary"
+        _anchor_answers(CROWDED), "chunk string, part int, several binary"
     ).write.parquet(f"{folder}/anchors")
     anchors = gather_answers(spark.read.parquet(f"{folder}/anchors"), tasks, "several")
     # an index takes far more memory than its text, so ranges are small, and their number follows the input
     _passage_questions(anchors, 8 * tasks, length).write.parquet(f"{folder}/passages")
     passages = spark.read.parquet(f"{folder}/passages")
     passages.where("part >= 0").select("chunk", "part", "texts", "sizes", "docs").groupBy("part").applyInArrow(
-        _passage_answers(length), "chunk string, part int, first binary"
+        _passage_answers(8 * tasks, length), "chunk string, part int, first binary"
     ).write.parquet(f"{folder}/first")
     first = gather_answers(spark.read.parquet(f"{folder}/first"), tasks, "first").withColumnRenamed("answers", "first")
 

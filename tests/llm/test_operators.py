@@ -9,10 +9,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lodestone.llm import backoff_model, language, mixture, packing, quality, repeats, shingle_join, tokens, topk, warc
+from lodestone.llm.chunks import pack, unpack
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, stats string, removed string"
@@ -194,6 +196,23 @@ def test_repeats_equal_brute_force(docs, texts):
         assert got[doc] == (sum(i - 1 not in gone for i in gone), bytes(b for i, b in enumerate(data) if i not in gone)), doc
 
 
+def test_strings_around_a_crowded_anchor_are_shared_out(docs, texts, monkeypatch):
+    rng = random.Random(6)
+    passage = "".join(rng.choices("abcdefgh", k=200))
+    rows = ["".join(rng.choices("abcdefgh", k=60)) + passage + "".join(rng.choices("abcdefgh", k=60)) for _ in range(300)]
+    text = repeats.ChunkText(pa.table({"_text": rows, "_doc": pa.array(range(300), pa.int64())}))
+    runs = repeats.AnchoredRuns(text, 50)
+    keys, holders = runs.anchors()
+    asked = pa.table({"chunk": ["c"], "part": pa.array([0], pa.int32()), "keys": [pack(keys, 6)], "holders": [pack(holders)]})
+    kinds = unpack(repeats._anchor_answers(100)((0,), asked)["several"][0].as_py(), np.uint8)
+    assert set(kinds) == {0, 1, 2}
+    found, dealt_by, whole, *_ = runs.passages(kinds)
+    assert max(Counter(dealt_by[:whole].tolist()).values()) <= 101 and {len(t) for t in found[whole:]} == {50}
+    assert max(Counter(dealt_by[whole:].tolist()).values()) == 1 and len(found) - whole > 300
+    monkeypatch.setattr(repeats, "CROWDED", 0)
+    test_repeats_equal_brute_force(docs, texts)
+
+
 def test_scores(docs, texts):
     got = {r.doc_id: r for r in backoff_model.score_texts(docs, "doc_id % 2 = 0").collect()}
     low = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
