@@ -67,25 +67,41 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel | None:
-    """A model fitted on at most ``rows`` labelled texts, drawn evenly by a hash of the id.
+    """A model fitted on at most ``rows`` labelled texts, drawn by a hash of the row.
 
-    Rows without text or language are left out; without any, there is no model. Texts
-    become fixed-size n-gram sets on the executors, so what reaches the driver is bounded.
+    Languages share the rows evenly, and one with fewer texts than its share gives them
+    all, so a rare language is learnt too. Rows without text or language are left out;
+    without any, there is no model. Texts become fixed-size n-gram sets on the executors,
+    so what reaches the driver is bounded.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.xxhash64(id_col).alias("draw"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
+        F.xxhash64(id_col, text_col).alias("draw"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
     )
-    last = usable.select("draw").orderBy("draw").limit(rows).agg(F.max("draw")).first()[0]
-    if last is None:
+    counts = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(rows).collect()
+    if not counts:
         return None
+    quotas, left = {}, rows
+    for done, r in enumerate(reversed(counts)):
+        quotas[r.lang] = min(r.n, left // (len(counts) - done))
+        left -= quotas[r.lang]
+    # somewhat more than each quota, as hashes do not fall evenly
+    shares = [(r.lang, (quotas[r.lang] + 4 * quotas[r.lang] ** 0.5 + 8) / r.n) for r in counts]
+    share = F.broadcast(labelled.sparkSession.createDataFrame(shares, "lang string, share double"))  # at most ``rows`` rows
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 256):
             bits = [np.packbits(r > 0).tobytes() for r in n_gram_sets(part.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(bits, pa.binary())], names=["draw", "lang", "bits"])
 
-    drawn = usable.where(F.col("draw") <= last).mapInArrow(sets, "draw long, lang string, bits binary")
-    found = sorted(drawn.limit(2 * rows).collect(), key=lambda r: (r.draw, r.lang, bytes(r.bits)))[:rows]
+    picked = usable.join(share, "lang").where(F.pmod("draw", F.lit(1 << 32)) < F.col("share") * (1 << 32))
+    drawn = picked.select("draw", "lang", "text").mapInArrow(sets, "draw long, lang string, bits binary")
+    found = []
+    for r in sorted(drawn.limit(14 * rows).collect(), key=lambda r: (r.draw % (1 << 32), r.draw, r.lang, bytes(r.bits))):
+        if quotas[r.lang]:
+            quotas[r.lang] -= 1
+            found.append(r)
+    if not found:
+        return None
     texts = np.unpackbits(np.frombuffer(b"".join(bytes(r.bits) for r in found), dtype=np.uint8)).reshape(len(found), -1).astype(np.float32)
     return LanguageModel(texts / np.sqrt(np.maximum(1, texts.sum(axis=1, keepdims=True))), [r.lang for r in found])
 

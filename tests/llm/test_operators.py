@@ -259,6 +259,15 @@ def test_language_of_unseen_texts(spark, data_root):
     assert [r.lang_pred == "und" for r in language.predict_language(odd, language.fit_language_model(docs)).orderBy("doc_id").collect()] == [True, True, False]
 
 
+def test_rare_languages_are_learnt(spark):
+    rng = random.Random(2)
+    # made-up languages with letters of their own; the second has 3 of 2000 texts
+    rows = [(i, " ".join("".join(rng.choices("абвгд" if i % 700 == 5 else "abcde", k=5)) for _ in range(30)), "rare" if i % 700 == 5 else "common") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.predict_language(docs, language.fit_language_model(docs, rows=60)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: lang for i, _, lang in rows}
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = {i: rng.normal(size=8).round(1).tolist() for i in range(300)}
