@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _towards_smallest(both, "b > a")
         current = _towards_smallest(larger.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "b <> m").checkpoint()
-        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_003), F.sum("b")).first()
+        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_003), F.sum(F.col("b") % 1_000_003)).first()
         if state == before:
             break
         before = state
