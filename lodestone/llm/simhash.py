@@ -183,7 +183,8 @@ def link_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     saved.groupBy("print").agg(F.min("doc").alias("first")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
 
-    groups = connected_components(_links(distinct.select("print"))).withColumnRenamed("id", "print")
+    _links(distinct.select("print")).write.parquet(f"{folder}/links")
+    groups = connected_components(spark.read.parquet(f"{folder}/links")).withColumnRenamed("id", "print")
     grouped = distinct.join(groups, "print", "left").select("print", "first", F.coalesce("component", "print").alias("component"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
     named = grouped.select("print", "component").join(firsts, "component").select("print", "first")
