@@ -30,12 +30,12 @@ from lodestone.operators.ordered import top_k_per_group
 
 MAX_WORDS = 4
 #: One text in so many is sampled; there, a phrase is proposed from so many occurrences on.
-SAMPLE_SHARE, SAMPLE_COUNT = 4, 3
+SAMPLE_SHARE, SAMPLE_COUNT = 8, 2
 #: Bits of a table of phrases (16 MB).
 TABLE_BITS = 27
 #: Distinct phrases whose counts a task holds before it passes them on.
-HELD_PHRASES = 1 << 21
-_SLICE_ROWS = 4096
+HELD_PHRASES = 1 << 20
+_SLICE_ROWS, _BATCH_ROWS = 1024, 1 << 16
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _FOLDED = bytes.maketrans(_BREAKS + b"\t" + bytes(range(65, 91)), b"\n" * len(_BREAKS) + b" " + bytes(range(97, 123)))
 _NEXT = np.uint64(0xD6E8FEB86659FD93)
@@ -107,7 +107,9 @@ class _Tally:
     def rest(self) -> Iterator[pa.RecordBatch]:
         if self._size:
             keys, place = np.unique(np.concatenate(self._keys), return_inverse=True)
-            yield _rows(keys.view(np.int64), np.bincount(place, np.concatenate(self._times)).astype(np.int64))
+            keys, times = keys.view(np.int64), np.bincount(place, np.concatenate(self._times)).astype(np.int64)
+            for at in range(0, len(keys), _BATCH_ROWS):
+                yield _rows(keys[at : at + _BATCH_ROWS], times[at : at + _BATCH_ROWS])
         self.__init__()
 
 
@@ -168,7 +170,9 @@ def _count_possible(possible: Broadcast, before: Broadcast | None, frequent: Bro
 
 
 def _frequent(counted: DataFrame, least: int) -> DataFrame:
-    return counted.where("phrase is null and hash is not null").groupBy("hash").agg(F.sum("times").alias("f")).where(F.col("f") >= least)
+    """Total counts, without those of infrequent phrases; a written phrase and a language have rows of their own."""
+    total = counted.groupBy("hash", "lang", "phrase").agg(F.sum("times").alias("times"))
+    return total.where((F.col("times") >= least) | F.col("lang").isNotNull())
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
@@ -185,26 +189,24 @@ def frequent_phrases(docs: DataFrame, least: int = 30, id_col: str = "doc_id", t
     sample = docs.where(F.pmod(F.xxhash64(id_col), F.lit(SAMPLE_SHARE)) == 0).select(lang, text)
     possible = PhraseTable(_frequent(sample.mapInArrow(_count_all, _COUNTED), SAMPLE_COUNT))
     before = latest = None
-    passes = 0
+    passes = []
     while True:
         shipped = [table and spark.sparkContext.broadcast(table) for table in (possible, before, latest)]  # tables of fixed size
-        counted = f"{folder}/pass={passes}/counted"
-        texts.mapInArrow(_count_possible(*shipped), _COUNTED).write.parquet(counted)
-        _frequent(spark.read.parquet(counted), least).write.parquet(f"{folder}/pass={passes}/frequent")
+        passes.append(f"{folder}/pass={len(passes)}")
+        _frequent(texts.mapInArrow(_count_possible(*shipped), _COUNTED), least).write.parquet(passes[-1])
         for table in filter(None, shipped):
             table.destroy()
-        found = spark.read.parquet(f"{folder}/pass={passes}/frequent")
-        passes += 1
+        found = spark.read.parquet(passes[-1]).where("lang is null")
         if found.isEmpty():
             break
         latest = PhraseTable(found)
         before, possible = possible, possible.with_all(latest)
 
-    counted = spark.read.schema(_COUNTED).parquet(*(f"{folder}/pass={i}/counted" for i in range(passes)))
-    frequent = spark.read.schema("hash long, f long").parquet(*(f"{folder}/pass={i}/frequent" for i in range(passes)))
-    named = counted.where("phrase is not null").groupBy("hash").agg(F.first("lang").alias("lang"), F.first("phrase").alias("phrase"))
+    counted = spark.read.schema(_COUNTED).parquet(*passes)
+    named = counted.where("phrase is not null").select("hash", "lang", "phrase").distinct()
+    frequent = counted.where("lang is null").select("hash", F.col("times").alias("f"))
     named.join(frequent, "hash").select("lang", "phrase", "f").write.parquet(f"{folder}/phrases")
-    langs = counted.where("hash is null").groupBy("lang").agg(F.sum("times").alias("n"))
+    langs = counted.where("hash is null").select("lang", F.col("times").alias("n"))
     return spark.read.parquet(f"{folder}/phrases"), langs
 
 
