@@ -51,7 +51,9 @@ class Phrases:
         words, self._firsts = word_hashes(self._pieces)
         lengths = np.diff(self._firsts)
         self.langs, lang = np.unique(np.array(langs, dtype=object).astype(str), return_inverse=True)
-        self.lang = np.repeat(np.repeat(lang, [len(pieces) for pieces in split]), lengths)
+        #: which text each word is in, and its language
+        self.owner = np.repeat(np.repeat(np.arange(len(texts)), [len(pieces) for pieces in split]), lengths)
+        self.lang = lang[self.owner]
         salts = np.array([xxhash.xxh64_intdigest(name.encode()) for name in self.langs], dtype=np.uint64)
         self._left = np.repeat(self._firsts[1:], lengths) - np.arange(len(words))
         self.hashes = [mix(words ^ salts[self.lang])]
@@ -132,11 +134,12 @@ def _count_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from tally.rest()
 
 
-def _count_possible(possible: Broadcast, before: Broadcast | None, frequent: Broadcast | None):
+def _count_possible(possible: Broadcast, before: Broadcast | None, unnamed: Broadcast | None, names_from: str):
     """Counts of the phrases whose parts are both ``possible``, but were not both in ``before``.
 
     Words count in the first pass, when there is no ``before``; then, a row for each language
-    has its number of words. Phrases held by ``frequent`` are also written out once a task.
+    has its number of words. Phrases held by ``unnamed`` are also written out, once a task,
+    where they occur in texts with a true ``names_from``.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,12 +156,14 @@ def _count_possible(possible: Broadcast, before: Broadcast | None, frequent: Bro
                         both = table.value.holds(shorter[starts]) & table.value.holds(shorter[starts + 1])
                         starts = starts[both == wanted]
                 yield from tally.add(found.hashes[n - 1][starts])
-            if frequent is not None:
+            if unnamed is not None:
+                writes = part.column(names_from).to_numpy(zero_copy_only=False)[found.owner]
                 if len(named) > HELD_PHRASES:
                     named = named[:0]
                 for n in range(1, MAX_WORDS + 1):
                     starts = found.starts(n)
-                    starts = starts[frequent.value.holds(found.hashes[n - 1][starts])]
+                    starts = starts[writes[starts]]
+                    starts = starts[unnamed.value.holds(found.hashes[n - 1][starts])]
                     fresh, first = np.unique(found.hashes[n - 1][starts], return_index=True)
                     new = ~np.isin(fresh, named)
                     fresh, first = fresh[new], starts[first[new]]
@@ -184,27 +189,30 @@ def frequent_phrases(docs: DataFrame, least: int = 30, id_col: str = "doc_id", t
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "phrases")
-    lang, text = F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text")
-    texts = docs.select(lang, text)
-    sample = docs.where(F.pmod(F.xxhash64(id_col), F.lit(SAMPLE_SHARE)) == 0).select(lang, text)
-    possible = PhraseTable(_frequent(sample.mapInArrow(_count_all, _COUNTED), SAMPLE_COUNT))
-    before = latest = None
+    texts = docs.select(
+        F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"),
+        (F.pmod(F.xxhash64(id_col), F.lit(SAMPLE_SHARE)) == 0).alias("sampled"), F.lit(True).alias("any"),
+    )
+    possible = PhraseTable(_frequent(texts.where("sampled").mapInArrow(_count_all, _COUNTED), SAMPLE_COUNT))
+    before = unnamed = None
     passes = []
     while True:
-        shipped = [table and spark.sparkContext.broadcast(table) for table in (possible, before, latest)]  # tables of fixed size
+        # a frequent phrase is probably in the sample too; the next pass writes out the few that are not
+        names_from = "sampled" if len(passes) == 1 else "any"
+        shipped = [table and spark.sparkContext.broadcast(table) for table in (possible, before, unnamed)]  # tables of fixed size
         passes.append(f"{folder}/pass={len(passes)}")
-        _frequent(texts.mapInArrow(_count_possible(*shipped), _COUNTED), least).write.parquet(passes[-1])
+        _frequent(texts.mapInArrow(_count_possible(*shipped, names_from), _COUNTED), least).write.parquet(passes[-1])
         for table in filter(None, shipped):
             table.destroy()
-        found = spark.read.parquet(passes[-1]).where("lang is null")
-        if found.isEmpty():
+        counted = spark.read.schema(_COUNTED).parquet(*passes)
+        frequent = counted.where("lang is null").select("hash", F.col("times").alias("f"))
+        named = counted.where("phrase is not null").select("hash", "lang", "phrase").distinct()
+        missing = frequent.join(named, "hash", "left_anti")
+        if missing.isEmpty():
             break
-        latest = PhraseTable(found)
-        before, possible = possible, possible.with_all(latest)
+        unnamed = PhraseTable(missing)
+        before, possible = possible, possible.with_all(unnamed)
 
-    counted = spark.read.schema(_COUNTED).parquet(*passes)
-    named = counted.where("phrase is not null").select("hash", "lang", "phrase").distinct()
-    frequent = counted.where("lang is null").select("hash", F.col("times").alias("f"))
     named.join(frequent, "hash").select("lang", "phrase", "f").write.parquet(f"{folder}/phrases")
     langs = counted.where("hash is null").select("lang", F.col("times").alias("n"))
     return spark.read.parquet(f"{folder}/phrases"), langs
