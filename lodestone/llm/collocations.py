@@ -38,24 +38,27 @@ HELD_PHRASES = 1 << 20
 _SLICE_ROWS, _BATCH_ROWS = 1024, 1 << 16
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _FOLDED = bytes.maketrans(_BREAKS + b"\t" + bytes(range(65, 91)), b"\n" * len(_BREAKS) + b" " + bytes(range(97, 123)))
+_BREAK = word_hashes(["."])[0][0]
 _NEXT = np.uint64(0xD6E8FEB86659FD93)
 _COUNTED = "hash long, times long, lang string, phrase string"
 
 
 class Phrases:
-    """All phrases of some texts: ``hashes[n - 1][i]`` stands for the ``n`` words from word ``i`` on, in its language."""
+    """All phrases of some texts: ``hashes[n - 1][i]`` stands for the ``n`` words from word ``i`` on, in its language.
+
+    Punctuation and line breaks are words of their own, which no phrase holds.
+    """
 
     def __init__(self, texts: list[bytes | None], langs: list[str]):
-        split = [(t or b"").translate(_FOLDED).decode("utf-8", "replace").split("\n") for t in texts]
-        self._pieces = [piece for pieces in split for piece in pieces]
-        words, self._firsts = word_hashes(self._pieces)
-        lengths = np.diff(self._firsts)
+        self._texts = [((t or b"").translate(_FOLDED) + b"\n").replace(b"\n", b" . ").decode("utf-8", "replace") for t in texts]
+        words, self._firsts = word_hashes(self._texts)
         self.langs, lang = np.unique(np.array(langs, dtype=object).astype(str), return_inverse=True)
         #: which text each word is in, and its language
-        self.owner = np.repeat(np.repeat(np.arange(len(texts)), [len(pieces) for pieces in split]), lengths)
+        self.owner = np.repeat(np.arange(len(texts)), np.diff(self._firsts))
         self.lang = lang[self.owner]
+        ends = np.flatnonzero(words == _BREAK)
+        self._left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(words))
         salts = np.array([xxhash.xxh64_intdigest(name.encode()) for name in self.langs], dtype=np.uint64)
-        self._left = np.repeat(self._firsts[1:], lengths) - np.arange(len(words))
         self.hashes = [mix(words ^ salts[self.lang])]
         for n in range(1, MAX_WORDS):
             shorter = self.hashes[-1]
@@ -65,10 +68,14 @@ class Phrases:
         """Words from which on a piece has at least ``n`` words."""
         return np.flatnonzero(self._left >= n)
 
-    def text(self, i: int, n: int) -> str:
-        piece = int(np.searchsorted(self._firsts, i, "right")) - 1
-        words = [w for w in self._pieces[piece].split(" ") if w]
-        return " ".join(words[i - self._firsts[piece] :][:n])
+    def written(self, starts: np.ndarray, n: int) -> list[str]:
+        """The ``n`` words from each of the ascending ``starts`` on, joined by spaces."""
+        out, last, words = [], -1, []
+        for i, owner in zip(starts.tolist(), self.owner[starts].tolist(), strict=True):
+            if owner != last:
+                last, first, words = owner, int(self._firsts[owner]), [w for w in self._texts[owner].split(" ") if w]
+            out.append(" ".join(words[i - first : i - first + n]))
+        return out
 
 
 class PhraseTable:
@@ -147,8 +154,9 @@ def _count_possible(possible: Broadcast, before: Broadcast | None, unnamed: Broa
         for part in slices(batches, _SLICE_ROWS):
             found = Phrases(part.column("text").to_pylist(), part.column("lang").to_pylist())
             if before is None:
-                yield from tally.add(found.hashes[0])
-                yield _rows([None] * len(found.langs), np.bincount(found.lang, minlength=len(found.langs)), found.langs)
+                starts = found.starts(1)
+                yield from tally.add(found.hashes[0][starts])
+                yield _rows([None] * len(found.langs), np.bincount(found.lang[starts], minlength=len(found.langs)), found.langs)
             for n in range(2, MAX_WORDS + 1):
                 shorter, starts = found.hashes[n - 2], found.starts(n)
                 for table, wanted in ((possible, True), (before, False)):
@@ -166,9 +174,9 @@ def _count_possible(possible: Broadcast, before: Broadcast | None, unnamed: Broa
                     starts = starts[unnamed.value.holds(found.hashes[n - 1][starts])]
                     fresh, first = np.unique(found.hashes[n - 1][starts], return_index=True)
                     new = ~np.isin(fresh, named)
-                    fresh, first = fresh[new], starts[first[new]]
-                    named = np.concatenate([named, fresh])
-                    yield _rows(fresh.view(np.int64), np.zeros(len(fresh)), found.langs[found.lang[first]], [found.text(int(i), n) for i in first])
+                    named = np.concatenate([named, fresh[new]])
+                    first = np.sort(starts[first[new]])
+                    yield _rows(found.hashes[n - 1][first].view(np.int64), np.zeros(len(first)), found.langs[found.lang[first]], found.written(first, n))
         yield from tally.rest()
 
     return run
