@@ -21,17 +21,24 @@ POST_SCHEMA = T.StructType([
 ])
 
 
-def parsed(doc: Column) -> Column:
-    """The document as a VARIANT, or null when the whole text is not one JSON value.
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let documents be parsed that repeat a key, which is legal JSON; its last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    The parser stops after the first value, so the text is also parsed as an array's only
-    element and as an object's only member: text after the value fails one of the two.
-    A repeated key is legal JSON; its last value counts.
-    """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    alone = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]"))).isNotNull()
-    member = F.try_parse_json(F.concat(F.lit('{"v":'), doc, F.lit("}"))).isNotNull()
-    return F.when(alone & member, F.try_parse_json(doc))
+
+#: SQL for the document ``{doc}`` as a VARIANT, or null when the whole text is not one JSON value.
+#: The parser stops after the first value, so the text is read as the first element of an array
+#: whose second one, a hash of the text, is only found where nothing else follows the document.
+PARSED_SQL = """CASE WHEN try_variant_get(try_parse_json(concat('[', {doc}, ',', xxhash64({doc}), ']')), '$[1]', 'bigint') = xxhash64({doc})
+  THEN try_variant_get(try_parse_json(concat('[', {doc}, ',', xxhash64({doc}), ']')), '$[0]', 'variant') END"""
+
+
+def parsed(doc: Column) -> Column:
+    """The document as a VARIANT, or null when the whole text is not one JSON value (see ``PARSED_SQL``)."""
+    accept_repeated_keys(SparkSession.active())
+    mark = F.xxhash64(doc)
+    both = F.try_parse_json(F.concat(F.lit("["), doc, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_object(value: Column) -> Column:
@@ -72,13 +79,24 @@ def typed(doc: Column, schema: T.StructType = POST_SCHEMA) -> Column:
     return field(schema, F.from_json(doc, schema, {"mode": "PERMISSIVE"}), "$")
 
 
+def with_quoted_numbers(doc: Column) -> Column:
+    """A valid document with its numbers as strings, so that they are read as they were written.
+
+    Outside of strings, digits only occur in numbers. Each match goes on where the last one
+    ended, so what comes before a number always holds whole strings.
+    """
+    return F.regexp_replace(doc, r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)', '$1"$2"')
+
+
 def path_text(doc: Column, path: str) -> Column:
     """Text at a JSON path of a valid document: strings unquoted, numbers as written.
 
     Missing paths, JSON null and invalid documents give null (a truncated document
     never yields the fields before the cut).
     """
-    return F.when(parsed(doc).isNotNull(), F.get_json_object(doc, path))
+    value = F.get_json_object(doc, path)
+    as_written = F.when(value.rlike("^[{\\[]"), value).otherwise(F.get_json_object(with_quoted_numbers(doc), path))
+    return F.when(parsed(doc).isNotNull(), as_written)
 
 
 def integer_field(doc: Column, path: str) -> Column:

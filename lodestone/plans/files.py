@@ -10,7 +10,7 @@ from lodestone.functions.binary import utf8
 from lodestone.functions.jsonfn import POST_SCHEMA, is_json_object, typed
 from lodestone.functions.text import space_tokens
 from lodestone.functions.xml import xml_to_json as convert_xml
-from lodestone.operators.ordered import global_positions
+from lodestone.operators.ordered import global_positions, rank_in_groups
 from lodestone.operators.tables import write_checked
 from lodestone.plans.cells import create_cell_table
 from lodestone.sinks.files import write_json, write_pairs, write_per_record, write_text
@@ -135,27 +135,24 @@ def json_dump_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def pretty_records(lines: DataFrame) -> DataFrame:
     """Back-to-back pretty-printed objects as (path, ordinal, text).
 
-    A record runs from a line ``{`` to the next line ``}``; its ordinal is the
-    number of ``{`` lines of its file up to and including its own. Records are
-    found with a running count of ``{`` lines over the (path, line_no) order,
-    computed by range-partitioned positions, so a huge file is still split
-    across tasks.
+    A record runs from a line ``{`` to the next line ``}``, without another ``{``
+    between them; its ordinal counts the records of its file. Records are found with
+    a running count of ``{`` lines over the (path, line_no) order, computed by
+    range-partitioned positions, so a huge file is still split across tasks.
     """
     opens = F.col("line") == "{"
     numbered = global_positions(lines, ["path", "line_no"], flag=opens)
-    before_file = numbered.groupBy("path").agg(F.min(F.col("_cum") - opens.cast("long")).alias("_before"))
     # start and end of each record first (partial aggregates), so only the
     # lines of complete records are ever gathered
     bounds = numbered.groupBy("path", "_cum").agg(
         F.min(F.when(opens, F.col("line_no"))).alias("start"),
         F.min(F.when(F.col("line") == "}", F.col("line_no"))).alias("end"),
     ).where(F.col("start").isNotNull() & F.col("end").isNotNull())
+    bounds = rank_in_groups(bounds, ["path"], ["_cum"], name="ordinal")
     inside = numbered.join(bounds, ["path", "_cum"]).where(F.col("line_no") <= F.col("end"))
-    records = inside.groupBy("path", "_cum").agg(
+    return inside.groupBy("path", "ordinal").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
                      "\n").alias("text"))
-    return records.join(before_file, "path").select(
-        "path", (F.col("_cum") - F.col("_before")).cast("int").alias("ordinal"), "text")
 
 
 def pretty_posts_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +276,7 @@ t AS (
   SELECT b.path, b.rec, string_agg(l.line, chr(10) ORDER BY l.line_no) AS txt
   FROM b JOIN l ON l.path = b.path AND l.rec = b.rec AND l.line_no BETWEEN b.st AND b.en
   WHERE b.st IS NOT NULL AND b.en IS NOT NULL GROUP BY b.path, b.rec)
-SELECT path, CAST(rec AS INTEGER) AS ordinal,
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY rec) AS INTEGER) AS ordinal,
   json_extract_string(txt, '$.createddate'), json_extract_string(txt, '$.tweetmessage'),
   CASE WHEN json_type(txt, '$.user.id') IN ('BIGINT', 'UBIGINT')
        THEN TRY_CAST(json_extract(txt, '$.user.id') AS INTEGER) END,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.context import Workspace, read_table
-from lodestone.functions.jsonfn import path_text
+from lodestone.functions.jsonfn import parsed, path_text, with_quoted_numbers
 from lodestone.functions.regions import register_region_function, state_part, us_region
 from lodestone.sources.posts import first_copies, posts, quarantine_reason
 
@@ -171,15 +171,17 @@ def json_path_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_tuple_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Several keys per parse with chained ``LATERAL VIEW json_tuple``: the top
-    level first, then the nested user object. Invalid bodies give nulls."""
+    level first, then the nested user object. Invalid bodies give nulls, and numbers
+    come as they were written."""
     ws = Workspace(spark, "json_tuple_fields")
     view = f"posts_{ws.database}"
-    read_table(spark, data_dir, "post_json").createOrReplaceTempView(view)
+    body = F.col("body")
+    valid = F.when(parsed(body).isNotNull(), with_quoted_numbers(body))
+    read_table(spark, data_dir, "post_json").select("line_id", valid.alias("body")).createOrReplaceTempView(view)
     result = spark.sql(f"""
         SELECT p.line_id, t.tweetmessage, t.createddate, u.user_id, u.user_name
         FROM {view} p
-        LATERAL VIEW json_tuple(IF(try_parse_json(p.body) IS NULL, NULL, p.body),
-                                'tweetmessage', 'createddate', 'user') t AS tweetmessage, createddate, user
+        LATERAL VIEW json_tuple(p.body, 'tweetmessage', 'createddate', 'user') t AS tweetmessage, createddate, user
         LATERAL VIEW json_tuple(t.user, 'id', 'name') u AS user_id, user_name""")
     spark.catalog.dropTempView(view)
     return result

@@ -35,10 +35,12 @@ class Dataset:
     sep: str
     quoted: bool
     columns: tuple[str, ...]
+    has_header: bool = True
 
     @property
-    def header(self) -> str:
-        return self.sep.join(self.columns)
+    def header(self) -> str | None:
+        """The text of a header line; null for datasets whose files have none."""
+        return self.sep.join(self.columns) if self.has_header else None
 
     def selects(self, path: Column) -> Column:
         cond = path.startswith(self.folder)
@@ -52,7 +54,7 @@ DATASETS = [
     Dataset("contacts", "landing/contacts/", ".csv", ",", True, tuple(CONTACT_COLUMNS)),
     Dataset("contacts", "landing/contacts/", ".tsv", "\t", False, tuple(CONTACT_COLUMNS)),
     Dataset("mailing_list", "landing/mailing_list/", None, ",", False, tuple(MAILING_COLUMNS)),
-    Dataset("stocks", "landing/stocks/", None, ",", False, tuple(STOCK_COLUMNS)),
+    Dataset("stocks", "landing/stocks/", None, ",", False, tuple(STOCK_COLUMNS), has_header=False),
     Dataset("occupations", "landing/occupations/", None, "\t", False, tuple(OCCUPATION_COLUMNS)),
 ]
 
