@@ -49,10 +49,12 @@ def rejected(puts: DataFrame, families: DataFrame) -> DataFrame:
 
 
 def latest(cells: DataFrame) -> DataFrame:
-    """One row per cell (row_key, family, qualifier) with its newest (ts, seq) version."""
-    newest = cells.groupBy("row_key", "family", "qualifier").agg(
-        F.max_by(F.struct("ts", "seq", "value"), F.struct("ts", "seq")).alias("_v")
-    )
+    """One row per cell (row_key, family, qualifier) with its newest (ts, seq) version.
+
+    Of versions equal in both, the greatest value in unsigned byte order wins, so the
+    result never depends on which was written first.
+    """
+    newest = cells.groupBy("row_key", "family", "qualifier").agg(F.max(F.struct("ts", "seq", "value")).alias("_v"))
     return newest.select("row_key", "family", "qualifier", "_v.ts", "_v.seq", "_v.value")
 
 

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lodestone.context import shared_root
+from lodestone.context import shared_root, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,33 @@ def vertices_with_degrees(edges: DataFrame, src: str, dst: str, value: float = 1
     )
 
 
+def triangle_counts(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """``(id, triangles)``: how many triangles each id of ``edges`` belongs to, 0 included.
+
+    Direction, parallel edges and self-loops play no part. Each link points from the end
+    with fewer links to the busier one. Then every id, the busiest included, has at most
+    the square root of twice the number of links going out, so joining the pairs of links
+    that leave an id with the link that closes them never makes all pairs around a hub.
+    """
+    folder = work_dir(edges.sparkSession, "triangles")
+    a, b = F.col(src), F.col(dst)
+    edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct().write.parquet(f"{folder}/links")
+    links = edges.sparkSession.read.parquet(f"{folder}/links")
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
+    ranked = links.join(degrees.withColumnsRenamed({"id": "a", "degree": "da"}), "a").join(
+        degrees.withColumnsRenamed({"id": "b", "degree": "db"}), "b")
+    ends = F.array_sort(F.array(F.struct(F.col("da").alias("degree"), F.col("a").alias("id")), F.struct(F.col("db").alias("degree"), F.col("b").alias("id"))))
+    ranked.select(ends[0]["id"].alias("low"), ends[1]["id"].alias("high")).write.parquet(f"{folder}/pointed")
+    pointed = edges.sparkSession.read.parquet(f"{folder}/pointed")
+
+    other = pointed.withColumnRenamed("high", "other")
+    open_pairs = pointed.join(other, "low").where("high < other").select("low", F.col("high").alias("a"), F.col("other").alias("b"))
+    corners = open_pairs.join(links, ["a", "b"]).select(F.explode(F.array("low", "a", "b")).alias("id"))
+    found = corners.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    ids = edges.select(F.explode(F.array(a, b)).alias("id")).where("id is not null").distinct()
+    return ids.join(found, "id", "left").select("id", F.coalesce("triangles", F.lit(0)).alias("triangles"))
+
+
 def pagerank(
     edges: DataFrame,
     src: str,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lodestone.context import Workspace, read_table
 from lodestone.operators import cells as C
 from lodestone.operators.tables import declare_external, staged_replace, write_checked
+from lodestone.sources.generate import generated_puts
 
 # Pre-split points of the cell table, compared as UTF-8 bytes.
 REGION_SPLITS = [b"aaaaaaaa", b"bbbbbbbb", b"cccccccc", b"dddddddd", b"eeeeeeee", b"ffffffff"]
@@ -41,6 +42,16 @@ def cells_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.latest(_accepted(spark, data_dir)).select("row_key", "family", "qualifier", "ts", "value")
 
 
+def cells_put_get_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the cell table, append a generated put to the version of each accepted one, and read every cell back."""
+    ws = Workspace(spark, "cells_put_get_round_trip")
+    table = create_cell_table(ws)
+    puts = _accepted(spark, data_dir)
+    C.put(spark, table, puts)
+    C.put(spark, table, generated_puts(puts))
+    return C.latest(spark.table(table))
+
+
 def cells_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest m:count for every key starting ``row1``, the global counter and an absent key."""
     puts, _ = _inputs(spark, data_dir)
@@ -160,6 +171,13 @@ latest AS (
 LATEST_CELLS_SQL = f"""WITH {_ACCEPTED_CELLS_SQL}
 SELECT row_key, family, qualifier, ts, value FROM latest"""
 
+PUT_GET_SQL = f"""WITH {_ACCEPTED_CELLS_SQL},
+both_puts AS (
+  SELECT row_key, family, qualifier, ts, seq, value FROM accepted
+  UNION ALL SELECT row_key, family, qualifier, ts, seq, encode('value' || seq) FROM accepted)
+SELECT row_key, family, qualifier, ts, seq, value FROM both_puts
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, seq DESC, value DESC) = 1"""
+
 GET_COUNTERS_SQL = f"""WITH {_ACCEPTED_CELLS_SQL},
 keys AS (
   SELECT DISTINCT row_key FROM cell_puts WHERE hex(row_key) LIKE '726F7731%'

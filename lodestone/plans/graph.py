@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.context import Workspace, read_table
-from lodestone.operators.graph import pagerank, vertices_with_degrees
+from lodestone.operators.graph import pagerank, triangle_counts, vertices_with_degrees
 from lodestone.operators.tables import declare_external, write_checked
 
 
@@ -15,6 +15,12 @@ def mail_graph_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return vertices_with_degrees(read_table(spark, data_dir, "mail_edges"), "MAIL_FROM", "MAIL_TO")
 
 
+def mail_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each address, how many pairs of its correspondents also mail each other."""
+    counts = triangle_counts(read_table(spark, data_dir, "mail_edges"), "MAIL_FROM", "MAIL_TO")
+    return counts.select(F.col("id").alias("ID"), F.col("triangles").alias("TRIANGLES"))
+
+
 def _ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = pagerank(read_table(spark, data_dir, "mail_edges"), "MAIL_FROM", "MAIL_TO", tol=0.001)
     return ranks.select(F.col("id").alias("ID"), F.col("rank").alias("RANK"))
@@ -39,3 +45,11 @@ SELECT id, 1.0 AS value,
   (SELECT count(*) FROM mail_edges WHERE MAIL_FROM = id) AS out_degree,
   (SELECT count(*) FROM mail_edges WHERE MAIL_TO = id) AS in_degree
 FROM ids"""
+
+TRIANGLES_SQL = """WITH links AS (
+  SELECT DISTINCT least(MAIL_FROM, MAIL_TO) AS a, greatest(MAIL_FROM, MAIL_TO) AS b FROM mail_edges WHERE MAIL_FROM <> MAIL_TO),
+corners AS (
+  SELECT unnest([x.a, x.b, y.b]) AS id FROM links x JOIN links y ON x.b = y.a JOIN links z ON z.a = x.a AND z.b = y.b)
+SELECT ids.id AS ID, count(corners.id) AS TRIANGLES
+FROM (SELECT MAIL_FROM AS id FROM mail_edges UNION SELECT MAIL_TO FROM mail_edges) ids LEFT JOIN corners USING (id)
+GROUP BY ids.id"""

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lodestone.context import Workspace
+from lodestone.context import Workspace, read_table
+from lodestone.operators.keyed import history
 from lodestone.plans.keyed import current_rows
 from lodestone.sources.streams import table_stream
-from lodestone.streaming.cdc import apply_change_stream, current_table, read_state
-from lodestone.streaming.flows import metric_outbox, metric_route, metric_route_counts, ssn_route
+from lodestone.streaming.cdc import VALID_OPS, apply_change_stream, current_table, read_state, snapshot_state
+from lodestone.streaming.flows import metric_outbox, metric_route, metric_route_counts, metric_window_counts, ssn_route
 
-__all__ = ["cdc_apply", "cdc_quarantine", "metric_outbox", "metric_route", "metric_route_counts", "ssn_route"]
+__all__ = [
+    "cdc_apply", "cdc_quarantine", "cdc_snapshot_current", "keyed_history", "metric_outbox", "metric_route", "metric_route_counts",
+    "metric_window_counts", "ssn_route",
+]
 
 
 def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +26,34 @@ def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_table(current_rows(spark, data_dir), read_state(spark, state_root))
 
 
+def keyed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of the keyed table's rows, each with the time span in which it was valid."""
+    valid = read_table(spark, data_dir, "change_records").where(F.col("op").isin(VALID_OPS)).dropDuplicates(["seq"])
+    return history(current_rows(spark, data_dir), valid.withColumnsRenamed({"key": "ID", "col1": "COL1", "col2": "COL2"}), "ID", ["COL1", "COL2"])
+
+
+def cdc_snapshot_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed table after a stream of changes that is folded into a snapshot half-way.
+
+    Changes land in two parts, by landing time. The log of the first is folded into a
+    snapshot, which keeps each key's last seq, deletions included; the stream then goes on
+    from its checkpoint, and the table is read from the snapshot and the later log.
+    """
+    ws = Workspace(spark, "cdc_snapshot_current")
+    changes = read_table(spark, data_dir, "change_records")
+    middle = changes.select(F.percentile_approx("landed_at", 0.5)).first()[0]
+    early = F.coalesce(F.col("landed_at") <= F.lit(middle), F.lit(True))
+
+    def land_and_apply(part: DataFrame) -> str:
+        part.write.mode("append").parquet(ws.path("landed"))
+        return apply_change_stream(lambda: spark.readStream.schema(changes.schema).parquet(ws.path("landed")), ws)
+
+    state_root = land_and_apply(changes.where(early))
+    snapshot_state(spark, state_root)
+    land_and_apply(changes.where(~early))
+    return current_table(current_rows(spark, data_dir), read_state(spark, state_root))
+
+
 def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change records the CDC stream quarantines (ops other than I, U and D), as landed."""
     ws = Workspace(spark, "cdc_quarantine")
@@ -39,5 +72,15 @@ SELECT coalesce(ch.key, init.ID) AS ID,
 FROM init FULL OUTER JOIN ch ON init.ID = ch.key
 WHERE ch.op IS NULL OR ch.op <> 'D'"""
 
+KEYED_HISTORY_SQL = """WITH ch AS (
+  SELECT DISTINCT key AS ID, seq, op, col1 AS COL1, col2 AS COL2, committed_at FROM change_records WHERE op IN ('I', 'U', 'D')),
+init AS (SELECT ID, COL1, COL2 FROM keyed_rows WHERE load_no = 0 QUALIFY row_number() OVER (PARTITION BY ID ORDER BY row_no DESC) = 1),
+versions AS (
+  SELECT ID, NULL::BIGINT AS seq, NULL AS op, COL1, COL2, NULL::TIMESTAMP AS committed_at FROM init UNION ALL
+  SELECT ID, seq, op, COL1, COL2, committed_at FROM ch)
+SELECT ID, seq, COL1, COL2, committed_at AS valid_from, valid_to
+FROM (SELECT *, lead(committed_at) OVER (PARTITION BY ID ORDER BY seq NULLS FIRST) AS valid_to FROM versions)
+WHERE op IS NULL OR op <> 'D'"""
+
 CDC_QUARANTINE_SQL = """SELECT key, seq, op, 'invalid_op' AS reason FROM change_records
 WHERE op IS NULL OR op NOT IN ('I', 'U', 'D')"""

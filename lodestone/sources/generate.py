@@ -14,10 +14,10 @@ from lodestone.functions.text import basic_iso_date, prefixed
 
 
 def seeded_uuid(seed: str, *parts: Column) -> Column:
-    """A repeatable version-4-shaped UUID text from a seed and row values."""
+    """A repeatable version-4 UUID text from a seed and row values."""
     h = F.md5(F.concat_ws("/", F.lit(seed), *[p.cast("string") for p in parts]))
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.concat(F.lit("4"), F.substring(h, 14, 3)),
-                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+                       F.concat(F.translate(F.substring(h, 17, 1), "0123456789abcdef", "89ab" * 4), F.substring(h, 18, 3)), F.substring(h, 21, 12))
 
 
 def random_uuid() -> Column:
@@ -40,6 +40,11 @@ def generate_records(spark: SparkSession, n: int, run_date: str, seed: str = "lo
     )
 
 
+def generated_puts(cells: DataFrame) -> DataFrame:
+    """A put for each of ``cells``, to the same cell and version, with the text ``valueN`` for its seq N."""
+    return cells.withColumn("value", utf8(prefixed("value", F.col("seq"))))
+
+
 def generate_cells(spark: SparkSession, n: int, style: str = "row_value", family: str = "cf",
                    ts: int = 0, partitions: int | None = None, seed: str = "lodestone") -> DataFrame:
     """``n`` cells: ``rowN`` -> ``valueN`` text, or a UUID key -> 4-byte counter."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lodestone.context import Workspace
 from lodestone.sources.streams import table_stream
-from lodestone.streaming.metrics import outbox_records, route_counts, routed, run_to_end
+from lodestone.streaming.metrics import outbox_records, route_counts, routed, run_to_end, window_counts
 
 # Digits shaped like a US social security number, not glued to a word.
 SSN_PATTERN = r"(?<![\p{L}\p{Nd}_])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{Nd}_])"
@@ -74,6 +74,27 @@ def metric_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("readings", "batch_id").alias("readings"))
 
 
+def metric_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings per host and five-minute window, leaving out those that arrive too late.
+
+    Each micro-batch is counted by itself and written under its batch id; a retried batch
+    overwrites its own folder. The counts of all batches add up when they are read, so the
+    stream holds no state, however many windows stay open.
+    """
+    ws = Workspace(spark, "metric_window_counts")
+    counted = ws.path("counted")
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        window_counts(batch).write.mode("overwrite").parquet(f"{counted}/batch_id={batch_id}")
+
+    def start() -> None:
+        run_to_end(table_stream(spark, data_dir, "metric_readings").writeStream.foreachBatch(count_batch)
+                   .option("checkpointLocation", ws.path("checkpoint")))
+
+    _twice(start)
+    return spark.read.parquet(counted).groupBy("host", "window_start").agg(F.sum("readings").alias("readings"))
+
+
 def ssn_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient lines routed to ``ssn`` or ``nossn`` folders by an SSN-shaped value."""
     ws = Workspace(spark, "ssn_route")
@@ -104,6 +125,11 @@ FROM metric_readings"""
 
 ROUTE_COUNTS_SQL = f"SELECT host, route, count(*) AS readings FROM ({ROUTED_READINGS_SQL}) GROUP BY host, route"
 
+WINDOW_COUNTS_SQL = f"""SELECT host, clock - ((clock % 300) + 300) % 300 AS window_start, count(*) AS readings
+FROM metric_readings
+WHERE {_VALID_SQL} AND epoch_us(received_at) <= (clock - ((clock % 300) + 300) % 300 + 900) * 1000000::HUGEINT
+GROUP BY ALL"""
+
 OUTBOX_SQL = f"""SELECT json_object('host', host, 'key', key, 'value', value, 'clock', clock)::VARCHAR AS payload
 FROM metric_readings WHERE {_VALID_SQL}"""
 

@@ -45,6 +45,20 @@ def route_counts(readings: DataFrame) -> DataFrame:
     return routed(readings).groupBy("host", "route").agg(F.count(F.lit(1)).alias("readings"))
 
 
+def window_counts(readings: DataFrame, seconds: int = 300, grace: int = 600) -> DataFrame:
+    """Valid readings per host and window of ``seconds``, without those received too late.
+
+    A reading is late if it was received more than ``grace`` seconds after its window's end.
+    That is decided for each reading by itself, so the order of arrival and the clocks of
+    other hosts have no say, as they would with a watermark.
+    """
+    start = F.col("clock") - F.pmod("clock", F.lit(seconds))
+    since_epoch = F.col("received_at").cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    received = since_epoch.cast("interval second").cast("decimal(20,6)")
+    in_time = received <= start.cast("decimal(20,0)") + (seconds + grace)
+    return readings.where(valid_reading() & in_time).groupBy("host", start.alias("window_start")).agg(F.count(F.lit(1)).alias("readings"))
+
+
 def run_to_end(stream_writer) -> None:
     """Start a query that processes everything available, then wait for it."""
     query = stream_writer.trigger(availableNow=True).start()

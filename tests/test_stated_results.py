@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from lodestone.plans import files, landing, posts
+from lodestone.operators.graph import triangle_counts
+from lodestone.plans import cells, files, geo, keyed, landing, posts, streams
 
 
 def _save(spark, folder, name, rows, schema):
@@ -64,3 +70,93 @@ def test_val1_needs_json_and_an_integer(spark, tmp_path):
     folder = _save(spark, tmp_path, "landing_lines", rows, "path string, line_no long, line string")
     got = {int(r.code): (r.replaced, r.twice, r.val1, r.hypot) for r in landing.inline_functions(spark, folder).collect()}
     assert got == {i: ("nErvE", "nervenerve", 5 if i == 0 else None, 5.0) for i in range(len(attrs))}
+
+
+def test_triangles_around_a_busy_address(spark):
+    # address 0 writes to 3,000 others, of which 1 to 9 all write to each other
+    rows = [(0, i) for i in range(1, 3001)] + list(itertools.combinations(range(1, 10), 2)) + [(5, 4), (7, 7), (0, 1), (-1, -1), (8000, 8001)]
+    got = {r.id: r.triangles for r in triangle_counts(spark.createDataFrame(rows, "a long, b long"), "a", "b").collect()}
+    inside = 36 - 8  # triangles of nine linked addresses that hold a given one
+    assert got[0] == 36 and all(got[i] == inside + 8 for i in range(1, 10))
+    assert len(got) == 3004 and sum(got.values()) == 36 + 9 * 36
+
+
+def _at(seconds):
+    return dt.datetime(2026, 1, 1) + dt.timedelta(seconds=seconds)
+
+
+def test_late_readings_never_count_however_they_are_batched(spark, tmp_path):
+    start = int(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+    rows = [("h", "k", "5", start, _at(900)), ("h", "k", "5", start + 299, _at(900.000001)), ("h", "k", "5", start + 300, _at(1)), ("H", "k", "7", start, _at(0)),
+            ("h", "k", "5", start, _at(900)), ("h", "k", "07", start, _at(0)), ("", "k", "7", start, _at(0)), ("h", "k", "1", start * 1000, _at(10**6)), ("h", "k", "1", -1, _at(0))]
+    want = {("h", start): 2, ("h", start + 300): 1, ("H", start): 1, ("h", start * 1000 // 300 * 300): 1}
+    schema = "host string, key string, value string, clock long, received_at timestamp_ntz"
+    for name, files_ in (("one", 1), ("many", 5)):
+        spark.createDataFrame(rows, schema).repartition(files_).write.parquet(f"{tmp_path}/{name}/metric_readings.parquet")
+        got = {(r.host, r.window_start): r.readings for r in streams.metric_window_counts(spark, f"{tmp_path}/{name}").collect()}
+        assert got == want
+
+
+def _keyed_tables(spark, folder):
+    changes = [(1, 5, "U", "b", 2, _at(50)), (1, 3, "I", "a", None, _at(30)), (1, 5, "U", "b", 2, _at(50)), (1, 9, "D", None, None, _at(90)), (1, 7, "x", "no", 1, _at(70)),
+               (2, 4, "D", None, None, _at(40)), (2, 6, "I", None, None, _at(60)), (3, 8, "U", "new", 3, _at(80))]
+    landed = [(*c, _at(1000 - c[1])) for c in changes]  # newer changes land first
+    schema = "key long, seq long, op string, col1 string, col2 int, committed_at timestamp_ntz, landed_at timestamp_ntz"
+    spark.createDataFrame(landed, schema).write.parquet(f"{folder}/change_records.parquet")
+    rows = [(1, "old", 0, 0, 1), (1, "first", 1, 0, 2), (4, "kept", 4, 0, 3), (5, "later load", 5, 1, 4)]
+    return _save(spark, folder, "keyed_rows", rows, "ID long, COL1 string, COL2 int, load_no int, row_no long")
+
+
+def test_history_and_snapshot_of_a_keyed_table(spark, tmp_path):
+    folder = _keyed_tables(spark, tmp_path)
+    got = {tuple(r) for r in streams.keyed_history(spark, folder).collect()}
+    assert got == {
+        (1, None, "first", 1, None, _at(30)), (1, 3, "a", None, _at(30), _at(50)), (1, 5, "b", 2, _at(50), _at(90)),
+        (2, 6, None, None, _at(60), None), (3, 8, "new", 3, _at(80), None), (4, None, "kept", 4, None, None),
+    }
+    assert {tuple(r) for r in streams.cdc_snapshot_current(spark, folder).collect()} == {(2, None, None), (3, "new", 3), (4, "kept", 4)}
+
+
+def test_greatest_value_wins_between_equal_versions(spark, tmp_path):
+    rows = [(b"r", "cf", "q", 5, 1, b"value"), (b"r", "cf", "q", 5, 2, b"\xff"), (b"r", "cf", "q", 4, 9, b"z"), (b"s", "cf", "", 1, 3, b"a"), (b"", "cf", "q", 1, 4, b"a"),
+            (b"s", "tmp", "q", 1, 5, b"a"), (b"s", "cf", "q", 1, 6, None), (b"s", "cf", "", 1, 3, b"a")]
+    _save(spark, tmp_path, "cell_families", [("cf", 1, "NONE")], "family string, max_versions int, compression string")
+    folder = _save(spark, tmp_path, "cell_puts", rows, "row_key binary, family string, qualifier string, ts long, seq long, value binary")
+    got = {(bytes(r.row_key), r.family, r.qualifier): (r.ts, r.seq, bytes(r.value)) for r in cells.cells_put_get_round_trip(spark, folder).collect()}
+    assert got == {(b"r", "cf", "q"): (5, 2, b"\xff"), (b"s", "cf", ""): (1, 3, b"value3")}
+
+
+def test_generated_records_become_five_cells_each(spark, sf001):
+    table = keyed.generated_bulk_load(spark, sf001)
+    n = spark.read.parquet(f"{sf001}/bulk_records.parquet").count()
+    found = table.groupBy("row_key", "family").agg(F.collect_set("qualifier").alias("q"), F.count(F.lit(1)).alias("n"))
+    assert found.count() == n and found.where("n <> 5 or size(q) <> 5 or family <> '0'").count() == 0
+    uuid4 = re.compile("[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
+    for r in table.limit(200).collect():
+        assert uuid4.fullmatch(r.row_key)
+        assert {"TIME_IN_ISO": "20260401", "VAL": "val20260401"}.get(r.qualifier, r.value) == r.value
+        assert r.qualifier in ("TIME_IN_ISO", "VAL") or uuid4.fullmatch(r.value)
+    again = keyed.generated_bulk_load(spark, sf001)
+    assert again.join(table, ["row_key", "qualifier"]).count() == 0
+
+
+def test_trips_between_neighborhoods(spark, sf001):
+    flows = geo.trip_flows(spark, sf001).collect()
+    points = geo.trace_points(spark.read.parquet(f"{sf001}/gps_traces.parquet"))
+    assert len({(r.origin, r.destination) for r in flows}) == len(flows)
+    assert sum(r.trips for r in flows) == points.select("tripId").distinct().count()
+    # the same from every point's neighborhood, worked out in Python
+    pairs = geo.point_in_polygon_join(spark, sf001).join(spark.read.parquet(f"{sf001}/neighborhoods.parquet"), "polygon_id")
+    named: dict = {}
+    for r in pairs.select("tripId", "timestamp", F.col("metadata")["neighborhood"].alias("name")).where("name is not null").collect():
+        named.setdefault((r.tripId, r.timestamp), set()).add(r.name)
+    times: dict = {}
+    for r in points.select("tripId", "timestamp", "pt").distinct().collect():
+        times.setdefault(r.tripId, []).append(r.timestamp)
+    want: dict = {}
+    clear = {t for t, at in times.items() if at.count(min(at)) == at.count(max(at)) == 1}
+    for trip in clear:
+        ends = tuple(min(named.get((trip, at), [None])) for at in (min(times[trip]), max(times[trip])))
+        want[ends] = want.get(ends, 0) + 1
+    got = {(r.origin, r.destination): r.trips for r in flows}
+    assert all(got[k] >= n for k, n in want.items()) and sum(got.values()) - len(clear) == sum(got[k] - want.get(k, 0) for k in got)
