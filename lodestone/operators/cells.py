@@ -152,6 +152,20 @@ def region_of(row_key: Column, splits: list[bytes]) -> Column:
     return F.size(F.filter(points, lambda s: s <= row_key))
 
 
+def balanced_regions(cells: DataFrame, regions: int) -> dict[int, bytes]:
+    """First row keys of up to ``regions`` regions that share the cells evenly, by region number.
+
+    A key belongs to the region in which the share of cells with smaller keys falls, so it
+    is never split, and a busy key may leave region numbers unused. At most ``regions``
+    rows reach the driver.
+    """
+    placed = global_positions(cells.select("row_key", "seq"), ["row_key", "seq"])
+    total = placed.count()
+    keys = placed.groupBy("row_key").agg((F.min("_pos") - 1).alias("smaller"))
+    starts = keys.groupBy(F.expr(f"cast({regions} * smaller div {max(total, 1)} as int)").alias("region")).agg(F.min("row_key").alias("first"))
+    return {r["region"]: bytes(r["first"]) for r in starts.orderBy("region").collect()}
+
+
 def region_load(cells: DataFrame, splits: list[bytes]) -> DataFrame:
     """Puts and distinct keys per pre-split region, empty regions included."""
     spark = cells.sparkSession

@@ -88,6 +88,19 @@ def rank_in_groups(
     )
 
 
+def with_next(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], column: str, name: str) -> DataFrame:
+    """``df`` with ``name``: the value of ``column`` in the next row of the same group by ``order``.
+
+    Null in a group's last row. Works for groups of any size, like :func:`rank_in_groups`.
+    """
+    pos = global_positions(df, [*group, *order])
+    following = pos.select((F.col("_pos") - 1).alias("_before"), *[F.col(g).alias(f"_g_{g}") for g in group], F.col(column).alias(name))
+    same = F.col("_pos") == F.col("_before")
+    for g in group:
+        same = same & pos[g].eqNullSafe(following[f"_g_{g}"])
+    return pos.join(following, same, "left").drop("_pos", "_before", *[f"_g_{g}" for g in group])
+
+
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],

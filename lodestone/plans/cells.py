@@ -52,6 +52,23 @@ def cells_put_get_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.latest(spark.table(table))
 
 
+def cells_balanced_regions(spark: SparkSession, data_dir: str, regions: int = 7) -> DataFrame:
+    """Spread the accepted puts evenly over regions, load them region by region in key order, and report each region."""
+    ws = Workspace(spark, "cells_balanced_regions")
+    puts = _accepted(spark, data_dir, dedupe=True)
+    starts = C.balanced_regions(puts, regions)
+    numbers, splits = F.array(*map(F.lit, starts or [0])), list(starts.values())[1:]
+    region = F.get(numbers, C.region_of(F.col("row_key"), splits)) if splits else numbers[0]
+    table = ws.table("cells")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = puts.withColumn("region", region).repartitionByRange(n, "region", "row_key", "seq")
+    write_checked(placed, ws.path("cells"), "parquet", ["region"], sort_within=["region", "row_key", "qualifier"])
+    declare_external(spark, table, "parquet", ws.path("cells"), f"{CELL_TABLE_DDL}, region INT", ["region"])
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('split_points' = '{','.join(s.hex() for s in splits)}')")
+    return spark.table(table).groupBy("region").agg(
+        F.min("row_key").alias("start_key"), F.count_distinct("row_key").alias("row_keys"), F.count(F.lit(1)).alias("cells"))
+
+
 def cells_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest m:count for every key starting ``row1``, the global counter and an absent key."""
     puts, _ = _inputs(spark, data_dir)
@@ -178,6 +195,12 @@ both_puts AS (
 SELECT row_key, family, qualifier, ts, seq, value FROM both_puts
 QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, seq DESC, value DESC) = 1"""
 
+BALANCED_REGIONS_SQL = f"""WITH {_ACCEPTED_CELLS_SQL},
+keys AS (SELECT row_key, count(*) AS n FROM accepted_once GROUP BY row_key),
+placed AS (SELECT row_key, n, sum(n) OVER (ORDER BY row_key) - n AS smaller, sum(n) OVER () AS total FROM keys)
+SELECT CAST(7 * smaller // total AS INTEGER) AS region, min(row_key) AS start_key, count(*) AS row_keys, CAST(sum(n) AS BIGINT) AS cells
+FROM placed GROUP BY 1"""
+
 GET_COUNTERS_SQL = f"""WITH {_ACCEPTED_CELLS_SQL},
 keys AS (
   SELECT DISTINCT row_key FROM cell_puts WHERE hex(row_key) LIKE '726F7731%'

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.context import Workspace, read_table
+from lodestone.context import Workspace, read_table, work_dir
+from lodestone.operators.components import connected_components
 from lodestone.operators.graph import pagerank, triangle_counts, vertices_with_degrees
 from lodestone.operators.tables import declare_external, write_checked
 
@@ -21,6 +22,19 @@ def mail_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(F.col("id").alias("ID"), F.col("triangles").alias("TRIANGLES"))
 
 
+def mail_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of addresses held together by chains of two-way mail: each one's smallest ID and its size."""
+    mail = read_table(spark, data_dir, "mail_edges").select(F.col("MAIL_FROM").alias("a"), F.col("MAIL_TO").alias("b"))
+    low, high = F.least("a", "b"), F.greatest("a", "b")
+    ways = mail.where("a <> b").groupBy(low.alias("a"), high.alias("b")).agg((F.min(F.col("a") < F.col("b")) != F.max(F.col("a") < F.col("b"))).alias("both"))
+    folder = work_dir(spark, "mail_circles")
+    ways.where("both").select("a", "b").write.parquet(folder)
+    linked = connected_components(spark.read.parquet(folder)).withColumnsRenamed({"id": "ID", "component": "CIRCLE"})
+    circles = mail.select(F.explode(F.array("a", "b")).alias("ID")).distinct().join(linked, "ID", "left").withColumn("CIRCLE", F.coalesce("CIRCLE", "ID"))
+    sizes = circles.groupBy("CIRCLE").agg(F.count(F.lit(1)).alias("MEMBERS"))
+    return circles.join(sizes, "CIRCLE").select("ID", "CIRCLE", "MEMBERS")
+
+
 def _ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = pagerank(read_table(spark, data_dir, "mail_edges"), "MAIL_FROM", "MAIL_TO", tol=0.001)
     return ranks.select(F.col("id").alias("ID"), F.col("rank").alias("RANK"))

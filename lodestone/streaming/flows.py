@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.context import Workspace
+from lodestone.context import Workspace, read_table
 from lodestone.sources.streams import table_stream
-from lodestone.streaming.metrics import outbox_records, route_counts, routed, run_to_end, window_counts
+from lodestone.streaming.metrics import hourly_trends, outbox_records, route_counts, routed, run_to_end, window_counts
 
 # Digits shaped like a US social security number, not glued to a word.
 SSN_PATTERN = r"(?<![\p{L}\p{Nd}_])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{Nd}_])"
@@ -95,6 +95,40 @@ def metric_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(counted).groupBy("host", "window_start").agg(F.sum("readings").alias("readings"))
 
 
+def metric_trends(spark: SparkSession, data_dir: str, deliveries: int = 4) -> DataFrame:
+    """Hourly minimum, average and maximum per host and item, counting redelivered readings once.
+
+    The readings land in ``deliveries`` parts in the order in which they were received, and
+    the stream goes on from its checkpoint after each. Copies of a reading have the same
+    time of receipt, so the stream only remembers readings received in the last hour. Each
+    micro-batch is summed up under its batch id, and the sums are merged when they are read.
+    """
+    ws = Workspace(spark, "metric_trends")
+    readings = read_table(spark, data_dir, "metric_readings")
+    landed, summed = ws.path("landed"), ws.path("summed")
+
+    def sum_batch(batch: DataFrame, batch_id: int) -> None:
+        hourly_trends(batch).write.mode("overwrite").parquet(f"{summed}/batch_id={batch_id}")
+
+    def start() -> None:
+        stream = spark.readStream.schema(readings.schema).parquet(landed)
+        once = stream.withColumn("received", F.col("received_at").cast("timestamp")).withWatermark("received", "1 hour")
+        run_to_end(once.dropDuplicatesWithinWatermark(readings.columns).writeStream.foreachBatch(sum_batch)
+                   .option("checkpointLocation", ws.path("checkpoint")))
+
+    cuts = readings.select(F.percentile_approx("received_at", [i / deliveries for i in range(1, deliveries)])).first()[0] or []
+    part = F.lit(0)
+    for cut in sorted(set(cuts)):
+        part = part + F.coalesce(F.col("received_at") > F.lit(cut), F.lit(False)).cast("int")
+    for i in range(len(set(cuts)) + 1):
+        readings.where(part == i).write.mode("append").parquet(landed)
+        start()
+    start()
+    sums = spark.read.parquet(summed).groupBy("host", "key", "hour_start").agg(
+        F.sum("readings").alias("readings"), F.min("min_value").alias("min_value"), F.sum("total").alias("total"), F.max("max_value").alias("max_value"))
+    return sums.select("host", "key", "hour_start", "readings", "min_value", (F.col("total") / F.col("readings")).alias("avg_value"), "max_value")
+
+
 def ssn_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient lines routed to ``ssn`` or ``nossn`` folders by an SSN-shaped value."""
     ws = Workspace(spark, "ssn_route")
@@ -130,6 +164,10 @@ FROM metric_readings
 WHERE {_VALID_SQL} AND epoch_us(received_at) <= (clock - ((clock % 300) + 300) % 300 + 900) * 1000000::HUGEINT
 GROUP BY ALL"""
 
+TRENDS_SQL = f"""SELECT host, key, clock - ((clock % 3600) + 3600) % 3600 AS hour_start, count(*) AS readings,
+  min(CAST(value AS INTEGER)) AS min_value, avg(CAST(value AS INTEGER)) AS avg_value, max(CAST(value AS INTEGER)) AS max_value
+FROM (SELECT DISTINCT host, key, value, clock, received_at FROM metric_readings WHERE {_VALID_SQL}) GROUP BY ALL"""
+
 OUTBOX_SQL = f"""SELECT json_object('host', host, 'key', key, 'value', value, 'clock', clock)::VARCHAR AS payload
 FROM metric_readings WHERE {_VALID_SQL}"""
 

@@ -59,6 +59,14 @@ def window_counts(readings: DataFrame, seconds: int = 300, grace: int = 600) ->
     return readings.where(valid_reading() & in_time).groupBy("host", start.alias("window_start")).agg(F.count(F.lit(1)).alias("readings"))
 
 
+def hourly_trends(readings: DataFrame) -> DataFrame:
+    """Valid readings per host, item and hour: how many, their sum, and the least and greatest value."""
+    value = F.col("value").cast("int")
+    hour = F.col("clock") - F.pmod("clock", F.lit(3600))
+    return readings.where(valid_reading()).groupBy("host", "key", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum(value).alias("total"), F.min(value).alias("min_value"), F.max(value).alias("max_value"))
+
+
 def run_to_end(stream_writer) -> None:
     """Start a query that processes everything available, then wait for it."""
     query = stream_writer.trigger(availableNow=True).start()

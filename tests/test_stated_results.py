@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from lodestone.operators.graph import triangle_counts
-from lodestone.plans import cells, files, geo, keyed, landing, posts, streams
+from lodestone.plans import cells, files, geo, graph, keyed, landing, posts, streams
 
 
 def _save(spark, folder, name, rows, schema):
@@ -160,3 +161,38 @@ def test_trips_between_neighborhoods(spark, sf001):
         want[ends] = want.get(ends, 0) + 1
     got = {(r.origin, r.destination): r.trips for r in flows}
     assert all(got[k] >= n for k, n in want.items()) and sum(got.values()) - len(clear) == sum(got[k] - want.get(k, 0) for k in got)
+
+
+def test_circles_need_mail_both_ways(spark, tmp_path):
+    rows = [(5, 3), (3, 5), (3, 5), (3, 9), (9, 3), (9, 9), (1, 5), (7, 7), (20, 21), (21, 20), (21, 9)]
+    got = {tuple(r) for r in graph.mail_circles(spark, _save(spark, tmp_path, "mail_edges", rows, "MAIL_FROM long, MAIL_TO long")).collect()}
+    assert got == {(3, 3, 3), (5, 3, 3), (9, 3, 3), (1, 1, 1), (7, 7, 1), (20, 20, 2), (21, 20, 2)}
+
+
+def test_stored_buckets_are_compared_without_a_shuffle(spark, sf001):
+    plan = streams.keyed_table_diff(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "SortMergeJoin" in plan
+
+
+def test_months_from_daily_sketches(spark, sf001):
+    got = {(r.neighborhood, r.month): r.approx_trips for r in geo.neighborhood_trips_by_month(spark, sf001).collect()}
+    named = geo._named(spark, sf001, "neighborhood").groupBy("neighborhood", F.substring("timestamp", 1, 7).alias("month"))
+    want = {(r[0], r[1]): r[2] for r in named.agg(F.count_distinct("tripId")).collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[k], want[k], rel_tol=0.05) for k in want)
+
+
+def test_trip_distances(spark, sf001):
+    got = {r.tripId: r for r in geo.trip_distances(spark, sf001).collect()}
+    trips: dict = {}
+    points = geo.trace_points(spark.read.parquet(f"{sf001}/gps_traces.parquet").where("not (lat = 0 and lon = 0)"))
+    located = spark.read.parquet(f"{sf001}/gps_traces.parquet").where("lat is not null and lon is not null and not (lat = 0 and lon = 0)")
+    assert points.count() == located.count()
+    feet = geo.to_state_plane_feet(F.col("lat"), F.col("lon"))
+    for r in located.select("tripId", "timestamp", "lat", "lon", feet.alias("pt")).distinct().collect():
+        trips.setdefault(r.tripId, []).append((r.timestamp, r.lat, r.lon, r.pt.x, r.pt.y))
+    assert got.keys() == trips.keys()
+    for trip, found in trips.items():
+        found.sort()
+        total = sum(math.dist(a[3:], b[3:]) for a, b in itertools.pairwise(found))
+        assert (got[trip].points, got[trip].started, got[trip].ended) == (len(found), found[0][0], found[-1][0])
+        assert math.isclose(got[trip].feet, total, rel_tol=1e-9, abs_tol=1e-6)
