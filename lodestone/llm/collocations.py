@@ -34,8 +34,8 @@ SAMPLE_SHARE, SAMPLE_COUNT = 8, 2
 #: Bits of a table of phrases (16 MB).
 TABLE_BITS = 27
 #: Distinct phrases whose counts a task holds before it passes them on.
-HELD_PHRASES = 1 << 20
-_SLICE_ROWS, _BATCH_ROWS = 1024, 1 << 16
+HELD_PHRASES = 1 << 19
+_SLICE_ROWS, _BATCH_ROWS = 512, 1 << 16
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _FOLDED = bytes.maketrans(_BREAKS + b"\t" + bytes(range(65, 91)), b"\n" * len(_BREAKS) + b" " + bytes(range(97, 123)))
 _BREAK = word_hashes(["."])[0][0]
