@@ -109,12 +109,15 @@ def take_mixture(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", text_c
         F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.col("digest").alias("_digest"),
         F.col("copies").alias("_copies"), F.col("part").alias("_part"),
     ).dropDuplicates(["_id", "_source", "_digest"])
-    taken = docs.join(mixed, [value.eqNullSafe(mixed[name]) for name, value in keys.items()])
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *(value.alias(f"_own{name}") for name, value in keys.items()))
+    taken = rows.join(mixed, [F.col(f"_own{name}").eqNullSafe(F.col(name)) for name in keys])
     taken = taken.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_copies") + (F.col("_part") > 0).cast("int"))))
-    trimmed = F.regexp_replace(text_col, r"^[\x20\x09-\x0D]+", "")
+    text = F.col("row")[text_col]
+    trimmed = F.regexp_replace(text, r"^[\x20\x09-\x0D]+", "")
     words = F.split(trimmed, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     beginning = F.array_join(F.slice(words, F.lit(1), F.col("_part").cast("int")), "")
-    return taken.withColumn(text_col, F.when(F.col("_pass") <= F.col("_copies"), F.col(text_col)).otherwise(beginning)).select(docs.columns)
+    whole = F.when(F.col("_pass") <= F.col("_copies"), text).otherwise(beginning)
+    return taken.select(F.col("row").withField(f"`{text_col}`", whole).alias("row")).select("row.*")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestone.context import read_table, shared_root
+from lodestone.context import read_table, shared_root, work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -119,14 +119,17 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_good_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that :func:`judge_documents` would keep.
 
-    Statistics are computed again instead of being joined back by id, so texts are not
-    shuffled by id and rows with null or repeated ids are judged each by its own text.
+    Rows are saved once with what their own text failed. The rejected hosts are saved
+    too, so that Spark knows how few there are and need not shuffle the texts by host.
     """
-    judged = docs.select(F.col(host_col).alias("_host"), text_statistics(F.col(text_col))["failed"].alias("_failed"))
-    verdicts = host_verdicts(judged, "_host", "_failed")
-    rejected = verdicts.where(~F.col("host_ok")).select(F.col("host").alias("_host"))
-    passed = docs.where(~text_statistics(F.col(text_col))["base_failed"])
-    return passed.join(rejected, passed[host_col] == rejected["_host"], "left_anti")
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "quality")
+    judged = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), text_statistics(F.col(text_col)).alias("stats"))
+    judged.select("row", "stats.base_failed", "stats.failed").write.parquet(f"{folder}/judged")
+    saved = spark.read.parquet(f"{folder}/judged")
+    host = F.col("row")[host_col].alias("host")
+    host_verdicts(saved.select(host, "failed"), "host", "failed").where(~F.col("host_ok")).select("host").write.parquet(f"{folder}/rejected")
+    passed = saved.where(~F.col("base_failed")).withColumn("host", host)
+    return passed.join(spark.read.parquet(f"{folder}/rejected"), "host", "left_anti").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

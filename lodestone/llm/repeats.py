@@ -14,6 +14,7 @@ hash, so that many tasks share it; equal strings still meet.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestone.context import read_table, work_dir
+from lodestone.llm.batches import give_back_memory
 from lodestone.llm.chunks import gather_answers, pack, read_chunk, save_chunks, split_by_range, tasks_for, unpack
 from lodestone.llm.run_index import RunIndex
 from lodestone.llm.words import mix
@@ -61,15 +63,19 @@ def _sliding_smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class ChunkText:
-    """The UTF-8 bytes of a chunk's texts, joined, with where each ends and the id of its row."""
+    """The UTF-8 bytes of a chunk's texts, joined, with where each ends and the id of its row.
+
+    The ids and texts are the last two columns of the chunk.
+    """
 
     def __init__(self, table: pa.Table):
-        texts = [(t or "").encode("utf-8", "replace") for t in table["_text"].to_pylist()]
+        docs, column = table.columns[-2:]
+        texts = [(t or "").encode("utf-8", "replace") for t in column.to_pylist()]
         self.data = b"".join(texts)
         self.sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
         self.ends = np.cumsum(self.sizes)
         #: rows without an id come after all others
-        self.docs = table["_doc"].combine_chunks().fill_null(_LAST).to_numpy()
+        self.docs = docs.combine_chunks().fill_null(_LAST).to_numpy()
 
     def owners(self, places: np.ndarray) -> np.ndarray:
         """The rows whose texts hold the bytes at ``places``."""
@@ -180,7 +186,7 @@ def _anchor_answers(crowded: int):
 
 
 def _passage_questions(answered: DataFrame, ranges: int, length: int) -> DataFrame:
-    """The texts around shared anchors by range of anchors, and a row per chunk (part -1) with where they occur.
+    """The texts around shared anchors by range of anchors, and a row per chunk (part below 0) with where they occur.
 
     Parts from ``ranges`` on hold the single strings around crowded anchors, by range of their hash.
     """
@@ -192,7 +198,7 @@ def _passage_questions(answered: DataFrame, ranges: int, length: int) -> DataFra
                 texts, keys, whole, docs, firsts, number = AnchoredRuns(ChunkText(read_chunk(path)), length).passages(np.concatenate(several))
                 sizes = np.fromiter(map(len, texts), dtype=np.uint8, count=len(texts))
                 cuts = [*split_by_range(keys[:whole], ranges)[:-1].tolist(), *(whole + split_by_range(keys[whole:], ranges)).tolist()]
-                rows = [(path, -1, None, pack(sizes), None, pack(firsts), pack(number))] + [
+                rows = [(path, -1 - (zlib.crc32(path.encode()) >> 1), None, pack(sizes), None, pack(firsts), pack(number))] + [
                     (path, part, pack(np.frombuffer(b"".join(texts[a:b]), dtype=np.uint8)), pack(sizes[a:b]), pack(docs[a:b]), None, None)
                     for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b
                 ]
@@ -201,13 +207,27 @@ def _passage_questions(answered: DataFrame, ranges: int, length: int) -> DataFra
                     [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
                     names=["chunk", "part", "texts", "sizes", "docs", "firsts", "numbers"],
                 )
+            give_back_memory()
 
     return answered.mapInArrow(run, "chunk string, part int, texts binary, sizes binary, docs binary, firsts binary, numbers binary")
 
 
 def _passage_answers(ranges: int, length: int):
+    """Answers of one part: ``first`` for passages, and what a chunk keeps for itself as it came.
+
+    A chunk's own rows travel along, so that the passages need not be saved before they are shuffled.
+    """
+
     def run(key: tuple, asked: pa.Table) -> pa.Table:
-        """The first document to hold each string of the passages around one range of anchors."""
+        if key[0].as_py() < 0:
+            return asked.select(["chunk", "part", "sizes", "firsts", "numbers"]).append_column("first", pa.nulls(len(asked), pa.binary()))
+        answers = answer(key[0].as_py(), asked)
+        give_back_memory()
+        none = pa.nulls(len(asked), pa.binary())
+        return pa.table({"chunk": asked["chunk"], "part": asked["part"], "sizes": none, "firsts": none, "numbers": none, "first": pa.array(answers, pa.binary())})
+
+    def answer(part: int, asked: pa.Table) -> list[bytes]:
+        """The first document to hold each string of the passages around one range of anchors, for each chunk."""
         least: dict[bytes, int] = {}
         held = []
         for texts, sizes, docs in zip(*(asked[c].to_pylist() for c in ("texts", "sizes", "docs")), strict=True):
@@ -215,16 +235,14 @@ def _passage_answers(ranges: int, length: int):
             held.append([data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)])
             for text, doc in zip(held[-1], unpack(docs, np.int64).tolist(), strict=True):
                 least[text] = min(doc, least.get(text, doc))
-        if key[0].as_py() >= ranges:  # single strings, which only equal ones can hold
-            found = [pack(np.array([least[t] for t in chunk], dtype=np.int64)) for chunk in held]
-            return pa.table({"chunk": asked["chunk"], "part": asked["part"], "first": pa.array(found)})
+        if part >= ranges:  # single strings, which only equal ones can hold
+            return [pack(np.array([least[t] for t in chunk], dtype=np.int64)) for chunk in held]
         texts = list(least)
         index = RunIndex(texts, np.array(list(least.values()), dtype=np.int64), length)
         first = {}
         for low in range(0, len(texts), 50_000):
             first.update(zip(texts[low : low + 50_000], index.least_holders(texts[low : low + 50_000]), strict=True))
-        found = [pack(np.concatenate([first[t] for t in chunk])) for chunk in held]
-        return pa.table({"chunk": asked["chunk"], "part": asked["part"], "first": pa.array(found)})
+        return [pack(np.concatenate([first[t] for t in chunk])) for chunk in held]
 
     return run
 
@@ -268,7 +286,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     spark = docs.sparkSession
     folder = work_dir(spark, "repeated passages")
     columns = [f for f in docs.schema.fields if f.name not in ("removed", "kept")]
-    saved = docs.select(*(F.col(f"`{f.name}`") for f in columns), F.col(id_col).cast("long").alias("_doc"), F.col(text_col).alias("_text"))
+    own = "_" * (1 + max((len(c) for c in docs.columns), default=0))  # longer than any other name
+    saved = docs.select(*(F.col(f"`{f.name}`") for f in columns), F.col(id_col).cast("long").alias(f"{own}doc"), F.col(text_col).alias(f"{own}text"))
     chunks = save_chunks(saved, folder)
     tasks = tasks_for(chunks)
 
@@ -277,12 +296,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     ).write.parquet(f"{folder}/anchors")
     anchors = gather_answers(spark.read.parquet(f"{folder}/anchors"), tasks, "several")
     # an index takes far more memory than its text, so ranges are small, and their number follows the input
-    _passage_questions(anchors, 8 * tasks, length).write.parquet(f"{folder}/passages")
-    passages = spark.read.parquet(f"{folder}/passages")
-    passages.where("part >= 0").select("chunk", "part", "texts", "sizes", "docs").groupBy("part").applyInArrow(
-        _passage_answers(8 * tasks, length), "chunk string, part int, first binary"
+    _passage_questions(anchors, 8 * tasks, length).groupBy("part").applyInArrow(
+        _passage_answers(8 * tasks, length), "chunk string, part int, sizes binary, firsts binary, numbers binary, first binary"
     ).write.parquet(f"{folder}/first")
-    first = gather_answers(spark.read.parquet(f"{folder}/first"), tasks, "first").withColumnRenamed("answers", "first")
+    passages = spark.read.parquet(f"{folder}/first")
+    first = gather_answers(passages.where("part >= 0"), tasks, "first").withColumnRenamed("answers", "first")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -299,9 +317,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                     removed.append([{"start": x - start, "end": y - start} for x, y in own])
                     edges = [start, *(e for span in own for e in span), end]
                     kept.append(b"".join(text.data[x:y] for x, y in zip(edges[::2], edges[1::2], strict=True)))
-                out = table.drop_columns(["_doc", "_text"])
+                out = table.select(range(table.num_columns - 2))
                 out = out.append_column("removed", pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))))
                 yield from out.append_column("kept", pa.array(kept, pa.binary())).combine_chunks().to_batches()
+            give_back_memory()
 
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     schema = T.StructType([*columns, T.StructField("removed", span), T.StructField("kept", T.BinaryType())])

@@ -200,7 +200,7 @@ def test_strings_around_a_crowded_anchor_are_shared_out(docs, texts, monkeypatch
     rng = random.Random(6)
     passage = "".join(rng.choices("abcdefgh", k=200))
     rows = ["".join(rng.choices("abcdefgh", k=60)) + passage + "".join(rng.choices("abcdefgh", k=60)) for _ in range(300)]
-    text = repeats.ChunkText(pa.table({"_text": rows, "_doc": pa.array(range(300), pa.int64())}))
+    text = repeats.ChunkText(pa.table({"doc": pa.array(range(300), pa.int64()), "text": rows}))
     runs = repeats.AnchoredRuns(text, 50)
     keys, holders = runs.anchors()
     asked = pa.table({"chunk": ["c"], "part": pa.array([0], pa.int32()), "keys": [pack(keys, 6)], "holders": [pack(holders)]})
