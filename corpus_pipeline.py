@@ -26,9 +26,18 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of every group of near copies."""
-    copies = link_similar(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document, the one with the smallest id, of every group of near copies.
+
+    Of several rows with one id, one stays. Only those few are told apart by their id, so
+    that the other texts are not shuffled. Rows without an id all stay.
+    """
+    folder = work_dir(spark, "near copies")
+    link_similar(docs).where("component_id <> doc_id").select("doc_id").distinct().write.parquet(f"{folder}/copies")
+    docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id").write.parquet(f"{folder}/repeated")
+    copies, repeated = (spark.read.parquet(f"{folder}/{name}") for name in ("copies", "repeated"))
+    kept = docs.join(copies, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
