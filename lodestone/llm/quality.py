@@ -124,7 +124,7 @@ def keep_good_documents(docs: DataFrame, text_col: str = "text", host_col: str =
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "quality")
     judged = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), text_statistics(F.col(text_col)).alias("stats"))
-    judged.select("row", "stats.base_failed", "stats.failed").write.parquet(f"{folder}/judged")
+    judged.select("row", "stats.base_failed", "stats.failed").write.parquet(f"{folder}/judged", compression="zstd")
     saved = spark.read.parquet(f"{folder}/judged")
     host = F.col("row")[host_col].alias("host")
     host_verdicts(saved.select(host, "failed"), "host", "failed").where(~F.col("host_ok")).select("host").write.parquet(f"{folder}/rejected")
