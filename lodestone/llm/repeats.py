@@ -207,7 +207,6 @@ def _passage_questions(answered: DataFrame, ranges: int, length: int) -> DataFra
                     [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
                     names=["chunk", "part", "texts", "sizes", "docs", "firsts", "numbers"],
                 )
-            give_back_memory()
 
     return answered.mapInArrow(run, "chunk string, part int, texts binary, sizes binary, docs binary, firsts binary, numbers binary")
 
@@ -222,7 +221,6 @@ def _passage_answers(ranges: int, length: int):
         if key[0].as_py() < 0:
             return asked.select(["chunk", "part", "sizes", "firsts", "numbers"]).append_column("first", pa.nulls(len(asked), pa.binary()))
         answers = answer(key[0].as_py(), asked)
-        give_back_memory()
         none = pa.nulls(len(asked), pa.binary())
         return pa.table({"chunk": asked["chunk"], "part": asked["part"], "sizes": none, "firsts": none, "numbers": none, "first": pa.array(answers, pa.binary())})
 
@@ -320,7 +318,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 out = table.select(range(table.num_columns - 2))
                 out = out.append_column("removed", pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))))
                 yield from out.append_column("kept", pa.array(kept, pa.binary())).combine_chunks().to_batches()
-            give_back_memory()
+        give_back_memory()
 
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     schema = T.StructType([*columns, T.StructField("removed", span), T.StructField("kept", T.BinaryType())])

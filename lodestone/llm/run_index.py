@@ -100,14 +100,15 @@ class RunIndex:
         """
         count, width = queries.shape
         row, place, match = np.zeros(count, dtype=np.int64), np.full(count, self._start), np.zeros(count, dtype=np.int64)
+        live = np.arange(count)
         for step in range(width):
-            live = np.flatnonzero(sizes > step)
-            wanted = queries[live, width - 1 - step].astype(np.int64)
-            # in order of letter and row, searches visit the runs one after the other
-            sought = (wanted << 32) | row[live]
-            turn = np.argsort(sought)
-            live, wanted = live[turn], wanted[turn]
-            at = np.searchsorted(self._keys, sought[turn], "right") - 1
+            live = live[sizes[live] > step]
+            letters = queries[live, width - 1 - step]
+            # in order of letter and row, searches visit the runs one after the other; rows
+            # stay in order from step to step, but for those that lose their match
+            turn = np.argsort(letters, kind="stable")
+            live, wanted = live[turn], letters[turn].astype(np.int64)
+            at = np.searchsorted(self._keys, (wanted << 32) | row[live], "right") - 1
             low = np.maximum(at, 0)
             here = (at >= 0) & (self._keys[low] >> 32 == wanted)
             inside = row[live] - (self._keys[low] & 0xFFFFFFFF)
