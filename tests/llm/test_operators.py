@@ -213,25 +213,49 @@ def test_strings_around_a_crowded_anchor_are_shared_out(docs, texts, monkeypatch
     test_repeats_equal_brute_force(docs, texts)
 
 
-def test_scores(docs, texts):
+def _chance(counts, context, word, tokens, types):
+    """Probability of a word after a context by the plain definition of the smoothed model."""
+    if not context:
+        return (counts[word,] + 1) / (tokens + types + 1)
+    shorter = _chance(counts, context[1:] if context != ("<s>",) else (), word, tokens, types)
+    return (counts[*context, word] + backoff_model.PRIOR * shorter) / (counts[context] + backoff_model.PRIOR)
+
+
+def test_scores_equal_a_plain_model(docs, texts):
     got = {r.doc_id: r for r in backoff_model.score_texts(docs, "doc_id % 2 = 0").collect()}
     low = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
-    words = {d: [*WORD.findall((t or "").translate(low)), None] for d, t in texts.items()}
-    counts = Counter(w for d in words if d % 2 == 0 for w in words[d])
-    total = sum(counts.values())
+    words = {d: [*WORD.findall((t or "").translate(low)), "</s>"] for d, t in texts.items()}
+    counts = Counter()
+    for doc, own in words.items():
+        if doc % 2 == 0:
+            started = ["<s>", *own]
+            counts.update(tuple(started[i : i + n]) for n in (1, 2, 3) for i in range(len(started) - n + 1))
+    types = sum(len(k) == 1 for k in counts) - 1
+    total = sum(n for k, n in counts.items() if len(k) == 1) - counts["<s>",]
     for doc, own in words.items():
-        base = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
+        base = sum(np.log10((counts[w,] + 1) / (total + types + 1)) for w in own)
+        started = ["<s>", *own]
+        score = sum(np.log10(_chance(counts, tuple(started[max(0, i - 2) : i]), started[i], total, types)) for i in range(1, len(started)))
         r = got[doc]
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
-        assert r.base_score == pytest.approx(base) and r.score < 0
-
-
-def test_arcs_of_a_state_add_up_to_one():
-    counts = np.array([4.0, 3, 2, 0])  # of words a, b, end; and an unknown word
-    model = backoff_model.BackoffAutomaton(tokens=9, types=3, texts=2, share=0.4)
-    after_a = np.array([1.0, 3, 0, 0])
-    walks = [10 ** (model.walk(np.array([4.0, c]), np.array([0.0, p]), np.array([0]))[0] - model.walk(np.array([4.0]), np.array([0.0]), np.array([0]))[0]) for c, p in zip(counts, after_a, strict=True)]
-    assert sum(walks) == pytest.approx(1)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w,] > 0 for w in own), total)
+        assert r.base_score == pytest.approx(base) and r.score == pytest.approx(score), doc
+
+
+def test_arcs_of_every_state_add_up_to_one():
+    tokens = backoff_model.ChunkTokens(["a b a c", "b a b", "unseen"])
+    trained = np.arange(len(tokens.words)) < tokens.offsets[2]
+    totals = []
+    for keys, places, _ in tokens.sequences():
+        totals.append(np.bincount(np.unique(keys, return_inverse=True)[1], trained[places]))
+    model = backoff_model.BackoffAutomaton(tokens, totals, train_tokens=9, types=4)
+    every = np.arange(5)  # a, b, c, the end, and a word never seen
+    states = {0, 1}
+    for _ in range(3):
+        for state in sorted(states):
+            after, chances = model.follow(np.full(5, state), every)
+            assert chances.sum() == pytest.approx(1)
+            states.update(int(s) for s, w in zip(after, every, strict=True) if w != model.word[tokens.offsets[1] - 1])
+    assert len(states) > 6
 
 
 def test_archived_pages_come_back(spark, tmp_path):
