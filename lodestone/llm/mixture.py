@@ -4,9 +4,8 @@ Only built-in column functions run here. Every source gets a target number of
 words. Its documents, in order of size, each carry the same expected number of
 copies (target over size); these are summed along the order, one random offset per
 source is added, and a document is taken once for every whole number the running
-sum crosses, always whole. Documents so long that one more or less would miss the
-target are few. They are taken in random order up to their exact share of words,
-so that at most one document of a source is cut, and keeps its beginning.
+sum crosses, always whole. The order by size makes what is taken resemble the source.
+Of several random offsets, a source uses the one whose words come nearest to its target.
 """
 
 from __future__ import annotations
@@ -15,14 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestone.context import read_table, shared_root
-from lodestone.operators.ordered import rank_in_groups
+from lodestone.operators.ordered import global_positions
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in code-point order, repeating; null comes last.
 SOURCE_WEIGHTS = (3, 1, 2)
-#: Documents of up to this many words, or up to ``LONG_SHARE`` of their source's target, are never cut.
-SECTION_WORDS = 512
-LONG_SHARE = 0.01
+#: Random offsets that every source chooses from.
+OFFSETS = 16
 
 
 def word_count(text: Column) -> Column:
@@ -54,70 +52,61 @@ def source_targets(sized: DataFrame, source_col: str, size_col: str, share: floa
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def _copies(offset: Column) -> Column:
+    """Whole numbers that the running sum of expected copies crosses at a document."""
+    crossed = F.floor(F.col("_rank") * F.col("_rate") + offset) - F.floor((F.col("_rank") - 1) * F.col("_rate") + offset)
+    return F.when(F.col("size") > 0, crossed).otherwise(0)
+
+
 def mix_sources(
     docs: DataFrame, seed: int = 17, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
 ) -> DataFrame:
     """What the mix takes of every document.
 
     Returns ``id_col``, ``digest`` (of the text), ``size`` in words, ``source_size``,
-    ``target`` of the source, ``copies`` (how often it is taken whole, 0 to 2), ``part``
-    (words from its start that are taken once more) and ``taken`` (words, repeats counted).
-    Texts without words have size 0 and are never taken. A null source is a source of
-    its own. Rows equal in id, source and text are one document and share its row's
-    values; the result still has a row for each. The same ``seed`` gives the same mix.
+    ``target`` of the source, ``copies`` (how often it is taken, 0 to 2) and ``taken``
+    (words, repeats counted). A source misses its target by half of its longest
+    document at most, and mostly by far less. Texts without words have size 0 and are never taken. A null source
+    is a source of its own. Rows equal in id, source and text are one document and share
+    its row's values; the result still has a row for each. The same ``seed`` gives the
+    same mix. An empty table gives no rows.
     """
     shared_root(docs.sparkSession)  # makes sure a checkpoint folder is set
     sized = docs.select(
         F.col(id_col).alias("_id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("digest"), word_count(F.col(text_col)).alias("size")
-    ).groupBy("_id", "source", "digest", "size").agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
-    targets = source_targets(sized.withColumn("_all", F.col("size") * F.col("_rows")), "source", "_all")
+    ).groupBy("_id", "source", "digest", "size").agg(F.count(F.lit(1)).alias("_rows"))
+    placed = global_positions(sized, ["source", "size", "_id", "digest"]).checkpoint()
+    targets = source_targets(placed.withColumn("_all", F.col("size") * F.col("_rows")), "source", "_all")
+    firsts = placed.where("size > 0").groupBy(F.col("source").alias("_own")).agg(F.min("_pos").alias("_first"))
+    rates = targets.join(firsts, F.col("source").eqNullSafe(F.col("_own")), "left").select(
+        F.col("source").alias("_source"), "source_size", "target", "_first", (F.col("target") / F.nullif("source_size", F.lit(0))).alias("_rate")
+    ).checkpoint()
     # a few sources: Spark broadcasts them by their measured size
-    rated = sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    rate = F.col("target") / F.col("source_size")
-    long = F.col("size") > F.greatest(F.lit(SECTION_WORDS), F.col("target") * LONG_SHARE)
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
-    crossed = F.floor(F.col("_rank") * rate + offset) - F.floor((F.col("_rank") - 1) * rate + offset)
-    short = rank_in_groups(rated.where((F.col("size") > 0) & ~long), ["source"], ["size", "_id", "digest"], "_rank").withColumns(
-        {"copies": F.least(crossed, F.lit(2)).cast("int"), "part": F.lit(0).cast("long")}
-    )
-    # each is over a hundredth of its source's target, so a source has few of them
-    drawn = Window.partitionBy("source").orderBy(F.xxhash64("_id", "digest", F.lit(seed)), "_id", "digest")
+    rated = placed.join(rates, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_rank", F.col("_pos") - F.col("_first") + 1)
+
+    def offset(number: int) -> Column:
+        return F.pmod(F.xxhash64("_source", F.lit(seed), F.lit(number)), F.lit(1 << 20)) / (1 << 20)
+
     words = F.col("size") * F.col("_rows")
-    before = F.sum(words).over(drawn.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - words
-    share = (rate - F.floor(rate)) * F.sum(words).over(Window.partitionBy("source"))
-    more = F.round(F.least(F.greatest(share - before, F.lit(0)), words) / F.col("_rows")).cast("long")
-    cut = rated.where(long).withColumn("_more", more).withColumns({
-        "copies": (F.floor(rate) + (F.col("_more") == F.col("size")).cast("int")).cast("int"),
-        "part": F.when(F.col("_more") < F.col("size"), F.col("_more")).otherwise(0),
-    })
-    none = rated.where("size = 0").withColumns({"copies": F.lit(0), "part": F.lit(0).cast("long")})
-    found = short.drop("_rank").unionByName(cut.drop("_more")).unionByName(none)
+    sums = rated.groupBy("_source", "target").agg(*(F.sum(_copies(offset(k)) * words).alias(f"_words{k}") for k in range(OFFSETS)))
+    misses = F.array(*(F.struct(F.abs(F.col(f"_words{k}") - F.col("target")).alias("miss"), offset(k).alias("offset")) for k in range(OFFSETS)))
+    chosen = sums.select(F.col("_source").alias("_chooser"), F.array_min(misses)["offset"].alias("_offset"))
+    found = rated.join(chosen, F.col("source").eqNullSafe(F.col("_chooser"))).withColumn("copies", _copies(F.col("_offset")).cast("int"))
     return found.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("_rows").cast("int")))).select(
         F.col("_id").alias(id_col), F.col("source").alias(source_col), "digest", "size", "source_size", "target",
-        "copies", "part", (F.col("copies") * F.col("size") + F.col("part")).alias("taken"),
+        "copies", (F.col("copies") * F.col("size")).alias("taken"),
     )
 
 
 def take_mixture(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mixed corpus: the rows of ``docs`` as often as :func:`mix_sources` takes them.
-
-    A document of which a part is taken is repeated with that part of its text.
-    Documents that are not taken are left out.
-    """
+    """The mixed corpus: the rows of ``docs`` as often as :func:`mix_sources` takes them, always whole."""
     keys = {"_id": F.col(id_col), "_source": F.col(source_col), "_digest": F.xxhash64(text_col)}
-    mixed = mix_sources(docs, seed, id_col, text_col, source_col).where("taken > 0").select(
-        F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.col("digest").alias("_digest"),
-        F.col("copies").alias("_copies"), F.col("part").alias("_part"),
+    mixed = mix_sources(docs, seed, id_col, text_col, source_col).where("copies > 0").select(
+        F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.col("digest").alias("_digest"), F.col("copies").alias("_copies"),
     ).dropDuplicates(["_id", "_source", "_digest"])
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *(value.alias(f"_own{name}") for name, value in keys.items()))
     taken = rows.join(mixed, [F.col(f"_own{name}").eqNullSafe(F.col(name)) for name in keys])
-    taken = taken.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_copies") + (F.col("_part") > 0).cast("int"))))
-    text = F.col("row")[text_col]
-    trimmed = F.regexp_replace(text, r"^[\x20\x09-\x0D]+", "")
-    words = F.split(trimmed, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    beginning = F.array_join(F.slice(words, F.lit(1), F.col("_part").cast("int")), "")
-    whole = F.when(F.col("_pass") <= F.col("_copies"), text).otherwise(beginning)
-    return taken.select(F.col("row").withField(f"`{text_col}`", whole).alias("row")).select("row.*")
+    return taken.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*")
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
