@@ -24,6 +24,8 @@ from lodestone.context import read_table, work_dir
 from lodestone.llm.batches import slices
 
 FRAME_BYTES = 1 << 20
+#: Bytes of records that one task reads back.
+READ_BYTES = 16 << 20
 #: Magic numbers of the seekable format: the skippable frame that holds the table, and the table's footer.
 TABLE_FRAME, TABLE_FOOTER = 0x184D2A5E, 0x8F92EAB1
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -170,7 +172,10 @@ def write_bundles(pages: DataFrame, folder: str, shared_from: int = 1000, id_col
 
 
 def read_bundles(index: DataFrame) -> DataFrame:
-    """All records of the frames that ``index`` names, with the columns of ``RECORD_SCHEMA``."""
+    """All records of the frames that ``index`` names, with the columns of ``RECORD_SCHEMA``.
+
+    The frames are dealt to as many tasks as their bytes call for. An empty index gives no rows.
+    """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [*[pa.string()] * 4, pa.int64(), pa.string(), pa.binary()]
@@ -183,8 +188,10 @@ def read_bundles(index: DataFrame) -> DataFrame:
                 columns = zip(*parse_records(bundle.frame(frame)), strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
 
-    frames = index.select("bundle", "frame").distinct().sortWithinPartitions("bundle", "frame")
-    return frames.mapInArrow(read, RECORD_SCHEMA)
+    # the list of frames is so short that Spark would give it to one task
+    tasks = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0] // READ_BYTES + 1
+    frames = index.select("bundle", "frame").distinct().repartition(tasks, "bundle", "frame")
+    return frames.sortWithinPartitions("bundle", "frame").mapInArrow(read, RECORD_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
