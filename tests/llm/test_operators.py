@@ -128,7 +128,8 @@ def test_mix_comes_near_its_targets(docs, texts):
     targets = {r.source: (r.target, r.source_size) for r in rows}
     assert abs(sum(t for t, _ in targets.values()) - 1.5 * sum(sizes.values())) < 1e-6
     for source, (target, size) in targets.items():
-        assert target <= 2 * size and abs(sum(r.taken for r in rows if r.source == source) - target) <= mixture.SECTION_WORDS
+        longest = max(r.size for r in rows if r.source == source)
+        assert target <= 2 * size and abs(sum(r.taken for r in rows if r.source == source) - target) <= longest
     taken = mixture.take_mixture(docs)
     assert taken.columns == docs.columns
     assert taken.select(F.sum(mixture.word_count(F.col("text")))).first()[0] == sum(r.taken for r in rows)
@@ -139,14 +140,19 @@ def test_mix_takes_whole_documents(spark):
     sizes = [rng.choice((40, 300, 700, 1500)) for _ in range(400)] + [9000, 9001, 9002]
     rows = [(i, " ".join(f"{i}w{k}" for k in range(n)), "abc"[i % 3]) for i, n in enumerate(sizes)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    whole, cut = {i: t for i, t, _ in rows}, Counter()
-    for r in mixture.take_mixture(docs).collect():
-        if r.text != whole[r.doc_id]:
-            assert whole[r.doc_id].startswith(r.text.rstrip()) and sizes[r.doc_id] >= 1500
-            cut[r.source] += 1
-    assert max(cut.values(), default=0) <= 1
-    for r in mixture.mix_sources(docs).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect():
-        assert abs(r.taken - r.target) <= max(mixture.SECTION_WORDS, 0.01 * r.target) + 1
+    mixed = {r.doc_id: r for r in mixture.mix_sources(docs).collect()}
+    # 3:1:2 of one and a half times all words, where no source is asked for more than twice its own
+    words = {s: sum(n for i, n in enumerate(sizes) if "abc"[i % 3] == s) for s in "abc"}
+    left = 1.5 * sum(sizes) - 2 * words["a"]
+    want = {"a": 2 * words["a"], "b": left / 3, "c": left * 2 / 3}
+    assert 1.5 * sum(sizes) / 2 > want["a"] and want["c"] < 2 * words["c"]
+    copies = Counter((r.doc_id, r.text) for r in mixture.take_mixture(docs).collect())
+    assert copies == {(i, t): mixed[i].copies for i, t, _ in rows if mixed[i].copies}
+    for source, target in want.items():
+        own = [r for r in mixed.values() if r.source == source]
+        assert {round(r.target, 3) for r in own} == {round(target, 3)}
+        assert abs(sum(r.taken for r in own) - target) <= max(r.size for r in own) / 2
+        assert {r.copies for r in own} <= {int(target // words[source]), int(-(-target // words[source]))}
 
 
 def test_links_equal_brute_force(docs, texts):
@@ -163,6 +169,17 @@ def test_links_equal_brute_force(docs, texts):
     assert got == {d: (len(sets[d]), group[d], len(linked[d])) for d in sets}
 
 
+def test_common_shingles_stand_out_in_a_full_table(spark):
+    rng = random.Random(3)
+    line = "this line stands in every one of the documents of this small corpus"
+    rows = [(i, " ".join([line, *("".join(rng.choices("abcdefgh", k=8)) for _ in range(60))])) for i in range(3000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").select("text").repartition(4)
+    table = shingle_join.shingle_frequencies(texts, 5, slot_bits=9)  # about 350 other shingles a slot
+    common = np.unique(shingle_join._slots(next(iter(shingle_join.shingle_sets([line], 5))), 9))
+    others = np.delete(table, common)
+    assert others.min() > 0 and table[common].min() > others.max()
+
+
 def test_search_cut_into_blocks_finds_the_same(docs, monkeypatch):
     want = sorted(map(tuple, shingle_join.link_similar(docs).collect()))
     monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 300)
@@ -268,11 +285,21 @@ def test_archived_pages_come_back(spark, tmp_path):
         assert (r.payload_bytes, r.payload_digest) == (len(data), hashlib.sha1(data).hexdigest())
         assert (r.record_type, r.refers_to) == (("revisit", "9") if page in (1, 5) else ("response", None))
         assert page in (1, 5) or bytes(r.payload) == data
+    assert warc.read_bundles(index.limit(0)).count() == 0
     place = index.where("record_id = '2'").first()
     frame = warc.BundleReader(place.bundle).frame(place.frame)
     assert next(warc.parse_records(frame[place.offset : place.offset + place.length]))[6] == b"short"
 
 
+def test_archives_are_read_back_by_several_tasks(spark, tmp_path, monkeypatch):
+    pages = spark.range(60).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 5000).alias("html"))
+    index = warc.write_bundles(pages.repartition(3), f"{tmp_path}/web")
+    monkeypatch.setattr(warc, "READ_BYTES", 1 << 20)
+    read = warc.read_bundles(index)
+    tasks = read.select("record_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(int(r.record_id) for r in tasks) == list(range(60)) and len({r.task for r in tasks}) > 4
+
+
 def test_language_of_unseen_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
