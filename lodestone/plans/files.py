@@ -237,7 +237,9 @@ def per_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "per_record_files")
     lines = _lines(spark, data_dir, "people/")
     write_per_record(lines, ws.path("records"))
-    back = spark.read.text(ws.path("records")).select(F.col("value").alias("line"), F.input_file_name().alias("file"))
+    read = spark.read.text(ws.path("records")).select(F.col("value").alias("line"), F.input_file_name().alias("file"))
+    read.write.parquet(ws.path("read_back"))  # the many files are opened once
+    back = spark.read.parquet(ws.path("read_back"))
     files = back.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
     if files.where(F.col("n") != 1).limit(1).count():
         raise RuntimeError("a per-record file holds more than one line")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 
 from lodestone.context import Workspace
 from lodestone.operators.tables import list_tables
@@ -53,6 +55,14 @@ def test_text_sinks(spark):
     assert spark.read.text(ws.path("gz")).count() == 3
 
 
+def test_files_of_single_records_are_spread_over_tasks(spark, tmp_path):
+    lines = spark.range(60).select(F.col("id").cast("string").alias("line")).coalesce(1)
+    write_per_record(lines, f"{tmp_path}/records", folder_files=10)
+    folders = [len(list(f.glob("part-*"))) for f in tmp_path.glob("records/part=*")]
+    assert sum(folders) == 60 and len(folders) == 6
+    assert sorted(int(r.value) for r in spark.read.text(f"{tmp_path}/records").collect()) == list(range(60))
+
+
 def test_generators_repeat_and_scale(spark):
     a = generate_records(spark, 1000, "2026-01-19", partitions=4)
     b = generate_records(spark, 1000, "2026-01-19", partitions=7)
