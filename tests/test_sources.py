@@ -6,7 +6,6 @@ import json
 
 from pyspark.sql import functions as F
 
-
 from lodestone.context import Workspace
 from lodestone.operators.tables import list_tables
 from lodestone.sinks.files import avro_schema, write_avro_merged, write_csv, write_pairs, write_per_record, write_text
