@@ -11,7 +11,10 @@ Spark broadcasts it from its measured size (a handful of rows).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestone.operators.ordered import global_positions, rank_in_groups, top_k_per_group
@@ -19,6 +22,24 @@ from lodestone.sources.landing import plain_fields
 
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "seq", "value"]
 
+#: Most file bytes that one task reads when cells are loaded or compacted.
+SPLIT_BYTES = 16 << 20
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Jobs run in this block read cell files in splits of ``SPLIT_BYTES``.
+
+    Spark measures splits in compressed bytes, and cell values can take thirty times as
+    much in memory, where a task sorts all that it reads.
+    """
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(SPLIT_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
 
 def newest_first() -> list[Column]:
     """Version order within a cell: newest timestamp first, then highest sequence."""
@@ -186,7 +207,8 @@ def from_rows(rows: DataFrame, key: str, family: str, columns: list[str] | None
 
 def put(spark, table: str, cells: DataFrame) -> None:
     """Append puts to a family-partitioned cell table; readers take the newest (ts, seq)."""
-    cells.select("row_key", "qualifier", "ts", "seq", "value", "family").write.insertInto(table)
+    with small_splits(spark):
+        cells.select("row_key", "qualifier", "ts", "seq", "value", "family").write.insertInto(table)
 
 
 ROW_KEY_FIELD = "HBASE_ROW_KEY"

@@ -125,8 +125,7 @@ def cell_batch_put(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "cell_batch_put")
     table = create_cell_table(ws)
     checked = C.rejected(puts, families)
-    good = checked.where(F.col("reason").isNull()).select("row_key", "qualifier", "ts", "seq", "value", "family")
-    good.write.insertInto(table)
+    C.put(spark, table, checked.where(F.col("reason").isNull()))
     rejects = checked.where(F.col("reason").isNotNull()).select("row_key", "family", "qualifier", "seq", "reason")
     write_checked(rejects, ws.path("rejects"), "parquet")
     total, applied = puts.count(), spark.table(table).count()
@@ -141,10 +140,11 @@ def cells_major_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     puts, families = _inputs(spark, data_dir)
     ws = Workspace(spark, "cells_major_compaction")
     table = create_cell_table(ws)
-    puts.select("row_key", "qualifier", "ts", "seq", "value", "family").write.insertInto(table)
+    C.put(spark, table, puts)
     compacted = C.retain_versions(C.accepted(spark.table(table), families), families)
-    staged_replace(spark, table, compacted.select("row_key", "qualifier", "ts", "seq", "value", "family"),
-                   "parquet", ws.path("cells/v1"), partitioned_by=["family"])
+    with C.small_splits(spark):
+        staged_replace(spark, table, compacted.select("row_key", "qualifier", "ts", "seq", "value", "family"),
+                       "parquet", ws.path("cells/v1"), partitioned_by=["family"])
     return spark.table(table).select(*C.CELL_COLUMNS)
 
 
@@ -156,7 +156,7 @@ def cells_alter_family(spark: SparkSession, data_dir: str) -> DataFrame:
     write_checked(families.select("family", "max_versions", "compression"), ws.path("families/v0"), "parquet")
     declare_external(spark, fam_table, "parquet", ws.path("families/v0"))
     table = create_cell_table(ws)
-    C.accepted(puts, families).select("row_key", "qualifier", "ts", "seq", "value", "family").write.insertInto(table)
+    C.put(spark, table, C.accepted(puts, families))
 
     added = spark.createDataFrame([("x", 1, "NONE")], "family string, max_versions int, compression string")
     changed = (

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from lodestone.context import Workspace
+from lodestone.operators.cells import put
 from lodestone.plans import cells
 from tests.compare import assert_same
 
@@ -29,3 +35,21 @@ CASES = [
 def test_matches_expected_sql(spark, request, job, sql, which):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), sql, data_dir)
+
+
+def test_a_load_task_reads_a_bounded_part_of_the_files(spark, tmp_path):
+    # made-up values of 1 MB that do not compress, in three parts of 16 MB
+    schema = pa.schema([("row_key", pa.binary()), ("family", pa.string()), ("qualifier", pa.string()),
+                        ("ts", pa.int64()), ("seq", pa.int64()), ("value", pa.binary())])
+    made = [{"row_key": b"k%d" % i, "family": "f", "qualifier": "q", "ts": i, "seq": i, "value": os.urandom(1 << 20)} for i in range(48)]
+    pq.write_table(pa.Table.from_pylist(made, schema), f"{tmp_path}/puts.parquet", row_group_size=16)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    table = cells.create_cell_table(Workspace(spark, "split_load"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # else a small file is shared among all cores
+    try:
+        put(spark, table, spark.read.parquet(f"{tmp_path}/puts.parquet"))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert spark.table(table).select("_metadata.file_path").distinct().count() >= 3
+    assert spark.table(table).count() == 48
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
