cells_balanced_regions: shuffle whole puts once when loading them

Symptom: cells_balanced_regions shuffled many times the bytes that it read.
Evidence: Loading 1.8 million puts from 60 MB of files shuffled 780 MB. Whole puts, values included, were shuffled by sequence number to drop retried ones, and then again by region and key.
Fix: A retried put repeats its row key and sequence number, so copies meet anyway when puts are shuffled by region, key and sequence number. They are dropped there. That task sorts its rows twice, so the ranges are half as large.
Effect: at 1 GB of input CPU 744 -> 608 s, shuffle 7.68 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.64 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 3339 -> 2865 s, shuffle 46.24 -> 24.19 GB, spill 14.83 -> 17.08 GB, read 6.36 -> 9.64 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 1074 -> 1040 MB; with hot keys, at 1 GB of input CPU 802 -> 743 s, shuffle 7.68 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.64 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -53,15 +53,19 @@ def cells_put_get_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_balanced_regions(spark: SparkSession, data_dir: str, regions: int = 7) -> DataFrame:
-    """Spread the accepted puts evenly over regions, load them region by region in key order, and report each region."""
+    """Spread the accepted puts evenly over regions, load them region by region in key order, and report each region.
+
+    A retried put repeats its row key and ``seq``, so its copies meet in one range of the load and are dropped there.
+    """
     ws = Workspace(spark, "cells_balanced_regions")
-    puts = _accepted(spark, data_dir, dedupe=True)
-    starts = C.balanced_regions(puts, regions)
+    starts = C.balanced_regions(_accepted(spark, data_dir, dedupe=True), regions)
     numbers, splits = F.array(*map(F.lit, starts or [0])), list(starts.values())[1:]
     region = F.get(numbers, C.region_of(F.col("row_key"), splits)) if splits else numbers[0]
     table = ws.table("cells")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = puts.withColumn("region", region).repartitionByRange(n, "region", "row_key", "seq")
+    # small ranges: a task holds its rows twice, sorted to find copies and sorted as they are written
+    n = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = _accepted(spark, data_dir).withColumn("region", region).repartitionByRange(n, "region", "row_key", "seq")
+    placed = placed.dropDuplicates(["region", "row_key", "seq"])
     write_checked(placed, ws.path("cells"), "parquet", ["region"], sort_within=["region", "row_key", "qualifier"])
     declare_external(spark, table, "parquet", ws.path("cells"), f"{CELL_TABLE_DDL}, region INT", ["region"])
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('split_points' = '{','.join(s.hex() for s in splits)}')")

@@ -3,8 +3,13 @@ Python only where a job needs it."""
 
 from __future__ import annotations
 
+import itertools
+import re
+
 import pytest
 
+from lodestone.operators.graph import triangle_counts
+from lodestone.operators.tables import write_checked
 from lodestone.plans import cells, files, geo, graph, keyed, landing, posts
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
@@ -64,3 +69,16 @@ def test_columns_are_pruned(spark, sf001):
     assert scans and all("ReadSchema: struct<line_id:bigint,body:string>" in line for line in scans), scans
     scans = _scan_lines(cells.hot_row_keys(spark, sf001))
     assert all("landed_at" not in line for line in scans)
+
+
+def test_balanced_regions_shuffle_whole_puts_once(spark, sf001, monkeypatch):
+    loads = []
+
+    def write(df, *args, **options):
+        loads.append(_plan(df))
+        return write_checked(df, *args, **options)
+
+    monkeypatch.setattr(cells, "write_checked", write)
+    cells.cells_balanced_regions(spark, sf001)
+    dealt_by = re.findall(r"Exchange (?:hash|range)partitioning\((\w+)", loads[0])
+    assert sorted(dealt_by) == ["family", "region"], loads[0]  # the declared families, and the puts

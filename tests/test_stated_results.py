@@ -127,6 +127,16 @@ def test_greatest_value_wins_between_equal_versions(spark, tmp_path):
     assert got == {(b"r", "cf", "q"): (5, 2, b"\xff"), (b"s", "cf", ""): (1, 3, b"value3")}
 
 
+def test_retried_puts_count_once_in_balanced_regions(spark, tmp_path):
+    keys = [b"a", b"b", b"b", b"b", b"b", b"c", b"\xff", b"d"]
+    puts = [(key, "cf", "q", 1, seq, b"v%d" % seq) for seq, key in enumerate(keys)]
+    rows = [*puts, (b"", "cf", "q", 1, 20, b"x"), (b"a", "no", "q", 1, 21, b"x"), (b"a", "cf", "q", 1, 22, None), *puts[:4], *puts[:2]]
+    _save(spark, tmp_path, "cell_families", [("cf", 1, "NONE")], "family string, max_versions int, compression string")
+    folder = _save(spark, tmp_path, "cell_puts", rows, "row_key binary, family string, qualifier string, ts long, seq long, value binary")
+    got = {(r.region, bytes(r.start_key), r.row_keys, r.cells) for r in cells.cells_balanced_regions(spark, folder, regions=4).collect()}
+    assert got == {(0, b"a", 2, 5), (2, b"c", 1, 1), (3, b"d", 2, 2)}
+
+
 def test_generated_records_become_five_cells_each(spark, sf001):
     table = keyed.generated_bulk_load(spark, sf001)
     n = spark.read.parquet(f"{sf001}/bulk_records.parquet").count()
