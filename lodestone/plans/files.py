@@ -236,9 +236,10 @@ def per_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every people line written as the only line of its own file, then read back."""
     ws = Workspace(spark, "per_record_files")
     lines = _lines(spark, data_dir, "people/")
-    write_per_record(lines, ws.path("records"))
+    folders = write_per_record(lines, ws.path("records"))
     read = spark.read.text(ws.path("records")).select(F.col("value").alias("line"), F.input_file_name().alias("file"))
-    read.write.parquet(ws.path("read_back"))  # the many files are opened once
+    # the many files are opened once, by as many tasks as wrote them; left to itself, Spark gives a task only a few
+    read.coalesce(folders).write.parquet(ws.path("read_back"))
     back = spark.read.parquet(ws.path("read_back"))
     files = back.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
     if files.where(F.col("n") != 1).limit(1).count():

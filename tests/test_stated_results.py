@@ -65,6 +65,14 @@ def test_unclosed_records_have_no_ordinal(spark, tmp_path):
     assert got == [(f"feeds/{name}.txt", n, date, 3) for name in "ab" for n, date in ((1, "first"), (2, "second"))]
 
 
+@pytest.mark.parametrize("lines", [[], ["", " a ", "b", "b", *(f"line {i}" for i in range(300))]], ids=["none", "some"])
+def test_files_of_single_records_are_read_back_together(spark, tmp_path, lines):
+    rows = [*((f"people/{i % 3}.json", i, line) for i, line in enumerate(lines)), ("library/a.txt", 1, "other")]
+    read = files.per_record_files(spark, _save(spark, tmp_path, "file_lines", rows, "path string, line_no long, line string"))
+    assert sorted(r.line for r in read.collect()) == sorted(lines)
+    assert len(read.inputFiles()) == 1
+
+
 def test_val1_needs_json_and_an_integer(spark, tmp_path):
     attrs = ['{"val1":5}', '{"val1":5} x', '{"val1":5}],[1', '{"val1":"5"}', '{"val1":5.5}', '{"val2":5}', "", "5", '{"val1":null}', '{"val1":99999999999}']
     rows = [("landing/occupations/a.tsv", i, f"{i}\tnerve\t3\t4\t{a}") for i, a in enumerate(attrs)]
